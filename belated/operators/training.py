@@ -253,3 +253,44 @@ def plan_blocks(step_counts: dict[int, int], steps: list[int], rows_per_task: in
 def check_heads(loss: str | None, tensors: dict[str, np.ndarray]) -> None:
     if loss and heads_for(loss) != heads_of(tensors):
         raise ValueError(f"loss {loss} needs {heads_for(loss)} heads, model has {heads_of(tensors)}")
+
+
+def walk_forward(spark: SparkSession, rows: DataFrame, start: dict[str, np.ndarray], config: TrainConfig,
+                 work: str, steps: list[int] | None = None) -> DataFrame:
+    """Score-then-train over consecutive steps; returns the 'score' rows.
+
+    ``rows`` come from :func:`prepare_rows` (test and train rows with a
+    ``step``).  They are written once to ``work/layout``; blocks are planned
+    from per-step row counts and each block's output is written to
+    ``work/blocks``.  Rerunning with the same ``work`` skips the finished
+    blocks and restores the parameters and optimiser state they left, so a
+    stopped run resumes from its last finished step with identical results.
+    """
+    check_heads(config.loss, start)
+    layout = f"{work}/layout"
+    if not _path_exists(spark, layout + "/_SUCCESS"):
+        rows.write.mode("overwrite").parquet(layout)
+    laid = spark.read.parquet(layout)
+    counts = {int(r["step"]): int(r["n"])
+              for r in laid.groupBy("step").agg(F.count(F.lit(1)).alias("n")).collect()}
+    if steps is None:
+        steps = list(range(min(counts), max(counts) + 1)) if counts else []
+    state = TrainState.fresh(start)
+    for i, (block, shards) in enumerate(plan_blocks(counts, steps, config.rows_per_task)):
+        out_path = f"{work}/blocks/block={i:05d}"
+        if _path_exists(spark, out_path + "/_SUCCESS"):
+            done = spark.read.parquet(out_path).where(F.col("kind") == "state")
+            state = _average(spark, done, shards, state.heads)
+            continue
+        part = laid.where((F.col("step") >= block[0]) & (F.col("step") <= block[-1]))
+        state = run_block(spark, part, state, config, shards, out_path).state
+    if not steps:
+        return spark.createDataFrame([], OUT_SCHEMA).select("step", "click_id", "emission", "s0", "s1")
+    return (spark.read.parquet(f"{work}/blocks").where(F.col("kind") == "score")
+            .select("step", "click_id", "emission", "s0", "s1"))
+
+
+def _path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)

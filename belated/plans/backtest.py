@@ -26,10 +26,8 @@ from belated.operators import labels, metrics, samples
 from belated.operators.metrics import calibrate_fake_negative
 from belated.operators.scoring import helper_columns
 from belated.operators.symbols import DAY, HOUR, Symbols, as_int
-from belated.operators.training import (TrainConfig, TrainState, _average, check_heads, plan_blocks,
-                                        prepare_rows, run_block)
+from belated.operators.training import TrainConfig, check_heads, prepare_rows, walk_forward
 from belated.plans import tables
-from belated.plans.training import _exists
 from belated.session import run_dir
 from belated.sources.model_store import load_model
 
@@ -116,31 +114,16 @@ def run_backtest(spark: SparkSession, data_dir: str, method: str, work: str | No
     helper_cols = helper_columns(helpers)
     enc_h = enc.select("*", *helper_cols)
     keep = ["slots", "cat_buckets"] + [c for c in ("t", "q", "r") if c in enc_h.columns]
-    layout_path = f"{work}/layout"
-    if not _exists(spark, layout_path + "/_SUCCESS"):
-        step = F.floor(F.col("sample_ts") / F.lit(HOUR))
-        train = (policy_samples(enc_h, preset["policy"], obs, attr, keep) if preset["loss"]
-                 else enc_h.limit(0).select("click_id", *keep, F.lit(1).alias("emission"),
-                                            F.col("click_ts").alias("sample_ts")))
-        train = train.withColumn("_step", step).where((F.col("_step") >= FIRST_STEP) & (F.col("_step") <= LAST_STEP))
-        test = enc_h.withColumn("_step", F.floor(F.col("click_ts") / F.lit(HOUR))).where(
-            (F.col("_step") >= FIRST_STEP + 1) & (F.col("_step") <= LAST_STEP + 1)).withColumn("emission", F.lit(1))
-        rows = prepare_rows(train, "train", "_step", ["sample_ts", "emission", "click_id"], config).unionByName(
-            prepare_rows(test, "test", "_step", ["click_ts", "emission", "click_id"], config))
-        rows.write.mode("overwrite").parquet(layout_path)
-    laid = spark.read.parquet(layout_path)
-    counts = {int(r["step"]): int(r["n"]) for r in laid.groupBy("step").agg(F.count(F.lit(1)).alias("n")).collect()}
-    blocks = plan_blocks(counts, list(range(FIRST_STEP, LAST_STEP + 2)), config.rows_per_task)
-    state = TrainState.fresh(start)
-    for i, (steps, shards) in enumerate(blocks):
-        out_path = f"{work}/blocks/block={i:05d}"
-        if _exists(spark, out_path + "/_SUCCESS"):
-            done = spark.read.parquet(out_path)
-            state = _average(spark, done.where(F.col("kind") == "state"), shards, state.heads)
-            continue
-        part = laid.where((F.col("step") >= steps[0]) & (F.col("step") <= steps[-1]))
-        state = run_block(spark, part, state, config, shards, out_path).state
-    scores = spark.read.parquet(f"{work}/blocks").where(F.col("kind") == "score")
+    step = F.floor(F.col("sample_ts") / F.lit(HOUR))
+    train = (policy_samples(enc_h, preset["policy"], obs, attr, keep) if preset["loss"]
+             else enc_h.limit(0).select("click_id", *keep, F.lit(1).alias("emission"),
+                                        F.col("click_ts").alias("sample_ts")))
+    train = train.withColumn("_step", step).where((F.col("_step") >= FIRST_STEP) & (F.col("_step") <= LAST_STEP))
+    test = enc_h.withColumn("_step", F.floor(F.col("click_ts") / F.lit(HOUR))).where(
+        (F.col("_step") >= FIRST_STEP + 1) & (F.col("_step") <= LAST_STEP + 1)).withColumn("emission", F.lit(1))
+    rows = prepare_rows(train, "train", "_step", ["sample_ts", "emission", "click_id"], config).unionByName(
+        prepare_rows(test, "test", "_step", ["click_ts", "emission", "click_id"], config))
+    scores = walk_forward(spark, rows, start, config, work, list(range(FIRST_STEP, LAST_STEP + 2)))
     truth = enc.select("click_id", as_int(Symbols().conv).alias("label"),
                        as_int(Symbols(HOUR, None).early).alias("in_label"))
     return scores.select("step", "click_id", "s0", "s1").join(truth, "click_id")
