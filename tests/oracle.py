@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -19,7 +20,9 @@ def duck(data_dir: str, sql: str) -> pd.DataFrame:
         path = os.path.join(data_dir, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchdf()
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    return pd.DataFrame(cur.fetchall(), columns=names, dtype=object)
 
 
 def _norm(v):
@@ -32,23 +35,33 @@ def _norm(v):
         return int(v)
     if isinstance(v, (np.bool_,)):
         return bool(v)
+    if isinstance(v, np.ndarray) and v.ndim == 0:
+        return _norm(v.item())
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x) for x in v)
-    if isinstance(v, pd.Timestamp):
-        return v.tz_localize(None) if v.tzinfo else v
+    if isinstance(v, datetime.datetime):
+        ts = pd.Timestamp(v)
+        return ts.tz_convert("UTC").tz_localize(None) if ts.tzinfo else ts
     return v
 
 
-def rows(df: pd.DataFrame, cols: list[str]) -> list[tuple]:
-    out = [tuple(_norm(v) for v in r) for r in df[cols].itertuples(index=False, name=None)]
+def _sorted(out: list[tuple]) -> list[tuple]:
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
+def rows(df: pd.DataFrame, cols: list[str]) -> list[tuple]:
+    return _sorted([tuple(_norm(v) for v in r) for r in df[cols].itertuples(index=False, name=None)])
+
+
+def spark_rows(df) -> list[tuple]:
+    """Collected rows (Python ints keep 64-bit ids exact, unlike toPandas)."""
+    return _sorted([tuple(_norm(v) for v in r) for r in df.collect()])
+
+
 def assert_same(spark_df, duck_df: pd.DataFrame, rel: float = 1e-9) -> None:
     cols = list(spark_df.columns)
-    got = spark_df.toPandas()
     assert list(duck_df.columns) == cols, (list(duck_df.columns), cols)
-    a, b = rows(got, cols), rows(duck_df, cols)
+    a, b = spark_rows(spark_df), rows(duck_df, cols)
     assert len(a) == len(b), (len(a), len(b))
     for ra, rb in zip(a, b):
         for x, y, c in zip(ra, rb, cols):
