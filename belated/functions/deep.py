@@ -1,0 +1,227 @@
+"""NumPy kernel of the deep conversion network, used inside Spark tasks.
+
+Inputs are the same as the linear model's: 8 one-hot slots (1,488 in all)
+and one 8-value embedding per category, 1,560 values.  Hidden layers are
+dense, then leaky ReLU (slope 0.2), then batch normalisation (momentum 0.99,
+epsilon 1e-3); L2 applies to the hidden kernels.  With ``gated`` the last
+hidden layer is doubled into an expert and a shared layer, and each head
+reads ``g0 * expert + g1 * shared`` with two learned scalars per head.
+
+All parameters, including the batch-normalisation moving statistics, live in
+one flat vector.  Moving statistics receive no gradient; they are updated by
+the forward pass in training mode.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, field
+
+import numpy as np
+
+from belated.functions.linear import CAT_BUCKETS, EMBED_DIM, INPUT_DIM, NUM_SLOTS
+
+SLOPE = 0.2
+BN_MOMENTUM = 0.99
+BN_EPS = 1e-3
+
+
+@dataclass
+class DeepLayout:
+    heads: int = 1
+    hidden: tuple = (256, 256, 128)
+    gated: bool = False
+    names: list = field(default_factory=list)
+    shapes: dict = field(default_factory=dict)
+
+    def __post_init__(self):
+        def add(name, shape):
+            self.names.append(name)
+            self.shapes[name] = tuple(shape)
+
+        for k, n in enumerate(CAT_BUCKETS):
+            add(f"emb/cat_{k}", (n, EMBED_DIM))
+        widths = [INPUT_DIM] + list(self.hidden)
+        layers = list(range(len(self.hidden)))
+        for i in layers:
+            branches = ["expert", "shared"] if (self.gated and i == layers[-1]) else [""]
+            for b in branches:
+                p = f"dense_{i}{'_' + b if b else ''}"
+                add(f"{p}/kernel", (widths[i], widths[i + 1]))
+                add(f"{p}/bias", (widths[i + 1],))
+                add(f"{p}/bn_gamma", (widths[i + 1],))
+                add(f"{p}/bn_beta", (widths[i + 1],))
+                add(f"{p}/bn_mean", (widths[i + 1],))
+                add(f"{p}/bn_var", (widths[i + 1],))
+        if self.gated:
+            add("gate", (self.heads, 2))
+        add("head/kernel", (widths[-1], self.heads))
+        add("head/bias", (self.heads,))
+
+    def offsets(self) -> dict:
+        out, pos = {}, 0
+        for n in self.names:
+            size = int(np.prod(self.shapes[n]))
+            out[n] = (pos, pos + size)
+            pos += size
+        return out
+
+    @property
+    def size(self) -> int:
+        return sum(int(np.prod(s)) for s in self.shapes.values())
+
+    def init(self, seed: int = 0) -> np.ndarray:
+        """Glorot-uniform kernels, zero biases, unit gammas and variances,
+        gates (1, 1), small random embeddings."""
+        rng = np.random.default_rng(seed)
+        flat = np.zeros(self.size)
+        for n, (a, b) in self.offsets().items():
+            shape = self.shapes[n]
+            if n.endswith("/kernel"):
+                lim = np.sqrt(6.0 / (shape[0] + shape[1]))
+                flat[a:b] = rng.uniform(-lim, lim, b - a)
+            elif n.startswith("emb/"):
+                flat[a:b] = rng.uniform(-0.05, 0.05, b - a)
+            elif n.endswith("bn_gamma") or n.endswith("bn_var") or n == "gate":
+                flat[a:b] = 1.0
+        return flat
+
+    def unflatten(self, flat: np.ndarray) -> dict:
+        return {n: flat[a:b].reshape(self.shapes[n]) for n, (a, b) in self.offsets().items()}
+
+    def flatten(self, tensors: dict) -> np.ndarray:
+        return np.concatenate([np.asarray(tensors[n], dtype=np.float64).ravel() for n in self.names])
+
+    def frozen_mask(self) -> np.ndarray:
+        """True for entries that receive no gradient (moving statistics)."""
+        mask = np.zeros(self.size, dtype=bool)
+        for n, (a, b) in self.offsets().items():
+            if n.endswith("bn_mean") or n.endswith("bn_var"):
+                mask[a:b] = True
+        return mask
+
+
+class DeepModel:
+    def __init__(self, layout: DeepLayout):
+        self.layout = layout
+        self.off = layout.offsets()
+
+    def v(self, flat, name):
+        a, b = self.off[name]
+        return flat[a:b].reshape(self.layout.shapes[name])
+
+    def _inputs(self, flat, slots, cats):
+        """First-layer pre-activation pieces: one-hot rows summed, embeddings concatenated."""
+        embs = []
+        for k in range(cats.shape[1]):
+            idx = cats[:, k]
+            e = np.zeros((len(idx), EMBED_DIM))
+            present = idx >= 0
+            e[present] = self.v(flat, f"emb/cat_{k}")[idx[present]]
+            embs.append(e)
+        return np.concatenate(embs, axis=1)
+
+    def _block(self, flat, p, x_in, training, cache, sparse_slots=None, emb=None):
+        kernel, bias = self.v(flat, f"{p}/kernel"), self.v(flat, f"{p}/bias")
+        if sparse_slots is not None:
+            z = kernel[sparse_slots].sum(axis=1) + emb @ kernel[NUM_SLOTS:] + bias
+        else:
+            z = x_in @ kernel + bias
+        a = np.where(z > 0, z, SLOPE * z)
+        mean_v, var_v = self.v(flat, f"{p}/bn_mean"), self.v(flat, f"{p}/bn_var")
+        if training:
+            mu, var = a.mean(axis=0), a.var(axis=0)
+            mean_v *= BN_MOMENTUM
+            mean_v += (1 - BN_MOMENTUM) * mu
+            var_v *= BN_MOMENTUM
+            var_v += (1 - BN_MOMENTUM) * var
+        else:
+            mu, var = mean_v, var_v
+        inv = 1.0 / np.sqrt(var + BN_EPS)
+        xhat = (a - mu) * inv
+        out = self.v(flat, f"{p}/bn_gamma") * xhat + self.v(flat, f"{p}/bn_beta")
+        cache[p] = (x_in, z, xhat, inv, sparse_slots, emb)
+        return out
+
+    def forward(self, flat, slots, cats, training=False):
+        cache = {}
+        emb = self._inputs(flat, slots, cats)
+        h = None
+        hidden = self.layout.hidden
+        for i in range(len(hidden)):
+            last = i == len(hidden) - 1
+            first = i == 0
+            if self.layout.gated and last:
+                ex = self._block(flat, f"dense_{i}_expert", h, training, cache)
+                sh = self._block(flat, f"dense_{i}_shared", h, training, cache)
+                cache["gate_in"] = (ex, sh)
+                g = self.v(flat, "gate")
+                hk = self.v(flat, "head/kernel")
+                logits = np.stack([(g[k, 0] * ex + g[k, 1] * sh) @ hk[:, k] for k in range(self.layout.heads)],
+                                  axis=1) + self.v(flat, "head/bias")
+                return logits, (cache, emb)
+            h = self._block(flat, f"dense_{i}", h, training, cache,
+                            sparse_slots=slots if first else None, emb=emb if first else None)
+        cache["top"] = h
+        return h @ self.v(flat, "head/kernel") + self.v(flat, "head/bias"), (cache, emb)
+
+    def _block_back(self, flat, grad, p, g_out):
+        x_in, z, xhat, inv, sparse_slots, emb = self._cache[p]
+        n = g_out.shape[0]
+        gamma = self.v(flat, f"{p}/bn_gamma")
+        self.v(grad, f"{p}/bn_gamma")[...] += (g_out * xhat).sum(axis=0)
+        self.v(grad, f"{p}/bn_beta")[...] += g_out.sum(axis=0)
+        gx = g_out * gamma
+        ga = inv / n * (n * gx - gx.sum(axis=0) - xhat * (gx * xhat).sum(axis=0))
+        gz = ga * np.where(z > 0, 1.0, SLOPE)
+        kernel = self.v(flat, f"{p}/kernel")
+        gk = self.v(grad, f"{p}/kernel")
+        self.v(grad, f"{p}/bias")[...] += gz.sum(axis=0)
+        if sparse_slots is not None:
+            np.add.at(gk, sparse_slots.ravel(), np.repeat(gz, sparse_slots.shape[1], axis=0))
+            gk[NUM_SLOTS:] += emb.T @ gz
+            return gz @ kernel[NUM_SLOTS:].T
+        gk += x_in.T @ gz
+        return gz @ kernel.T
+
+    def backward(self, flat, slots, cats, state, grad_logits, l2):
+        cache, emb = state
+        self._cache = cache
+        grad = np.zeros_like(flat)
+        hk = self.v(flat, "head/kernel")
+        hidden = self.layout.hidden
+        last = len(hidden) - 1
+        self.v(grad, "head/bias")[...] += grad_logits.sum(axis=0)
+        if self.layout.gated:
+            ex, sh = cache["gate_in"]
+            g = self.v(flat, "gate")
+            g_ex = np.zeros_like(ex)
+            g_sh = np.zeros_like(sh)
+            for k in range(self.layout.heads):
+                mix = g[k, 0] * ex + g[k, 1] * sh
+                self.v(grad, "head/kernel")[:, k] += mix.T @ grad_logits[:, k]
+                gm = np.outer(grad_logits[:, k], hk[:, k])
+                self.v(grad, "gate")[k, 0] += (gm * ex).sum()
+                self.v(grad, "gate")[k, 1] += (gm * sh).sum()
+                g_ex += g[k, 0] * gm
+                g_sh += g[k, 1] * gm
+            g_h = self._block_back(flat, grad, f"dense_{last}_expert", g_ex) + \
+                self._block_back(flat, grad, f"dense_{last}_shared", g_sh)
+            layers = list(range(last - 1, -1, -1))
+        else:
+            top = cache["top"]
+            self.v(grad, "head/kernel")[...] += top.T @ grad_logits
+            g_h = grad_logits @ hk.T
+            layers = list(range(last, -1, -1))
+        for i in layers:
+            g_h = self._block_back(flat, grad, f"dense_{i}", g_h)
+        g_emb = g_h
+        for k in range(cats.shape[1]):
+            idx = cats[:, k]
+            present = idx >= 0
+            if present.any():
+                np.add.at(self.v(grad, f"emb/cat_{k}"), idx[present], g_emb[present, EMBED_DIM * k: EMBED_DIM * (k + 1)])
+        if l2:
+            for name in self.layout.names:
+                if name.startswith("dense_") and name.endswith("/kernel"):
+                    self.v(grad, name)[...] += 2.0 * l2 * self.v(flat, name)
+        return grad

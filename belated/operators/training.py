@@ -30,8 +30,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from belated.functions.deep import DeepLayout, DeepModel
 from belated.functions.gradients import LOSS_INPUTS, heads_for, loss_and_grad
 from belated.functions.linear import Adam, Layout, LinearModel, heads_of
+from belated.session import ship_package
 
 OUT_SCHEMA = T.StructType([
     T.StructField("kind", T.StringType()),
@@ -71,13 +73,18 @@ class TrainConfig:
 
 @dataclass
 class TrainState:
-    """Parameters (flat), Adam moments and step count of one model."""
+    """Parameters (flat), Adam moments and step count of one model.
+
+    ``spec`` describes a deep network (``hidden`` widths, ``gated``); None
+    means the linear model.
+    """
 
     heads: int
     flat: np.ndarray
     m: np.ndarray
     v: np.ndarray
     t: int = 0
+    spec: dict | None = None
 
     @classmethod
     def fresh(cls, tensors: dict[str, np.ndarray]) -> "TrainState":
@@ -85,9 +92,25 @@ class TrainState:
         flat = layout.flatten(tensors)
         return cls(layout.heads, flat, np.zeros_like(flat), np.zeros_like(flat), 0)
 
+    @classmethod
+    def deep(cls, heads: int, hidden: tuple = (256, 256, 128), gated: bool = False, seed: int = 0,
+             warm: dict[str, np.ndarray] | None = None) -> "TrainState":
+        """A freshly initialised deep network; ``warm`` tensors of equal name
+        and shape (such as stored embeddings) replace the initial values."""
+        spec = {"hidden": tuple(hidden), "gated": gated}
+        layout = DeepLayout(heads, tuple(hidden), gated)
+        flat = layout.init(seed)
+        if warm:
+            for name, (a, b) in layout.offsets().items():
+                if name in warm and tuple(np.shape(warm[name])) == layout.shapes[name]:
+                    flat[a:b] = np.asarray(warm[name], dtype=np.float64).ravel()
+        return cls(heads, flat, np.zeros_like(flat), np.zeros_like(flat), 0, spec)
+
     @property
-    def layout(self) -> Layout:
-        return Layout(self.heads)
+    def layout(self):
+        if self.spec is None:
+            return Layout(self.heads)
+        return DeepLayout(self.heads, tuple(self.spec["hidden"]), bool(self.spec["gated"]))
 
     def tensors(self) -> dict[str, np.ndarray]:
         return {k: v.copy() for k, v in self.layout.unflatten(self.flat).items()}
@@ -120,13 +143,24 @@ def _frame(kind: str, size: int, **cols) -> pd.DataFrame:
     return pd.DataFrame(data)
 
 
-def _task(config: TrainConfig, heads: int, start):
+def _kernel(heads: int, spec: dict | None):
+    """(forward(flat, slots, cats, training), backward(flat, slots, cats, cache, grad, l2))."""
+    if spec is None:
+        lin = LinearModel(Layout(heads))
+        return (lambda f, s, c, training: lin.forward(f, s, c),
+                lambda f, s, c, cache, g, l2: lin.backward(f, s, cache, g, l2))
+    deep = DeepModel(DeepLayout(heads, tuple(spec["hidden"]), bool(spec["gated"])))
+    return (lambda f, s, c, training: deep.forward(f, s, c, training=training),
+            lambda f, s, c, cache, g, l2: deep.backward(f, s, c, cache, g, l2))
+
+
+def _task(config: TrainConfig, heads: int, start, spec: dict | None = None):
     """Build the per-shard function run by ``applyInPandas``."""
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         init = start.value
         flat, m, v, t = init["flat"].copy(), init["m"].copy(), init["v"].copy(), int(init["t"])
-        model = LinearModel(Layout(heads))
+        forward, backward = _kernel(heads, spec)
         adam = Adam(config.lr, config.beta1, config.beta2, config.eps)
         out = []
         pdf = pdf.sort_values(["step", "role", "o1", "o2", "o3"], kind="mergesort")
@@ -136,7 +170,7 @@ def _task(config: TrainConfig, heads: int, start):
             if len(test):
                 slots = np.stack(test["slots"].to_numpy()).astype(np.int64)
                 cats = np.stack(test["cats"].to_numpy()).astype(np.int64)
-                logits, _ = model.forward(flat, slots, cats)
+                logits, _ = forward(flat, slots, cats, False)
                 out.append(_frame("score", len(test), step=[int(step)] * len(test),
                                   click_id=test["click_id"].to_numpy(), emission=test["emission"].to_numpy(),
                                   s0=logits[:, 0], s1=logits[:, 1] if heads > 1 else np.full(len(test), np.nan)))
@@ -147,10 +181,10 @@ def _task(config: TrainConfig, heads: int, start):
                 cols_all = {c: train[c].to_numpy(dtype=np.float64) for c in config.inputs}
                 for lo in range(0, len(train), config.batch_size):
                     hi = min(lo + config.batch_size, len(train))
-                    logits, cache = model.forward(flat, slots_all[lo:hi], cats_all[lo:hi])
+                    logits, cache = forward(flat, slots_all[lo:hi], cats_all[lo:hi], True)
                     cols = {c: a[lo:hi] for c, a in cols_all.items()}
                     value, g = loss_and_grad(config.loss, logits, cols, config.duration_scale)
-                    grad = model.backward(flat, slots_all[lo:hi], cache, g, config.l2)
+                    grad = backward(flat, slots_all[lo:hi], cats_all[lo:hi], cache, g, config.l2)
                     t = adam.step(flat, grad, m, v, t)
                     loss_sum += value * (hi - lo)
                 n_train += len(train)
@@ -183,7 +217,8 @@ def prepare_rows(df: DataFrame, role: str, step, order: list, config: TrainConfi
         F.transform(F.col(cats), lambda x: F.coalesce(x, F.lit(-1))).alias("cats"), *inputs)
 
 
-def _average(spark: SparkSession, states: DataFrame, shards: int, heads: int) -> TrainState:
+def _average(spark: SparkSession, states: DataFrame, shards: int, heads: int,
+             spec: dict | None = None) -> TrainState:
     """Row-count weighted mean of the shards' parameters and moments."""
     if shards <= 16:
         rows = states.collect()
@@ -192,7 +227,7 @@ def _average(spark: SparkSession, states: DataFrame, shards: int, heads: int) ->
         flat = sum(wi * np.asarray(r["flat"]) for wi, r in zip(w, rows))
         m = sum(wi * np.asarray(r["m"]) for wi, r in zip(w, rows))
         v = sum(wi * np.asarray(r["v"]) for wi, r in zip(w, rows))
-        return TrainState(heads, flat, m, v, int(max(r["t"] for r in rows)))
+        return TrainState(heads, flat, m, v, int(max(r["t"] for r in rows)), spec)
     total = states.agg(F.sum("n").alias("n"), F.max("t").alias("t")).first()
     n_all = float(total["n"]) or 1.0
     parts = []
@@ -204,7 +239,7 @@ def _average(spark: SparkSession, states: DataFrame, shards: int, heads: int) ->
     for r in avg.collect():
         got.setdefault(r["what"], {})[int(r["pos"])] = r["x"]
     arrs = {k: np.array([d[i] for i in range(len(d))]) for k, d in got.items()}
-    return TrainState(heads, arrs["flat"], arrs["m"], arrs["v"], int(total["t"]))
+    return TrainState(heads, arrs["flat"], arrs["m"], arrs["v"], int(total["t"]), spec)
 
 
 def run_block(spark: SparkSession, rows: DataFrame, state: TrainState, config: TrainConfig,
@@ -214,14 +249,15 @@ def run_block(spark: SparkSession, rows: DataFrame, state: TrainState, config: T
     The output holds 'score' rows (test logits), optional 'model' rows (the
     parameters after each step) and one 'state' row per shard.
     """
+    ship_package(spark)
     start = spark.sparkContext.broadcast({"flat": state.flat, "m": state.m, "v": state.v, "t": state.t})
     shard = (F.pmod(F.xxhash64("click_id", "emission", "step"), F.lit(shards)) if shards > 1 else F.lit(0))
-    fn = _task(config, state.heads, start)
+    fn = _task(config, state.heads, start, state.spec)
     out = rows.withColumn("_shard", shard).groupBy("_shard").applyInPandas(fn, OUT_SCHEMA)
     out.write.mode("overwrite").parquet(out_path)
     written = spark.read.parquet(out_path)
     states = written.where(F.col("kind") == "state")
-    new_state = _average(spark, states, shards, state.heads)
+    new_state = _average(spark, states, shards, state.heads, state.spec)
     n = int(states.agg(F.sum("n")).first()[0] or 0)
     losses = [r["loss"] for r in states.select("loss").collect()] if shards <= 16 else []
     start.unpersist()
@@ -255,7 +291,7 @@ def check_heads(loss: str | None, tensors: dict[str, np.ndarray]) -> None:
         raise ValueError(f"loss {loss} needs {heads_for(loss)} heads, model has {heads_of(tensors)}")
 
 
-def walk_forward(spark: SparkSession, rows: DataFrame, start: dict[str, np.ndarray], config: TrainConfig,
+def walk_forward(spark: SparkSession, rows: DataFrame, start, config: TrainConfig,
                  work: str, steps: list[int] | None = None) -> DataFrame:
     """Score-then-train over consecutive steps; returns the 'score' rows.
 
@@ -266,7 +302,9 @@ def walk_forward(spark: SparkSession, rows: DataFrame, start: dict[str, np.ndarr
     blocks and restores the parameters and optimiser state they left, so a
     stopped run resumes from its last finished step with identical results.
     """
-    check_heads(config.loss, start)
+    state = start if isinstance(start, TrainState) else TrainState.fresh(start)
+    if config.loss and heads_for(config.loss) != state.heads:
+        raise ValueError(f"loss {config.loss} needs {heads_for(config.loss)} heads, model has {state.heads}")
     layout = f"{work}/layout"
     if not _path_exists(spark, layout + "/_SUCCESS"):
         rows.write.mode("overwrite").parquet(layout)
@@ -275,12 +313,11 @@ def walk_forward(spark: SparkSession, rows: DataFrame, start: dict[str, np.ndarr
               for r in laid.groupBy("step").agg(F.count(F.lit(1)).alias("n")).collect()}
     if steps is None:
         steps = list(range(min(counts), max(counts) + 1)) if counts else []
-    state = TrainState.fresh(start)
     for i, (block, shards) in enumerate(plan_blocks(counts, steps, config.rows_per_task)):
         out_path = f"{work}/blocks/block={i:05d}"
         if _path_exists(spark, out_path + "/_SUCCESS"):
             done = spark.read.parquet(out_path).where(F.col("kind") == "state")
-            state = _average(spark, done, shards, state.heads)
+            state = _average(spark, done, shards, state.heads, state.spec)
             continue
         part = laid.where((F.col("step") >= block[0]) & (F.col("step") <= block[-1]))
         state = run_block(spark, part, state, config, shards, out_path).state

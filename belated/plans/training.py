@@ -33,15 +33,19 @@ def _save_state(spark: SparkSession, store: str, model: str, version: int, state
     write_models(model_rows(spark, model, version, opt), f"{store}/optimizer")
 
 
-def _load_state(spark: SparkSession, store: str, model: str, version: int) -> TrainState:
+def _load_state(spark: SparkSession, store: str, model: str, version: int,
+                like: TrainState | None = None) -> TrainState:
     tensors = load_model(read_store(spark, f"{store}/models"), model, version)
     opt = load_model(read_store(spark, f"{store}/optimizer"), model, version)
-    state = TrainState.fresh(tensors)
+    if like is not None and like.spec is not None:
+        state = TrainState(like.heads, like.layout.flatten(tensors), like.m, like.v, 0, like.spec)
+    else:
+        state = TrainState.fresh(tensors)
     state.m, state.v, state.t = opt["adam/m"].copy(), opt["adam/v"].copy(), int(opt["adam/t"][0])
     return state
 
 
-def fit_epochs(spark: SparkSession, train_rows: DataFrame, start: dict[str, np.ndarray], config: TrainConfig,
+def fit_epochs(spark: SparkSession, train_rows: DataFrame, start, config: TrainConfig,
                store: str, model: str, epochs: int = 5, seed: int = 0, save_each: bool = True) -> TrainState:
     """Epochs of shuffled mini-batch training; saves ``model`` version e after epoch e.
 
@@ -50,7 +54,9 @@ def fit_epochs(spark: SparkSession, train_rows: DataFrame, start: dict[str, np.n
     ``store`` (cutting lineage) and read back for every epoch.  If the store
     already holds versions of ``model``, training resumes after the last.
     """
-    check_heads(config.loss, start)
+    init = start if isinstance(start, TrainState) else TrainState.fresh(start)
+    if not isinstance(start, TrainState):
+        check_heads(config.loss, start)
     rows_path = f"{store}/train_rows"
     done = stored_versions(spark, f"{store}/optimizer", model)
     if not done or not _exists(spark, rows_path):
@@ -59,7 +65,7 @@ def fit_epochs(spark: SparkSession, train_rows: DataFrame, start: dict[str, np.n
     base = spark.read.parquet(rows_path)
     n = base.count()
     shards = max(1, math.ceil(n / config.rows_per_task))
-    state = _load_state(spark, store, model, done[-1]) if done else TrainState.fresh(start)
+    state = _load_state(spark, store, model, done[-1], init) if done else init
     first = (done[-1] + 1) if done else 1
     for epoch in range(first, epochs + 1):
         order = F.xxhash64(F.lit(seed * 1000 + epoch), "click_id", "emission")
@@ -79,10 +85,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def _fit_job(spark: SparkSession, data_dir: str, dataset_fn, target_map: dict, loss: str, start_model: str,
-             out_model: str, start_version: int | None = None, only_last: bool = True, where=None) -> DataFrame:
-    params = tables.model_params(spark, data_dir)
-    start = load_model(params, start_model, start_version)
+def _fit_job(spark: SparkSession, data_dir: str, dataset_fn, target_map: dict, loss: str, start_model: str | None,
+             out_model: str, start_version: int | None = None, only_last: bool = True, where=None,
+             start=None) -> DataFrame:
+    if start is None:
+        start = load_model(tables.model_params(spark, data_dir), start_model, start_version)
     enc = tables.encoded_clicks(spark, data_dir, keep=["click_id", "click_ts", "conv_ts"])
     rows = dataset_fn(enc, keep=["slots", "cat_buckets"])
     rows = rows.where(F.col("split") == "train") if "split" in rows.columns else rows
@@ -128,6 +135,25 @@ def fit_two_head_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
                     "fitted_two_head")
 
 
+def fit_deep_conversion_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deep network (256, 256, 128 hidden units, leaky ReLU then batch
+    normalisation) fitted from a seeded initialisation on dataset_baseline's
+    train rows; versions 1-5 of deep_conversion, one per epoch."""
+    return _fit_job(spark, data_dir, datasets.dataset_baseline, {}, "loss_cross_entropy", None,
+                    "deep_conversion", only_last=False, start=TrainState.deep(1))
+
+
+def fit_gated_two_head_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gated two-head network: a shared trunk, an expert and a shared
+    third layer mixed per head by two learned scalars; in-window and
+    out-of-window heads fitted on dataset_two_head's train rows, embeddings
+    warm-started from the stored two_head model."""
+    warm = load_model(tables.model_params(spark, data_dir), "two_head")
+    start = TrainState.deep(2, gated=True, warm=warm)
+    return _fit_job(spark, data_dir, datasets.dataset_two_head, {}, "loss_two_head_pretrain", None,
+                    "fitted_gated_two_head", start=start)
+
+
 def update_model(spark: SparkSession, samples_df: DataFrame, start: dict[str, np.ndarray], loss: str | None,
                  store: str, model: str, version: int, config: TrainConfig | None = None) -> DataFrame:
     """One warm-started pass over ``samples_df`` in time order

@@ -64,3 +64,39 @@ def run_dir(spark: SparkSession, name: str) -> str:
 def table_path(data_dir: str, name: str) -> str:
     """Path of a named parquet table inside a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (as ``--py-files`` would).
+
+    Python tasks (``applyInPandas``) unpickle functions from this package, so
+    workers need it on their path.  The package is zipped once per Spark
+    context into the shared folder and added with ``addPyFile``; when it is
+    already importable there (installed, or a file system folder that is not
+    local) nothing is done.
+    """
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    import zipfile
+
+    here = os.path.dirname(os.path.abspath(__file__))
+    base = shared_dir(spark)
+    if "://" in base and not base.startswith("file:"):
+        _SHIPPED.add(key)
+        return
+    folder = os.path.join(base.replace("file:", ""), f"package-{uuid.uuid4().hex[:8]}")
+    os.makedirs(folder, exist_ok=True)
+    target = os.path.join(folder, "belated.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(here):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(root, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(here)))
+    sc.addPyFile(target)
+    _SHIPPED.add(key)
