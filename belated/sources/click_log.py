@@ -51,10 +51,10 @@ def read_click_log(spark: SparkSession, path: str) -> DataFrame:
 def read_click_log_tsv(spark: SparkSession, path: str) -> DataFrame:
     """Read a headerless tab-separated click log (19 positional fields).
 
-    Empty numeric fields become NULL and empty categories the empty string is
-    kept as NULL, so ``impute_features`` treats both file forms alike.  The
-    click id is a stable hash of the file name and byte position of the row,
-    so re-reading the same files gives the same ids on any cluster.
+    Empty fields, numeric or categorical, are read as NULL, so
+    ``impute_features`` treats both file forms alike.  The click id is a hash
+    of the file name and the row's position in the scan; materialise the
+    result once (write it as a table) before relying on the ids.
     """
     raw = (spark.read.schema(TSV_SCHEMA).option("sep", "\t").option("header", "false")
            .option("mode", "PERMISSIVE").csv(path))

@@ -29,8 +29,13 @@ def read_prediction_log(spark: SparkSession, path: str) -> DataFrame:
 
 
 def distinct_predictions(log: DataFrame) -> DataFrame:
-    """Identical rows count once (rows equal in click_id and model are copies)."""
-    return log.dropDuplicates(["click_id", "model"])
+    """Identical rows count once (rows equal in click_id and model are copies).
+
+    The rows are hash-partitioned by ``click_id`` first: that one shuffle
+    serves both this de-duplication (clustered by a subset of its keys) and
+    the later joins to clicks on ``click_id``.
+    """
+    return log.repartition("click_id").dropDuplicates(["click_id", "model"])
 
 
 def clean_predictions(log: DataFrame, clicks: DataFrame) -> CleanPredictions:
@@ -48,12 +53,13 @@ def clean_predictions(log: DataFrame, clicks: DataFrame) -> CleanPredictions:
 
 
 def scored_rows(preds: DataFrame, samples: DataFrame, needed: list[str]) -> DataFrame:
-    """Join sample rows to logged scores by click id, keeping rows whose
-    needed logits are all present.  Both sides are keyed by ``click_id``."""
+    """Join sample rows to de-duplicated logged scores by click id, keeping
+    rows whose needed logits are all present.  Both sides are keyed by
+    ``click_id``."""
     cond = None
     for c in needed:
         cond = F.col(c).isNotNull() if cond is None else cond & F.col(c).isNotNull()
-    p = distinct_predictions(preds).select("click_id", "model", *needed)
+    p = preds.select("click_id", "model", *needed)
     if cond is not None:
         p = p.where(cond)
     return samples.join(p, "click_id", "inner")

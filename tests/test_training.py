@@ -190,3 +190,31 @@ def test_sharded_block_averages_and_lowers_loss(spark, tmp_path):
     res = run_block(spark, rows, TrainState.fresh(start), config, 4, str(tmp_path / "b"))
     assert res.rows == 800
     assert _mean_loss(res.state.tensors(), df) < _mean_loss(start, df)
+
+
+def test_deep_network_learns_an_interaction():
+    """Label = XOR of two one-hot features: a linear model cannot fit it."""
+    from belated.functions.deep import DeepLayout, DeepModel
+
+    rng = np.random.default_rng(4)
+    n = 2048
+    a, b = rng.integers(0, 2, n), rng.integers(0, 2, n)
+    slots = np.zeros((n, 8), dtype=np.int64)
+    slots[:, 0] = a
+    slots[:, 1] = 64 + b
+    for k, off in enumerate([80, 208, 272, 400, 464, 976], start=2):
+        slots[:, k] = off
+    cats = np.full((n, 9), -1)
+    y = (a ^ b).astype(float)
+    layout = DeepLayout(1, (16, 16, 8))
+    model, adam = DeepModel(layout), Adam(lr=0.01)
+    flat = layout.init(0)
+    m, v, t = np.zeros_like(flat), np.zeros_like(flat), 0
+    for epoch in range(30):
+        for lo in range(0, n, 128):
+            lg, cache = model.forward(flat, slots[lo:lo + 128], cats[lo:lo + 128], training=True)
+            _, g = loss_and_grad("loss_cross_entropy", lg, {"label": y[lo:lo + 128]})
+            t = adam.step(flat, model.backward(flat, slots[lo:lo + 128], cats[lo:lo + 128], cache, g, 0.0), m, v, t)
+    logits, _ = model.forward(flat, slots, cats, training=False)
+    accuracy = np.mean((logits[:, 0] > 0) == (y == 1))
+    assert accuracy > 0.95
