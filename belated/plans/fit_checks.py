@@ -1,0 +1,49 @@
+"""Training-set losses of stored models, to confirm that a fit improved on
+its start model (the fits' own acceptance check)."""
+
+from __future__ import annotations
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from belated.operators import datasets, losses, samples
+from belated.operators.scoring import score_linear
+from belated.operators.symbols import DAY
+from belated.plans import tables
+
+# Per fit job: training rows, loss, head names and target renames.
+FITS = {
+    "fit_conversion_model": (datasets.dataset_baseline, "loss_cross_entropy", ["logit"], {}),
+    "fit_tn_dp_model": (datasets.dataset_tn_dp, "loss_tn_dp", ["tn_logit", "dp_logit"], {}),
+    "fit_delay_model": (datasets.dataset_delay_given_conversion, "loss_cross_entropy", ["logit"], {"label": "dp"}),
+    "fit_exponential_delay_model": (datasets.dataset_survival, "loss_exponential_delay",
+                                    ["logit", "rate_logit"], {}),
+    "fit_two_head_model": (datasets.dataset_two_head, "loss_two_head_pretrain", ["in_logit", "out_logit"], {}),
+}
+
+
+def training_loss(spark: SparkSession, data_dir: str, fit: str, tensors: dict[str, np.ndarray]) -> float:
+    """Mean loss of a linear model on the training rows of a fit job."""
+    dataset, loss, heads, renames = FITS[fit]
+    enc = tables.encoded_clicks(spark, data_dir, keep=["click_id", "click_ts", "conv_ts"])
+    rows = dataset(enc, keep=["slots", "cat_buckets"]).where(F.col("split") == "train")
+    rows = rows.select("*", *[F.col(src).alias(dst) for dst, src in renames.items()])
+    scored = score_linear(rows, tensors, heads).withColumn("_g", F.lit(1))
+    fn = getattr(losses, loss)
+    return float(fn(scored, ["_g"]).first()["loss"])
+
+
+def update_training_loss(spark: SparkSession, data_dir: str, tensors: dict[str, np.ndarray]) -> float:
+    """Cross-entropy of a model on the fake-negative samples of day 30."""
+    enc = tables.encoded_clicks(spark, data_dir, keep=["click_id", "click_ts", "conv_ts"])
+    rows = samples.samples_fake_negative(enc, keep=["slots", "cat_buckets"])
+    rows = rows.where((F.col("sample_ts") >= 30 * DAY) & (F.col("sample_ts") < 31 * DAY))
+    scored = score_linear(rows, tensors, ["logit"]).withColumn("_g", F.lit(1))
+    return float(losses.loss_cross_entropy(scored, ["_g"]).first()["loss"])
+
+
+def as_tensors(rows: DataFrame, version: int | None = None) -> dict[str, np.ndarray]:
+    if version is not None:
+        rows = rows.where(F.col("version") == version)
+    return {r["tensor"]: np.asarray(r["vals"]).reshape(r["shape"]) for r in rows.collect()}
