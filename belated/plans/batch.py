@@ -373,4 +373,18 @@ def delay_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.delay_quantiles(tables.clicks(spark, data_dir))
 
 
+
+
+def delay_survival_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per click day: share of eventual conversions seen after 1 h .. 30 days."""
+    return reports.delay_survival_curve(tables.clicks(spark, data_dir))
+
+
+def calibration_by_decile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model and score decile: mean predicted probability against the
+    observed conversion rate of the logged scores."""
+    rows = scored_clicks(spark, data_dir, ["logit"])
+    return reports.calibration_by_decile(rows, KEY).select("model", "bin", "n", "mean_prob", "observed_rate", "gap")
+
+
 __all__ = [n for n in dir() if n.endswith("_job") and not n.startswith("_")]

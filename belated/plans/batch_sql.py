@@ -481,6 +481,19 @@ checks AS (
 SELECT method, len(r) = 0 AS valid, CASE WHEN len(r) = 0 THEN NULL ELSE array_to_string(r, '; ') END AS reason
 FROM checks"""
 
+DELAY_SURVIVAL_CURVE_SQL = _with(CLEAN_CLICKS) + """
+SELECT CAST(floor(s.c / 86400) AS BIGINT) AS day, h.elapsed_hours, count(*) AS conversions,
+  count_if(s.d <= h.elapsed_hours * 3600) AS seen, count_if(s.d <= h.elapsed_hours * 3600) / count(*) AS share
+FROM sym s, (VALUES (1), (2), (4), (8), (12), (24), (48), (72), (168), (336), (720)) AS h(elapsed_hours)
+WHERE s.conv GROUP BY 1, 2"""
+
+CALIBRATION_BY_DECILE_SQL = _with(CLEAN_CLICKS, PREDICTIONS, SCORED_CLICKS) + f"""
+, r AS (SELECT *, row_number() OVER (PARTITION BY model ORDER BY logit, click_id) AS rk,
+          count(*) OVER (PARTITION BY model) AS n_all FROM sc)
+SELECT model, CAST(floor((rk - 1) * 10 / n_all) AS INT) AS bin, count(*) AS n, avg({P}) AS mean_prob,
+  avg(y) AS observed_rate, avg({P}) - avg(y) AS gap
+FROM r GROUP BY 1, 2"""
+
 # Oracle SQL by job name.
 ORACLE_SQL = {
     "read_click_log": READ_CLICK_LOG_SQL,
@@ -547,4 +560,6 @@ ORACLE_SQL = {
     "evaluate": EVALUATE_SQL,
     "running_weighted_mean": RUNNING_WEIGHTED_MEAN_SQL,
     "validate_presets": VALIDATE_PRESETS_SQL,
+    "delay_survival_curve": DELAY_SURVIVAL_CURVE_SQL,
+    "calibration_by_decile": CALIBRATION_BY_DECILE_SQL,
 }
