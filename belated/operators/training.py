@@ -217,17 +217,21 @@ def prepare_rows(df: DataFrame, role: str, step, order: list, config: TrainConfi
         F.transform(F.col(cats), lambda x: F.coalesce(x, F.lit(-1))).alias("cats"), *inputs)
 
 
+def _average_rows(rows: list, heads: int, spec: dict | None) -> TrainState:
+    """Row-count weighted mean of a few collected shard states."""
+    w = np.array([max(int(r["n"] or 0), 0) for r in rows], dtype=np.float64)
+    w = w / w.sum() if w.sum() > 0 else np.full(len(rows), 1.0 / len(rows))
+    flat = sum(wi * np.asarray(r["flat"]) for wi, r in zip(w, rows))
+    m = sum(wi * np.asarray(r["m"]) for wi, r in zip(w, rows))
+    v = sum(wi * np.asarray(r["v"]) for wi, r in zip(w, rows))
+    return TrainState(heads, flat, m, v, int(max(r["t"] for r in rows)), spec)
+
+
 def _average(spark: SparkSession, states: DataFrame, shards: int, heads: int,
              spec: dict | None = None) -> TrainState:
     """Row-count weighted mean of the shards' parameters and moments."""
     if shards <= 16:
-        rows = states.collect()
-        w = np.array([max(int(r["n"]), 0) for r in rows], dtype=np.float64)
-        w = w / w.sum() if w.sum() > 0 else np.full(len(rows), 1.0 / len(rows))
-        flat = sum(wi * np.asarray(r["flat"]) for wi, r in zip(w, rows))
-        m = sum(wi * np.asarray(r["m"]) for wi, r in zip(w, rows))
-        v = sum(wi * np.asarray(r["v"]) for wi, r in zip(w, rows))
-        return TrainState(heads, flat, m, v, int(max(r["t"] for r in rows)), spec)
+        return _average_rows(states.collect(), heads, spec)
     total = states.agg(F.sum("n").alias("n"), F.max("t").alias("t")).first()
     n_all = float(total["n"]) or 1.0
     parts = []
@@ -257,9 +261,15 @@ def run_block(spark: SparkSession, rows: DataFrame, state: TrainState, config: T
     out.write.mode("overwrite").parquet(out_path)
     written = spark.read.parquet(out_path)
     states = written.where(F.col("kind") == "state")
-    new_state = _average(spark, states, shards, state.heads, state.spec)
-    n = int(states.agg(F.sum("n")).first()[0] or 0)
-    losses = [r["loss"] for r in states.select("loss").collect()] if shards <= 16 else []
+    if shards <= 16:
+        rows = states.select("n", "flat", "m", "v", "t", "loss").collect()
+        new_state = _average_rows(rows, state.heads, state.spec)
+        n = sum(int(r["n"] or 0) for r in rows)
+        losses = [r["loss"] for r in rows]
+    else:
+        new_state = _average(spark, states, shards, state.heads, state.spec)
+        n = int(states.agg(F.sum("n")).first()[0] or 0)
+        losses = []
     start.unpersist()
     return BlockResult(new_state, written, shards, n, losses)
 
@@ -307,7 +317,11 @@ def walk_forward(spark: SparkSession, rows: DataFrame, start, config: TrainConfi
         raise ValueError(f"loss {config.loss} needs {heads_for(config.loss)} heads, model has {state.heads}")
     layout = f"{work}/layout"
     if not _path_exists(spark, layout + "/_SUCCESS"):
-        rows.write.mode("overwrite").parquet(layout)
+        # Range-partitioned by step and written in folders of 24 steps, so a
+        # block reads only its folders (partition pruning) and, inside them,
+        # only row groups whose step range overlaps it.
+        (rows.repartitionByRange("step", "o1").withColumn("step_group", F.floor(F.col("step") / 24))
+         .write.mode("overwrite").partitionBy("step_group").parquet(layout))
     laid = spark.read.parquet(layout)
     counts = {int(r["step"]): int(r["n"])
               for r in laid.groupBy("step").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -319,7 +333,8 @@ def walk_forward(spark: SparkSession, rows: DataFrame, start, config: TrainConfi
             done = spark.read.parquet(out_path).where(F.col("kind") == "state")
             state = _average(spark, done, shards, state.heads, state.spec)
             continue
-        part = laid.where((F.col("step") >= block[0]) & (F.col("step") <= block[-1]))
+        part = laid.where((F.col("step_group") >= block[0] // 24) & (F.col("step_group") <= block[-1] // 24)
+                          & (F.col("step") >= block[0]) & (F.col("step") <= block[-1])).drop("step_group")
         state = run_block(spark, part, state, config, shards, out_path).state
     if not steps:
         return spark.createDataFrame([], OUT_SCHEMA).select("step", "click_id", "emission", "s0", "s1")
