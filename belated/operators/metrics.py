@@ -6,14 +6,14 @@ group (for example every model) in a fixed number of distributed passes:
 1. rows collapse to one row per distinct (group, score) with positive and
    negative counts - a map-side combined aggregate, so ties merge and a
    group holding a third of all rows costs one row per distinct score;
-2. each group's distinct scores are cut into about ``buckets`` ranges at
-   boundaries sampled by a hash of the score (deterministic, so a re-run or a
-   lost task recomputes the same ranges);
+2. each group's distinct scores are cut into ranges at boundaries sampled
+   by a hash of the score (deterministic, so a re-run or a lost task
+   recomputes the same ranges), at least ``buckets`` per group and more as
+   the group grows; a row finds its range by binary search;
 3. running counts are taken inside each (group, range) only, and the counts
    of all higher ranges are added from a small per-range table.
 
-No window ever spans a whole group unless ``buckets`` is 1, which suits
-many small groups such as (model, hour).  The PR curve's previous point
+No window ever spans a whole group unless ``buckets`` is 1.  The PR curve's previous point
 follows from (TP - pos, FP - neg) of the same row, so no cross-range lag is
 needed.
 """
@@ -23,7 +23,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from belated.functions.expr import clip_prob, neg_log_one_minus_sigmoid, neg_log_sigmoid, sigmoid
+from belated.functions.expr import (clip_prob, count_at_or_below, neg_log_one_minus_sigmoid, neg_log_sigmoid,
+                                   sigmoid)
 
 HASH_SCALE = 1 << 30
 
@@ -43,26 +44,30 @@ def _score_counts(df: DataFrame, keys: list[str], score: str, label: str,
 
 
 def curve_metrics(df: DataFrame, keys: list[str], score: str, label: str = "label",
-                  buckets: int = 64, log_loss_of_logit: bool = False) -> DataFrame:
+                  buckets: int = 64, log_loss_of_logit: bool = False,
+                  rows_per_bucket: int = 1 << 20) -> DataFrame:
     """Per group: n, positives, auc (ROC), pr_auc and optionally log_loss.
 
     ``score`` is any ordered score; only its order matters and equal scores
     tie.  ``log_loss_of_logit`` adds the mean cross-entropy treating the score
     as a logit.  Areas are NULL for a group with one class only.
+
+    Each group with m distinct scores gets about max(buckets, m /
+    rows_per_bucket) ranges, so no range grows with the data; ``buckets`` = 1
+    uses a single range per group.
     """
     g = _score_counts(df, keys, score, label, "_s" if log_loss_of_logit else None)
     part = keys + ["_bucket"]
     if buckets > 1:
         distinct = g.groupBy(*keys).agg(F.count(F.lit(1)).alias("_m"))
-        rate = F.least(F.lit(1.0), F.lit(float(buckets)) / F.col("_m"))
+        wanted = F.greatest(F.lit(float(buckets)), F.col("_m") / F.lit(float(rows_per_bucket)))
+        rate = F.least(F.lit(1.0), wanted / F.col("_m"))
         pick = (F.pmod(F.xxhash64(F.col("_s")), F.lit(HASH_SCALE)).cast("double")
                 / F.lit(float(HASH_SCALE))) < rate
         bounds = (g.join(F.broadcast(distinct), keys).where(pick)
                   .groupBy(*keys).agg(F.array_sort(F.collect_list("_s")).alias("_bounds")))
-        gb = (g.join(F.broadcast(bounds), keys, "left")
-              .withColumn("_bucket", F.coalesce(
-                  F.size(F.filter(F.col("_bounds"), lambda b: b <= F.col("_s"))), F.lit(0)))
-              .drop("_bounds"))
+        gb = count_at_or_below(g.join(F.broadcast(bounds), keys, "left"), "_bounds", F.col("_s"), "_bucket") \
+            .drop("_bounds")
     else:
         gb = g.withColumn("_bucket", F.lit(0))
     run = Window.partitionBy(*part).orderBy(F.col("_s").desc()).rowsBetween(

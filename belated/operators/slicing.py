@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from belated.functions.expr import count_at_or_below
 from belated.operators.symbols import HOUR
 
 HASH_SCALE = 1 << 30
@@ -17,13 +18,14 @@ def tumbling_slices(samples: DataFrame, width: int = HOUR, ts: str = "sample_ts"
 
 
 def distributed_rank(df: DataFrame, partition: list[str], order: list[str], buckets: int = 64,
-                     name: str = "rank") -> DataFrame:
+                     name: str = "rank", rows_per_bucket: int = 1 << 20) -> DataFrame:
     """Exact 1-based rank of each row by ``order`` within ``partition``.
 
     ``order`` must make rows unique within a partition.  Instead of one
     window over a whole partition (one task per partition, however large),
-    each partition's rows are cut into about ``buckets`` key ranges at
-    boundaries picked by a hash of the key (deterministic), ranked inside
+    each partition's rows are cut into key ranges at boundaries picked by a
+    hash of the key (deterministic) - at least ``buckets`` and more as the
+    partition grows, about ``rows_per_bucket`` rows each - ranked inside
     their range, and shifted by the row counts of the lower ranges, taken
     from a small per-range table.  ``buckets`` = 1 is the plain window.
     """
@@ -33,7 +35,8 @@ def distributed_rank(df: DataFrame, partition: list[str], order: list[str], buck
     if buckets > 1:
         counts = keyed.groupBy(*partition).agg(F.count(F.lit(1)).alias("_m")) if partition else \
             keyed.agg(F.count(F.lit(1)).alias("_m"))
-        rate = F.least(F.lit(1.0), F.lit(float(buckets)) / F.col("_m"))
+        wanted = F.greatest(F.lit(float(buckets)), F.col("_m") / F.lit(float(rows_per_bucket)))
+        rate = F.least(F.lit(1.0), wanted / F.col("_m"))
         pick = (F.pmod(F.xxhash64(*[F.col(c) for c in order]), F.lit(HASH_SCALE)).cast("double")
                 / F.lit(float(HASH_SCALE))) < rate
         sampled = (keyed.join(F.broadcast(counts), partition) if partition
@@ -42,9 +45,7 @@ def distributed_rank(df: DataFrame, partition: list[str], order: list[str], buck
             .agg(F.array_sort(F.collect_list("_key")).alias("_bounds"))
         with_b = keyed.join(F.broadcast(bounds), partition, "left") if partition \
             else keyed.crossJoin(F.broadcast(bounds))
-        bucketed = with_b.withColumn(
-            "_bucket", F.coalesce(F.size(F.filter(F.col("_bounds"), lambda b: b <= F.col("_key"))),
-                                  F.lit(0))).drop("_bounds")
+        bucketed = count_at_or_below(with_b, "_bounds", F.col("_key"), "_bucket").drop("_bounds")
     else:
         bucketed = keyed.withColumn("_bucket", F.lit(0))
     local = bucketed.withColumn("_local", F.row_number().over(

@@ -136,13 +136,13 @@ def hourly_report(scores: DataFrame, scorer: str) -> DataFrame:
     if scorer == TWO_HEAD_SCORER:
         p_sum = sigmoid(F.col("s0")) + sigmoid(F.col("s1"))
         rows = rows.withColumn("p_sum", p_sum)
-        curve = metrics.curve_metrics(rows, ["hour"], "p_sum", buckets=1)
-        inw = metrics.curve_metrics(rows, ["hour"], "s0", label="in_label", buckets=1) \
+        curve = metrics.curve_metrics(rows, ["hour"], "p_sum")
+        inw = metrics.curve_metrics(rows, ["hour"], "s0", label="in_label") \
             .select("hour", F.col("auc").alias("auc_in"))
         ll = metrics.log_loss_from_prob(rows, ["hour"], F.col("p_sum")).select("hour", "log_loss")
         out = curve.join(inw, "hour").join(ll, "hour")
     else:
-        curve = metrics.curve_metrics(rows, ["hour"], "s0", buckets=1, log_loss_of_logit=True)
+        curve = metrics.curve_metrics(rows, ["hour"], "s0", log_loss_of_logit=True)
         if scorer == "calibrate_fake_negative":
             ll = metrics.log_loss_from_prob(rows, ["hour"], calibrate_fake_negative(F.col("s0"))) \
                 .select("hour", "log_loss")

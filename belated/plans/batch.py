@@ -323,7 +323,7 @@ def running_weighted_mean_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly metrics per model and their cumulative means weighted by rows."""
     rows = scored_clicks(spark, data_dir, ["logit"]).withColumn(
         "hour", F.floor(F.col("click_ts") / F.lit(HOUR)).cast("bigint"))
-    hourly = metrics.curve_metrics(rows, ["model", "hour"], "logit", buckets=1, log_loss_of_logit=True)
+    hourly = metrics.curve_metrics(rows, ["model", "hour"], "logit", log_loss_of_logit=True)
     out = metrics.running_weighted_mean(hourly, ["model"], "hour", ["auc", "pr_auc", "log_loss"])
     return out.select("model", "hour", "n", "auc", "pr_auc", "log_loss", "cum_auc", "cum_pr_auc",
                       "cum_log_loss")

@@ -108,3 +108,19 @@ def test_seeded_shuffle_is_a_stable_permutation(spark):
     assert sorted(a.values()) == list(range(300))
     assert a == b and a != c
     assert not math.isnan(sum(a.values()))
+
+
+def test_many_small_ranges_stay_exact(spark):
+    """Tiny ranges (as a huge group would get) give the same exact answers."""
+    rnd = random.Random(21)
+    data = [("a", round(rnd.random(), 3), int(rnd.random() < 0.3)) for _ in range(900)]
+    df = spark.createDataFrame(data, "model string, prob double, label int")
+    r = metrics.curve_metrics(df, ["model"], "prob", buckets=2, rows_per_bucket=10).first()
+    rows = [(p, y) for _, p, y in data]
+    assert r["auc"] == pytest.approx(_brute_auc(rows), abs=1e-12)
+    assert r["pr_auc"] == pytest.approx(_brute_pr(rows), abs=1e-12)
+    ids = spark.createDataFrame([(i, (i * 7919) % 1000) for i in range(1000)], "id bigint, ts int")
+    ranked = slicing.distributed_rank(ids, [], ["ts", "id"], buckets=2, rows_per_bucket=10)
+    got = {row["id"]: row["rank"] for row in ranked.collect()}
+    want = {i: k for k, (_, i) in enumerate(sorted(((i * 7919) % 1000, i) for i in range(1000)), start=1)}
+    assert got == want
