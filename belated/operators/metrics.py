@@ -8,12 +8,14 @@ group (for example every model) in a fixed number of distributed passes:
    group holding a third of all rows costs one row per distinct score;
 2. each group's distinct scores are cut into ranges at boundaries sampled
    by a hash of the score (deterministic, so a re-run or a lost task
-   recomputes the same ranges), at least ``buckets`` per group and more as
-   the group grows; a row finds its range by binary search;
+   recomputes the same ranges), about one per ``rows_per_bucket`` distinct
+   scores; a row finds its range by binary search;
 3. running counts are taken inside each (group, range) only, and the counts
    of all higher ranges are added from a small per-range table.
 
-No window ever spans a whole group unless ``buckets`` is 1.  The PR curve's previous point
+No window spans more than about ``rows_per_bucket`` distinct scores, and
+the broadcast boundary table holds about one value per ``rows_per_bucket``
+distinct scores.  The PR curve's previous point
 follows from (TP - pos, FP - neg) of the same row, so no cross-range lag is
 needed.
 """
@@ -44,32 +46,23 @@ def _score_counts(df: DataFrame, keys: list[str], score: str, label: str,
 
 
 def curve_metrics(df: DataFrame, keys: list[str], score: str, label: str = "label",
-                  buckets: int = 64, log_loss_of_logit: bool = False,
-                  rows_per_bucket: int = 1 << 20) -> DataFrame:
+                  log_loss_of_logit: bool = False, rows_per_bucket: int = 1 << 18) -> DataFrame:
     """Per group: n, positives, auc (ROC), pr_auc and optionally log_loss.
 
     ``score`` is any ordered score; only its order matters and equal scores
     tie.  ``log_loss_of_logit`` adds the mean cross-entropy treating the score
     as a logit.  Areas are NULL for a group with one class only.
 
-    Each group with m distinct scores gets about max(buckets, m /
-    rows_per_bucket) ranges, so no range grows with the data; ``buckets`` = 1
-    uses a single range per group.
+    Range boundaries are the distinct scores whose hash falls below
+    1 / ``rows_per_bucket``, so a group with m distinct scores gets about
+    m / rows_per_bucket ranges and no range grows with the data.
     """
     g = _score_counts(df, keys, score, label, "_s" if log_loss_of_logit else None)
     part = keys + ["_bucket"]
-    if buckets > 1:
-        distinct = g.groupBy(*keys).agg(F.count(F.lit(1)).alias("_m"))
-        wanted = F.greatest(F.lit(float(buckets)), F.col("_m") / F.lit(float(rows_per_bucket)))
-        rate = F.least(F.lit(1.0), wanted / F.col("_m"))
-        pick = (F.pmod(F.xxhash64(F.col("_s")), F.lit(HASH_SCALE)).cast("double")
-                / F.lit(float(HASH_SCALE))) < rate
-        bounds = (g.join(F.broadcast(distinct), keys).where(pick)
-                  .groupBy(*keys).agg(F.array_sort(F.collect_list("_s")).alias("_bounds")))
-        gb = count_at_or_below(g.join(F.broadcast(bounds), keys, "left"), "_bounds", F.col("_s"), "_bucket") \
-            .drop("_bounds")
-    else:
-        gb = g.withColumn("_bucket", F.lit(0))
+    pick = F.pmod(F.xxhash64(F.col("_s")), F.lit(HASH_SCALE)) < F.lit(max(1, HASH_SCALE // rows_per_bucket))
+    bounds = g.where(pick).groupBy(*keys).agg(F.array_sort(F.collect_list("_s")).alias("_bounds"))
+    gb = count_at_or_below(g.join(F.broadcast(bounds), keys, "left"), "_bounds", F.col("_s"), "_bucket") \
+        .drop("_bounds")
     run = Window.partitionBy(*part).orderBy(F.col("_s").desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     local = (gb.withColumn("_tp", F.sum("pos").over(run))
@@ -84,7 +77,7 @@ def curve_metrics(df: DataFrame, keys: list[str], score: str, label: str = "labe
                .withColumn("_P", F.sum("_bp").over(whole))
                .withColumn("_N", F.sum("_bn").over(whole))
                .select(*part, "_tp0", "_fp0", "_P", "_N"))
-    joined = local.join(F.broadcast(offsets) if buckets > 1 else offsets, part)
+    joined = local.join(F.broadcast(offsets), part)
     tp = F.col("_tp0") + F.col("_tp")
     fp = F.col("_fp0") + F.col("_fp")
     pos, neg = F.col("pos"), F.col("neg")

@@ -17,37 +17,28 @@ def tumbling_slices(samples: DataFrame, width: int = HOUR, ts: str = "sample_ts"
     return samples.withColumn("slice_id", F.floor((F.col(ts) - F.lit(origin)) / F.lit(width)).cast("bigint"))
 
 
-def distributed_rank(df: DataFrame, partition: list[str], order: list[str], buckets: int = 64,
-                     name: str = "rank", rows_per_bucket: int = 1 << 20) -> DataFrame:
+def distributed_rank(df: DataFrame, partition: list[str], order: list[str], name: str = "rank",
+                     rows_per_bucket: int = 1 << 18) -> DataFrame:
     """Exact 1-based rank of each row by ``order`` within ``partition``.
 
     ``order`` must make rows unique within a partition.  Instead of one
     window over a whole partition (one task per partition, however large),
-    each partition's rows are cut into key ranges at boundaries picked by a
-    hash of the key (deterministic) - at least ``buckets`` and more as the
-    partition grows, about ``rows_per_bucket`` rows each - ranked inside
-    their range, and shifted by the row counts of the lower ranges, taken
-    from a small per-range table.  ``buckets`` = 1 is the plain window.
+    rows are cut into key ranges at boundaries picked by a hash of the key
+    (deterministic; about one per ``rows_per_bucket`` rows), ranked inside
+    their range by binary-searched range, and shifted by the row counts of
+    the lower ranges, taken from a small per-range table.
     """
     key = F.struct(*[F.col(c) for c in order])
     keyed = df.withColumn("_key", key)
     part = list(partition) + ["_bucket"]
-    if buckets > 1:
-        counts = keyed.groupBy(*partition).agg(F.count(F.lit(1)).alias("_m")) if partition else \
-            keyed.agg(F.count(F.lit(1)).alias("_m"))
-        wanted = F.greatest(F.lit(float(buckets)), F.col("_m") / F.lit(float(rows_per_bucket)))
-        rate = F.least(F.lit(1.0), wanted / F.col("_m"))
-        pick = (F.pmod(F.xxhash64(*[F.col(c) for c in order]), F.lit(HASH_SCALE)).cast("double")
-                / F.lit(float(HASH_SCALE))) < rate
-        sampled = (keyed.join(F.broadcast(counts), partition) if partition
-                   else keyed.crossJoin(F.broadcast(counts))).where(pick)
-        bounds = (sampled.groupBy(*partition) if partition else sampled.groupBy()) \
-            .agg(F.array_sort(F.collect_list("_key")).alias("_bounds"))
-        with_b = keyed.join(F.broadcast(bounds), partition, "left") if partition \
-            else keyed.crossJoin(F.broadcast(bounds))
-        bucketed = count_at_or_below(with_b, "_bounds", F.col("_key"), "_bucket").drop("_bounds")
-    else:
-        bucketed = keyed.withColumn("_bucket", F.lit(0))
+    pick = F.pmod(F.xxhash64(*[F.col(c) for c in order]), F.lit(HASH_SCALE)) < \
+        F.lit(max(1, HASH_SCALE // rows_per_bucket))
+    sampled = keyed.where(pick)
+    bounds = (sampled.groupBy(*partition) if partition else sampled.groupBy()) \
+        .agg(F.array_sort(F.collect_list("_key")).alias("_bounds"))
+    with_b = keyed.join(F.broadcast(bounds), partition, "left") if partition \
+        else keyed.crossJoin(F.broadcast(bounds))
+    bucketed = count_at_or_below(with_b, "_bounds", F.col("_key"), "_bucket").drop("_bounds")
     local = bucketed.withColumn("_local", F.row_number().over(
         Window.partitionBy(*part).orderBy(*[F.col(c) for c in order])))
     sizes = bucketed.groupBy(*part).agg(F.count(F.lit(1)).alias("_size"))
@@ -58,10 +49,10 @@ def distributed_rank(df: DataFrame, partition: list[str], order: list[str], buck
             .drop("_key", "_bucket", "_local", "_offset"))
 
 
-def ordered_batches(sliced: DataFrame, batch_size: int = 1024, buckets: int = 16) -> DataFrame:
+def ordered_batches(sliced: DataFrame, batch_size: int = 1024) -> DataFrame:
     """Rank rows within each slice by (sample_ts, emission, click_id) and cut
     them into batches of ``batch_size``; the short last batch is kept."""
-    ranked = distributed_rank(sliced, ["slice_id"], ["sample_ts", "emission", "click_id"], buckets)
+    ranked = distributed_rank(sliced, ["slice_id"], ["sample_ts", "emission", "click_id"])
     batch = F.floor((F.col("rank") - F.lit(1)) / F.lit(batch_size)).cast("bigint")
     return ranked.withColumn("batch", batch).withColumn(
         "pos", (F.col("rank") - F.lit(1) - F.col("batch") * F.lit(batch_size)).cast("int"))
@@ -72,14 +63,14 @@ def shuffle_key(seed: int, cols: list[str]) -> Column:
     return F.xxhash64(F.lit(int(seed)), *[F.col(c) for c in cols])
 
 
-def seeded_shuffle(rows: DataFrame, key_cols: list[str], seed: int = 0, buckets: int = 64) -> DataFrame:
+def seeded_shuffle(rows: DataFrame, key_cols: list[str], seed: int = 0) -> DataFrame:
     """position = 0..N-1, a permutation fixed by the seed and the key values.
 
     The order is by (hash(seed, keys), keys) - the same on any partitioning,
     file order or cluster - and ranked exactly without a single-task sort.
     """
     keyed = rows.withColumn("_h", shuffle_key(seed, key_cols))
-    ranked = distributed_rank(keyed, [], ["_h"] + key_cols, buckets, name="_r")
+    ranked = distributed_rank(keyed, [], ["_h"] + key_cols, name="_r")
     return ranked.withColumn("position", (F.col("_r") - F.lit(1)).cast("bigint")).drop("_h", "_r")
 
 

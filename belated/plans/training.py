@@ -27,16 +27,23 @@ from belated.sources.model_store import (load_model, model_rows, read_store, sto
 from belated.session import table_path
 
 
+OPTIMIZER_SUFFIX = "@optimizer"
+
+
 def _save_state(spark: SparkSession, store: str, model: str, version: int, state: TrainState) -> None:
-    write_models(model_rows(spark, model, version, state.tensors()), f"{store}/models")
+    """One write per epoch: the model's tensors and, under ``model@optimizer``,
+    its Adam moments and step count (needed to resume exactly)."""
     opt = {"adam/m": state.m, "adam/v": state.v, "adam/t": np.array([float(state.t)])}
-    write_models(model_rows(spark, model, version, opt), f"{store}/optimizer")
+    rows = model_rows(spark, model, version, state.tensors()).unionByName(
+        model_rows(spark, model + OPTIMIZER_SUFFIX, version, opt))
+    write_models(rows, f"{store}/models")
 
 
 def _load_state(spark: SparkSession, store: str, model: str, version: int,
                 like: TrainState | None = None) -> TrainState:
-    tensors = load_model(read_store(spark, f"{store}/models"), model, version)
-    opt = load_model(read_store(spark, f"{store}/optimizer"), model, version)
+    stored = read_store(spark, f"{store}/models")
+    tensors = load_model(stored, model, version)
+    opt = load_model(stored, model + OPTIMIZER_SUFFIX, version)
     if like is not None and like.spec is not None:
         state = TrainState(like.heads, like.layout.flatten(tensors), like.m, like.v, 0, like.spec)
     else:
@@ -58,7 +65,7 @@ def fit_epochs(spark: SparkSession, train_rows: DataFrame, start, config: TrainC
     if not isinstance(start, TrainState):
         check_heads(config.loss, start)
     rows_path = f"{store}/train_rows"
-    done = stored_versions(spark, f"{store}/optimizer", model)
+    done = stored_versions(spark, f"{store}/models", model + OPTIMIZER_SUFFIX)
     if not done or not _exists(spark, rows_path):
         prepared = prepare_rows(train_rows, "train", F.lit(0), [F.lit(0), F.lit(0), F.lit(0)], config)
         prepared.write.mode("overwrite").parquet(rows_path)

@@ -45,3 +45,17 @@ def test_pretrained_model_ranks_test_clicks(spark, sf001):
     test = tables.with_label(enc).where((F.col("click_ts") >= 30 * 86400) & (F.col("click_ts") < 60 * 86400))
     scored = score_linear(test, out, ["logit"]).withColumn("_g", F.lit(1))
     assert metrics.curve_metrics(scored, ["_g"], "logit").first()["auc"] > 0.5
+
+
+def test_stopped_fit_resumes_exactly(spark, sf0001, tmp_path):
+    from belated.operators import datasets
+    from belated.operators.training import TrainConfig
+
+    enc = tables.encoded_clicks(spark, sf0001, keep=["click_id", "click_ts", "conv_ts"])
+    rows = datasets.dataset_baseline(enc, keep=["slots", "cat_buckets"]).where(F.col("split") == "train")
+    start = load_model(tables.model_params(spark, sf0001), "pretrain", 1)
+    config = TrainConfig(loss="loss_cross_entropy", batch_size=128)
+    whole = training.fit_epochs(spark, rows, start, config, str(tmp_path / "a"), "m", epochs=4)
+    training.fit_epochs(spark, rows, start, config, str(tmp_path / "b"), "m", epochs=2)
+    resumed = training.fit_epochs(spark, rows, start, config, str(tmp_path / "b"), "m", epochs=4)
+    assert np.array_equal(whole.flat, resumed.flat) and whole.t == resumed.t

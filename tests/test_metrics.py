@@ -15,9 +15,9 @@ def _df(spark, rows, key="m"):
     return spark.createDataFrame([(key, p, y) for p, y in rows], "model string, prob double, label int")
 
 
-@pytest.mark.parametrize("buckets", [1, 2, 64])
-def test_fixture_areas(spark, buckets):
-    r = metrics.curve_metrics(_df(spark, ROWS), ["model"], "prob", buckets=buckets).first()
+@pytest.mark.parametrize("rows_per_bucket", [1, 2, 1 << 18])
+def test_fixture_areas(spark, rows_per_bucket):
+    r = metrics.curve_metrics(_df(spark, ROWS), ["model"], "prob", rows_per_bucket=rows_per_bucket).first()
     assert r["auc"] == pytest.approx(0.666667, abs=1e-6)
     assert r["pr_auc"] == pytest.approx(0.655556, abs=1e-6)
     assert (r["n"], r["positives"]) == (6, 3)
@@ -72,7 +72,7 @@ def test_bucketed_areas_equal_brute_force(spark):
     rnd = random.Random(11)
     data = [("a" if i % 3 else "b", round(rnd.random(), 2), int(rnd.random() < 0.35)) for i in range(1500)]
     df = spark.createDataFrame(data, "model string, prob double, label int")
-    got = {r["model"]: r for r in metrics.curve_metrics(df, ["model"], "prob", buckets=16).collect()}
+    got = {r["model"]: r for r in metrics.curve_metrics(df, ["model"], "prob", rows_per_bucket=40).collect()}
     for key in ("a", "b"):
         rows = [(p, y) for k, p, y in data if k == key]
         assert got[key]["auc"] == pytest.approx(_brute_auc(rows), abs=1e-12)
@@ -91,7 +91,7 @@ def test_distributed_rank_equals_row_number(spark):
     rnd = random.Random(5)
     data = [(i, rnd.randrange(4), rnd.randrange(50)) for i in range(700)]
     df = spark.createDataFrame(data, "id bigint, part int, ts int")
-    ranked = slicing.distributed_rank(df, ["part"], ["ts", "id"], buckets=8)
+    ranked = slicing.distributed_rank(df, ["part"], ["ts", "id"], rows_per_bucket=20)
     got = {r["id"]: r["rank"] for r in ranked.collect()}
     for part in range(4):
         rows = sorted((ts, i) for i, p, ts in data if p == part)
@@ -115,12 +115,12 @@ def test_many_small_ranges_stay_exact(spark):
     rnd = random.Random(21)
     data = [("a", round(rnd.random(), 3), int(rnd.random() < 0.3)) for _ in range(900)]
     df = spark.createDataFrame(data, "model string, prob double, label int")
-    r = metrics.curve_metrics(df, ["model"], "prob", buckets=2, rows_per_bucket=10).first()
+    r = metrics.curve_metrics(df, ["model"], "prob", rows_per_bucket=10).first()
     rows = [(p, y) for _, p, y in data]
     assert r["auc"] == pytest.approx(_brute_auc(rows), abs=1e-12)
     assert r["pr_auc"] == pytest.approx(_brute_pr(rows), abs=1e-12)
     ids = spark.createDataFrame([(i, (i * 7919) % 1000) for i in range(1000)], "id bigint, ts int")
-    ranked = slicing.distributed_rank(ids, [], ["ts", "id"], buckets=2, rows_per_bucket=10)
+    ranked = slicing.distributed_rank(ids, [], ["ts", "id"], rows_per_bucket=10)
     got = {row["id"]: row["rank"] for row in ranked.collect()}
     want = {i: k for k, (_, i) in enumerate(sorted(((i * 7919) % 1000, i) for i in range(1000)), start=1)}
     assert got == want
