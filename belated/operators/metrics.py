@@ -13,9 +13,11 @@ group (for example every model) in a fixed number of distributed passes:
 3. running counts are taken inside each (group, range) only, and the counts
    of all higher ranges are added from a small per-range table.
 
-No window spans more than about ``rows_per_bucket`` distinct scores, and
-the broadcast boundary table holds about one value per ``rows_per_bucket``
-distinct scores.  The PR curve's previous point
+No window spans more than about ``rows_per_bucket`` distinct scores.  The
+boundary and range-offset tables hold about one row per ``rows_per_bucket``
+distinct scores; they carry no broadcast hint, so adaptive execution
+broadcasts them only after measuring them and otherwise uses a sort-merge
+join (with skew splitting for a hot group).  The PR curve's previous point
 follows from (TP - pos, FP - neg) of the same row, so no cross-range lag is
 needed.
 """
@@ -61,7 +63,7 @@ def curve_metrics(df: DataFrame, keys: list[str], score: str, label: str = "labe
     part = keys + ["_bucket"]
     pick = F.pmod(F.xxhash64(F.col("_s")), F.lit(HASH_SCALE)) < F.lit(max(1, HASH_SCALE // rows_per_bucket))
     bounds = g.where(pick).groupBy(*keys).agg(F.array_sort(F.collect_list("_s")).alias("_bounds"))
-    gb = count_at_or_below(g.join(F.broadcast(bounds), keys, "left"), "_bounds", F.col("_s"), "_bucket") \
+    gb = count_at_or_below(g.join(bounds, keys, "left"), "_bounds", F.col("_s"), "_bucket") \
         .drop("_bounds")
     run = Window.partitionBy(*part).orderBy(F.col("_s").desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
@@ -77,7 +79,7 @@ def curve_metrics(df: DataFrame, keys: list[str], score: str, label: str = "labe
                .withColumn("_P", F.sum("_bp").over(whole))
                .withColumn("_N", F.sum("_bn").over(whole))
                .select(*part, "_tp0", "_fp0", "_P", "_N"))
-    joined = local.join(F.broadcast(offsets), part)
+    joined = local.join(offsets, part)
     tp = F.col("_tp0") + F.col("_tp")
     fp = F.col("_fp0") + F.col("_fp")
     pos, neg = F.col("pos"), F.col("neg")

@@ -36,15 +36,14 @@ def distributed_rank(df: DataFrame, partition: list[str], order: list[str], name
     sampled = keyed.where(pick)
     bounds = (sampled.groupBy(*partition) if partition else sampled.groupBy()) \
         .agg(F.array_sort(F.collect_list("_key")).alias("_bounds"))
-    with_b = keyed.join(F.broadcast(bounds), partition, "left") if partition \
-        else keyed.crossJoin(F.broadcast(bounds))
+    with_b = keyed.join(bounds, partition, "left") if partition else keyed.crossJoin(bounds)
     bucketed = count_at_or_below(with_b, "_bounds", F.col("_key"), "_bucket").drop("_bounds")
     local = bucketed.withColumn("_local", F.row_number().over(
         Window.partitionBy(*part).orderBy(*[F.col(c) for c in order])))
     sizes = bucketed.groupBy(*part).agg(F.count(F.lit(1)).alias("_size"))
     below = Window.partitionBy(*partition).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(below), F.lit(0))).drop("_size")
-    return (local.join(F.broadcast(offsets), part)
+    return (local.join(offsets, part)
             .withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint"))
             .drop("_key", "_bucket", "_local", "_offset"))
 
