@@ -1,0 +1,115 @@
+"""Live sample emission with event-time state.
+
+Clicks and attributed conversions arrive as two streams.  Keyed by click id,
+a state holds the click time and the conversions seen so far; samples are
+emitted exactly once, as soon as they are knowable:
+
+* a conversion within the observation window C of its click emits the
+  click's first sample with label 1 at once;
+* otherwise the first sample, label 0, is emitted when the watermark passes
+  click_time + C;
+* a conversion after C but within the attribution window W emits the
+  re-sent positive (emission 2) at once;
+* the state is dropped when the watermark passes click_time + W.
+
+State therefore grows with click rate x W, not with history.  Rows behind
+the watermark are dropped by Spark, so the watermark delay must cover the
+feeds' transport lateness; label delay is handled by the state, not the
+watermark.  A conversion may arrive before its click; it waits in the state.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from belated.session import ship_package
+
+SAMPLE_SCHEMA = T.StructType([
+    T.StructField("click_id", T.LongType()),
+    T.StructField("emission", T.IntegerType()),
+    T.StructField("sample_time", T.TimestampType()),
+    T.StructField("available_time", T.TimestampType()),
+    T.StructField("label", T.IntegerType()),
+])
+STATE_SCHEMA = T.StructType([
+    T.StructField("click_ms", T.LongType()),
+    T.StructField("convs", T.StringType()),
+    T.StructField("done1", T.BooleanType()),
+    T.StructField("done2", T.BooleanType()),
+])
+
+
+def _emitter(obs_ms: int, attr_ms: int):
+    def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        click_id = int(key[0])
+        if state.exists:
+            click_ms, convs_text, done1, done2 = state.get
+            convs = [int(x) for x in convs_text.split(",") if x] if convs_text else []
+        else:
+            click_ms, convs, done1, done2 = None, [], False, False
+        if not state.hasTimedOut:
+            for pdf in batches:
+                for kind, t in zip(pdf["kind"].to_numpy(), pdf["t_ms"].to_numpy()):
+                    if kind == 0:
+                        click_ms = int(t) if click_ms is None else min(click_ms, int(t))
+                    elif int(t) not in convs:
+                        convs.append(int(t))
+        watermark = state.getCurrentWatermarkMs()
+        out = []
+
+        def row(emission, sample_ms, avail_ms, label):
+            out.append((click_id, emission, pd.Timestamp(sample_ms, unit="ms"), pd.Timestamp(avail_ms, unit="ms"),
+                        label))
+
+        if click_ms is not None:
+            valid = sorted(v for v in convs if click_ms <= v < click_ms + attr_ms)
+            first = valid[0] if valid else None
+            if not done1 and first is not None and first - click_ms <= obs_ms:
+                row(1, click_ms, first, 1)
+                done1 = True
+            if not done1 and watermark >= click_ms + obs_ms:
+                row(1, click_ms, click_ms + obs_ms, 0)
+                done1 = True
+            if not done2 and first is not None and first - click_ms > obs_ms:
+                if not done1:
+                    row(1, click_ms, click_ms + obs_ms, 0)
+                    done1 = True
+                row(2, first, first, 1)
+                done2 = True
+            if watermark >= click_ms + attr_ms:
+                state.remove()
+            else:
+                state.update((click_ms, ",".join(str(v) for v in convs), done1, done2))
+                deadline = click_ms + (obs_ms if not done1 else attr_ms)
+                state.setTimeoutTimestamp(max(deadline, watermark + 1))
+        else:
+            # Conversions before their click: keep them until the click arrives.
+            state.update((None, ",".join(str(v) for v in convs), done1, done2))
+            if convs:
+                state.setTimeoutTimestamp(max(max(convs) + attr_ms, watermark + 1))
+        if out:
+            yield pd.DataFrame(out, columns=SAMPLE_SCHEMA.fieldNames())
+
+    return step
+
+
+def live_samples(clicks: DataFrame, conversions: DataFrame, obs_window_s: int = 3600, attr_window_s: int = 86400,
+                 lateness: str = "2 days") -> DataFrame:
+    """Streaming samples (click_id, emission, sample_time, available_time,
+    label) from a click stream (click_id, click_time) and a conversion stream
+    (click_id, conv_time); unattributed conversions are ignored."""
+    ship_package(clicks.sparkSession)
+    events = (clicks.select("click_id", F.col("click_time").alias("t"), F.lit(0).alias("kind"))
+              .unionByName(conversions.where(F.col("click_id").isNotNull())
+                           .select("click_id", F.col("conv_time").alias("t"), F.lit(1).alias("kind")))
+              .withWatermark("t", lateness)
+              .withColumn("t_ms", (F.unix_micros("t") / F.lit(1000)).cast("long")))
+    return events.groupBy("click_id").applyInPandasWithState(
+        _emitter(obs_window_s * 1000, attr_window_s * 1000), SAMPLE_SCHEMA, STATE_SCHEMA, "append",
+        GroupStateTimeout.EventTimeTimeout)
