@@ -52,13 +52,14 @@ def read_click_log_tsv(spark: SparkSession, path: str) -> DataFrame:
     """Read a headerless tab-separated click log (19 positional fields).
 
     Empty fields, numeric or categorical, are read as NULL, so
-    ``impute_features`` treats both file forms alike.  The click id is a hash
-    of the file name and the row's position in the scan; materialise the
-    result once (write it as a table) before relying on the ids.
+    ``impute_features`` treats both file forms alike.  The log has no click
+    id, so the id is a 64-bit hash of all 19 fields: the same on every re-read
+    and every recomputation of a lost task, and equal for exact copies, which
+    ``clean_clicks`` then counts once.
     """
     raw = (spark.read.schema(TSV_SCHEMA).option("sep", "\t").option("header", "false")
            .option("mode", "PERMISSIVE").csv(path))
-    ident = F.xxhash64(F.input_file_name(), F.monotonically_increasing_id())
+    ident = F.xxhash64(*[F.col(c) for c in TSV_SCHEMA.fieldNames()])
     return raw.select(ident.alias("click_id"), *TSV_SCHEMA.fieldNames())
 
 
