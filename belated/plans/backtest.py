@@ -17,18 +17,19 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from belated.functions.expr import sigmoid
 from belated.operators import labels, metrics, samples
+from belated.operators.features import encode_clicks, fit_minmax, impute_features
 from belated.operators.metrics import calibrate_fake_negative
 from belated.operators.scoring import helper_columns
 from belated.operators.symbols import DAY, HOUR, Symbols, as_int
 from belated.operators.training import TrainConfig, check_heads, prepare_rows, walk_forward
 from belated.plans import tables
-from belated.session import run_dir
+from belated.session import run_dir, table_path
+from belated.sources.click_log import clean_clicks, read_click_log
 from belated.sources.model_store import load_model
 
 log = logging.getLogger(__name__)
@@ -86,6 +87,20 @@ def policy_samples(enc: DataFrame, policy: str | None, obs_window: float, attr_w
     return samples.POLICIES[policy](enc, obs_window, attr_window, keep=keep)
 
 
+# Policies whose rows can be stamped later than both click and conversion:
+# the largest fixed offset after the click, as a multiple of (C, W).
+POLICY_LAG = {"samples_duplicate_all": "W", "samples_wait_and_confirm": "W"}
+
+
+def range_filter(lo_s: int, hi_s: int, lag_s: float):
+    """Clicks that can give samples stamped in [lo, hi): c < hi and
+    (c >= lo - lag or v >= lo).  Written on raw columns so the scan can use
+    it; applied before de-duplication, which is exact because repeated rows
+    are copies."""
+    c, v = F.col("click_ts"), F.col("conv_ts")
+    return (c < F.lit(hi_s)) & ((c >= F.lit(lo_s - int(lag_s))) | F.coalesce(v >= F.lit(lo_s), F.lit(False)))
+
+
 def _preset(presets: DataFrame, model_params: DataFrame, method: str) -> dict:
     row = presets.where(F.col("method") == method).first()
     if row is None:
@@ -109,7 +124,11 @@ def run_backtest(spark: SparkSession, data_dir: str, method: str, work: str | No
     check_heads(preset["loss"], start)
     config = TrainConfig(loss=preset["loss"], lr=float(preset["learning_rate"]), save_models=save_models,
                          rows_per_task=rows_per_task)
-    enc = tables.encoded_clicks(spark, data_dir, keep=["click_id", "click_ts", "conv_ts"])
+    lag = {"W": attr or 0, "C": obs}.get(POLICY_LAG.get(preset["policy"], ""), 0)
+    log = read_click_log(spark, table_path(data_dir, "click_log"))
+    in_range = clean_clicks(log.where(range_filter(FIRST_STEP * HOUR, (LAST_STEP + 2) * HOUR, lag))).clicks
+    scaling = fit_minmax(impute_features(tables.clicks(spark, data_dir)))
+    enc = encode_clicks(in_range, scaling, keep=["click_id", "click_ts", "conv_ts"])
     helpers = {h: load_model(params, h) for h in preset["helpers"]}
     helper_cols = helper_columns(helpers)
     enc_h = enc.select("*", *helper_cols)
