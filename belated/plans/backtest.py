@@ -98,7 +98,9 @@ def range_filter(lo_s: int, hi_s: int, lag_s: float):
     it; applied before de-duplication, which is exact because repeated rows
     are copies."""
     c, v = F.col("click_ts"), F.col("conv_ts")
-    return (c < F.lit(hi_s)) & ((c >= F.lit(lo_s - int(lag_s))) | F.coalesce(v >= F.lit(lo_s), F.lit(False)))
+    # In a filter a NULL v counts as false, so the disjunction needs no coalesce
+    # and stays a pushable parquet predicate.
+    return (c < F.lit(hi_s)) & ((c >= F.lit(lo_s - int(lag_s))) | (v >= F.lit(lo_s)))
 
 
 def _preset(presets: DataFrame, model_params: DataFrame, method: str) -> dict:
