@@ -50,6 +50,12 @@ def _weights(name: str, p: np.ndarray, pos: np.ndarray, cols: dict) -> tuple[np.
         den = 1.0 - p + r / 2.0
         neg_b = np.divide(1.0 - p, den, out=np.zeros_like(p), where=den != 0)
         return np.where(pos, 2.0 * (2.0 - r), zero), np.where(pos, zero, neg_b)
+    if name == "loss_duplicate_weighted_ratios":
+        q = p * cols["r"]
+        a_pos = np.divide(p, p - q / 2.0, out=np.zeros_like(p), where=(p - q / 2.0) != 0)
+        den = 1.0 - p + q / 2.0
+        neg_b = np.divide(1.0 - p, den, out=np.zeros_like(p), where=den != 0)
+        return np.where(pos, a_pos, zero), np.where(pos, zero, neg_b)
     if name == "loss_duplicate_corrected":
         r, t = cols["r"], cols["t"]
         z = 1.0 - t
@@ -65,14 +71,16 @@ def _weights(name: str, p: np.ndarray, pos: np.ndarray, cols: dict) -> tuple[np.
 
 SINGLE_HEAD = {"loss_cross_entropy", "loss_delay_probability", "loss_fake_negative_weighted",
                "loss_fake_negative_corrected", "loss_elapsed_weighted", "loss_label_corrected",
-               "loss_duplicate_weighted", "loss_duplicate_corrected", "loss_real_negative_weighted"}
+               "loss_duplicate_weighted", "loss_duplicate_weighted_ratios", "loss_duplicate_corrected",
+               "loss_real_negative_weighted"}
 TWO_HEAD = {"loss_exponential_delay", "loss_tn_dp", "loss_two_head_pretrain", "loss_two_head_corrected"}
 # Extra per-row inputs each loss reads, besides the logits.
 LOSS_INPUTS = {
     "loss_cross_entropy": ["label"], "loss_delay_probability": ["label"],
     "loss_fake_negative_weighted": ["label"], "loss_fake_negative_corrected": ["label"],
     "loss_elapsed_weighted": ["label", "q", "t"], "loss_label_corrected": ["label", "q", "t"],
-    "loss_duplicate_weighted": ["label", "r"], "loss_duplicate_corrected": ["label", "r", "t"],
+    "loss_duplicate_weighted": ["label", "r"], "loss_duplicate_weighted_ratios": ["label", "r"],
+    "loss_duplicate_corrected": ["label", "r", "t"],
     "loss_real_negative_weighted": ["label", "q"],
     "loss_exponential_delay": ["event", "duration"], "loss_tn_dp": ["tn", "dp", "pos"],
     "loss_two_head_pretrain": ["in_label", "out_label"],

@@ -60,14 +60,16 @@ def delayed_positive_labels(clicks: DataFrame, obs_window: float = HOUR) -> Data
     return clicks.select("click_id", s.c.alias("sample_ts"), as_int(s.late).alias("label"))
 
 
-def survival_labels(clicks: DataFrame, width: int = HOUR) -> DataFrame:
+def survival_labels(clicks: DataFrame, width: int = HOUR, use_delay: bool = False) -> DataFrame:
     """Targets censored at the end of the click's slice T = (floor(c/width)+1)*width.
 
     event = v < T (strict); duration = T - c seconds for every row (the
-    elapsed time, also for converted clicks).
+    elapsed time, also for converted clicks).  With ``use_delay`` a
+    converted click's duration is its delay d instead.
     """
     s = Symbols()
     cutoff = (F.floor(s.c / F.lit(width)) + F.lit(1)) * F.lit(width)
-    return clicks.select("click_id", s.c.alias("sample_ts"),
-                         as_int(F.coalesce(s.v < cutoff, F.lit(False))).alias("event"),
-                         (cutoff - s.c).cast("double").alias("duration"))
+    event = F.coalesce(s.v < cutoff, F.lit(False))
+    duration = F.when(event, s.d).otherwise(cutoff - s.c) if use_delay else cutoff - s.c
+    return clicks.select("click_id", s.c.alias("sample_ts"), as_int(event).alias("event"),
+                         duration.cast("double").alias("duration"))

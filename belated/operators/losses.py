@@ -73,9 +73,18 @@ def weights_label_corrected(x: Column, q: Column, t: Column, label: str = "label
     return _ab(_pos(label), a_pos, ZERO, z * q, (ONE - z) * (ONE + q))
 
 
-def weights_duplicate(x: Column, r: Column, label: str = "label") -> Weights:
-    """Positive (2 (2 - r), 0); negative (0, (1 - p) / (1 - p + r / 2))."""
+def weights_duplicate(x: Column, r: Column, label: str = "label", importance_ratios: bool = False) -> Weights:
+    """Positive (2 (2 - r), 0); negative (0, (1 - p) / (1 - p + r / 2)).
+
+    With ``importance_ratios`` the weights are the importance ratios of the
+    duplicated distribution with q = p r: positive p / (p - q / 2) and
+    negative (1 - p) / (1 - p + q / 2).
+    """
     p = sigmoid(x)
+    if importance_ratios:
+        q = p * r
+        return _ab(_pos(label), F.coalesce(F.try_divide(p, p - q / TWO), F.lit(0.0)), ZERO, ZERO,
+                   F.coalesce(F.try_divide(ONE - p, ONE - p + q / TWO), F.lit(0.0)))
     return _ab(_pos(label), TWO * (TWO - r), ZERO, ZERO,
                F.coalesce(F.try_divide(ONE - p, ONE - p + r / TWO), F.lit(0.0)))
 

@@ -37,6 +37,7 @@ def test_gradient_matches_finite_difference(name):
     for i in range(n):
         for j in range(h):
             if name in ("loss_fake_negative_weighted", "loss_fake_negative_corrected", "loss_duplicate_weighted",
+                        "loss_duplicate_weighted_ratios",
                         "loss_real_negative_weighted", "loss_two_head_corrected") and \
                     (name != "loss_two_head_corrected" or j == 1):
                 continue  # weights depend on p but are held fixed; checked below instead
@@ -118,6 +119,7 @@ CASES = [
     ("samples_elapsed_flagged", "loss_elapsed_weighted", {"q": 0.2, "t": 7 / 9}, 0.3),
     ("samples_elapsed_flagged", "loss_label_corrected", {"q": 0.2, "t": 7 / 9}, 0.454545),
     ("samples_duplicate_all", "loss_duplicate_weighted", {"r": 2 / 3}, 0.533333),
+    ("samples_duplicate_all", "loss_duplicate_weighted_ratios", {"r": 2 / 3}, 0.3),
     ("samples_wait_and_confirm", "loss_real_negative_weighted", {"q": 0.2}, 0.3),
 ]
 
