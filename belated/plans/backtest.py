@@ -113,13 +113,20 @@ def _preset(presets: DataFrame, model_params: DataFrame, method: str) -> dict:
     return row.asDict()
 
 
-def run_backtest(spark: SparkSession, data_dir: str, method: str, work: str | None = None,
+# The two-head method as a fixed configuration (no preset table needed).
+TWO_HEAD_METHOD = {"method": "two_head", "policy": "samples_two_head", "loss": "loss_two_head_corrected",
+                   "model": "two_head", "start_model": "two_head", "scorer": TWO_HEAD_SCORER, "helpers": [],
+                   "obs_window_hours": 1.0, "attr_window_days": 1.0, "learning_rate": 1e-3}
+
+
+def run_backtest(spark: SparkSession, data_dir: str, method: str | dict, work: str | None = None,
                  save_models: bool = True, rows_per_task: int = 1 << 20) -> DataFrame:
-    """Walk-forward scores of one preset: rows (step, click_id, s0, s1, label,
-    in_label) for every test click of hours 721..1439, written under ``work``."""
+    """Walk-forward scores of one method - a preset name or a preset row as a
+    dict: rows (step, click_id, s0, s1, label, in_label) for every test click
+    of hours 721..1439, written under ``work``."""
     params = tables.model_params(spark, data_dir)
-    preset = _preset(tables.presets(spark, data_dir), params, method)
-    work = work or run_dir(spark, f"backtest-{method}")
+    preset = dict(method) if isinstance(method, dict) else _preset(tables.presets(spark, data_dir), params, method)
+    work = work or run_dir(spark, f"backtest-{preset['method']}")
     obs = float(preset["obs_window_hours"]) * HOUR
     attr = None if preset["attr_window_days"] is None else float(preset["attr_window_days"]) * DAY
     start = load_model(params, preset["start_model"])
@@ -183,10 +190,12 @@ def backtest_job(spark: SparkSession, data_dir: str, method: str = "fake_negativ
                          "cum_auc", "cum_pr_auc", "cum_log_loss")
 
 
-def backtest_two_head_job(spark: SparkSession, data_dir: str, method: str = "two_head") -> DataFrame:
-    """Walk-forward report of the two-head preset: areas of p_in + p_out,
-    ROC area of the in-window head, clipped log loss of the sum."""
-    report = hourly_report(run_backtest(spark, data_dir, method), TWO_HEAD_SCORER)
+def backtest_two_head_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Walk-forward report of the two-head method (two-head samples with C = 1
+    hour and W = 1 day, the corrected two-head loss, start model two_head):
+    areas of p_in + p_out, ROC area of the in-window head, clipped log loss of
+    the sum."""
+    report = hourly_report(run_backtest(spark, data_dir, TWO_HEAD_METHOD), TWO_HEAD_SCORER)
     return report.select("hour", "n", "auc", "pr_auc", "auc_in", "log_loss", "cum_auc", "cum_pr_auc")
 
 
