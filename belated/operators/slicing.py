@@ -62,14 +62,16 @@ def shuffle_key(seed: int, cols: list[str]) -> Column:
     return F.xxhash64(F.lit(int(seed)), *[F.col(c) for c in cols])
 
 
-def seeded_shuffle(rows: DataFrame, key_cols: list[str], seed: int = 0) -> DataFrame:
+def seeded_shuffle(rows: DataFrame, key_cols: list[str], seed: int = 0, within: list[str] | None = None) -> DataFrame:
     """position = 0..N-1, a permutation fixed by the seed and the key values.
 
     The order is by (hash(seed, keys), keys) - the same on any partitioning,
     file order or cluster - and ranked exactly without a single-task sort.
+    With ``within`` (for example a slice id) each group is shuffled on its
+    own and positions restart at 0 per group.
     """
     keyed = rows.withColumn("_h", shuffle_key(seed, key_cols))
-    ranked = distributed_rank(keyed, [], ["_h"] + key_cols, name="_r")
+    ranked = distributed_rank(keyed, list(within or []), ["_h"] + key_cols, name="_r")
     return ranked.withColumn("position", (F.col("_r") - F.lit(1)).cast("bigint")).drop("_h", "_r")
 
 

@@ -124,3 +124,10 @@ def test_many_small_ranges_stay_exact(spark):
     got = {row["id"]: row["rank"] for row in ranked.collect()}
     want = {i: k for k, (_, i) in enumerate(sorted(((i * 7919) % 1000, i) for i in range(1000)), start=1)}
     assert got == want
+
+
+def test_seeded_shuffle_within_groups(spark):
+    df = spark.createDataFrame([(i, i % 3) for i in range(90)], "click_id bigint, slice_id int")
+    out = slicing.seeded_shuffle(df, ["click_id"], 3, within=["slice_id"]).collect()
+    for g in range(3):
+        assert sorted(r["position"] for r in out if r["slice_id"] == g) == list(range(30))
