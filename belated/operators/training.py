@@ -1,4 +1,5 @@
-"""Distributed training of linear conversion models.
+"""Distributed training of conversion models (linear, or the deep and gated
+networks of :mod:`belated.functions.deep`).
 
 Rows never leave the executors; only parameters reach the driver.
 
