@@ -233,13 +233,17 @@ def _average(spark: SparkSession, states: DataFrame, shards: int, heads: int,
     """Row-count weighted mean of the shards' parameters and moments."""
     if shards <= 16:
         return _average_rows(states.collect(), heads, spec)
-    total = states.agg(F.sum("n").alias("n"), F.max("t").alias("t")).first()
-    n_all = float(total["n"]) or 1.0
+    total = states.agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("k"), F.max("t").alias("t")).first()
+    # Weights are row counts; shards that saw no training rows (a block of
+    # test rows only) all carry the same unchanged state, so weigh them equally.
+    trained = bool(total["n"])
+    weight = F.col("n").cast("double") if trained else F.lit(1.0)
+    denom = float(total["n"]) if trained else float(total["k"])
     parts = []
     for name in ("flat", "m", "v"):
-        parts.append(states.select(F.lit(name).alias("what"), "n", F.posexplode(name).alias("pos", "x")))
+        parts.append(states.select(F.lit(name).alias("what"), weight.alias("w"), F.posexplode(name).alias("pos", "x")))
     avg = (parts[0].unionByName(parts[1]).unionByName(parts[2])
-           .groupBy("what", "pos").agg((F.sum(F.col("x") * F.col("n")) / F.lit(n_all)).alias("x")))
+           .groupBy("what", "pos").agg((F.sum(F.col("x") * F.col("w")) / F.lit(denom)).alias("x")))
     got = {}
     for r in avg.collect():
         got.setdefault(r["what"], {})[int(r["pos"])] = r["x"]

@@ -220,3 +220,31 @@ def test_deep_network_learns_an_interaction():
     logits, _ = model.forward(flat, slots, cats, training=False)
     accuracy = np.mean((logits[:, 0] > 0) == (y == 1))
     assert accuracy > 0.95
+
+
+def test_many_shards_average_in_spark_equals_local_average(spark, tmp_path):
+    from belated.operators.training import _average, _average_rows
+
+    df = _tiny_rows(spark, n=400, seed=9)
+    start = _start()
+    config = TrainConfig(loss="loss_cross_entropy", batch_size=16, lr=0.01)
+    rows = prepare_rows(df, "train", F.lit(0), ["sample_ts", "emission", "click_id"], config)
+    res = run_block(spark, rows, TrainState.fresh(start), config, 20, str(tmp_path / "b"))
+    states = spark.read.parquet(str(tmp_path / "b")).where(F.col("kind") == "state")
+    local = _average_rows(states.collect(), 1, None)
+    assert states.count() == 20 and res.rows == 400
+    assert np.allclose(res.state.flat, local.flat, atol=1e-12)
+    assert np.allclose(res.state.m, local.m, atol=1e-12) and np.allclose(res.state.v, local.v, atol=1e-15)
+    assert _average(spark, states, 20, 1).t == local.t
+
+
+def test_many_shards_without_training_rows_keep_the_model(spark, tmp_path):
+    from belated.operators.training import _average
+
+    df = _tiny_rows(spark, n=200, seed=3)
+    start = _start()
+    config = TrainConfig(loss="loss_cross_entropy")
+    rows = prepare_rows(df, "test", F.lit(0), ["sample_ts", "emission", "click_id"], config)
+    run_block(spark, rows, TrainState.fresh(start), config, 20, str(tmp_path / "b"))
+    states = spark.read.parquet(str(tmp_path / "b")).where(F.col("kind") == "state")
+    assert np.allclose(_average(spark, states, 20, 1).flat, TrainState.fresh(start).flat, atol=1e-15)
