@@ -218,8 +218,10 @@ def prepare_rows(df: DataFrame, role: str, step, order: list, config: TrainConfi
         F.transform(F.col(cats), lambda x: F.coalesce(x, F.lit(-1))).alias("cats"), *inputs)
 
 
-def _average_rows(rows: list, heads: int, spec: dict | None) -> TrainState:
-    """Row-count weighted mean of a few collected shard states."""
+def _average_rows(rows: list, heads: int, spec: dict | None) -> TrainState | None:
+    """Row-count weighted mean of a few collected shard states (None if none)."""
+    if not rows:
+        return None
     w = np.array([max(int(r["n"] or 0), 0) for r in rows], dtype=np.float64)
     w = w / w.sum() if w.sum() > 0 else np.full(len(rows), 1.0 / len(rows))
     flat = sum(wi * np.asarray(r["flat"]) for wi, r in zip(w, rows))
@@ -234,6 +236,8 @@ def _average(spark: SparkSession, states: DataFrame, shards: int, heads: int,
     if shards <= 16:
         return _average_rows(states.collect(), heads, spec)
     total = states.agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("k"), F.max("t").alias("t")).first()
+    if not total["k"]:
+        return None
     # Weights are row counts; shards that saw no training rows (a block of
     # test rows only) all carry the same unchanged state, so weigh them equally.
     trained = bool(total["n"])
@@ -268,11 +272,11 @@ def run_block(spark: SparkSession, rows: DataFrame, state: TrainState, config: T
     states = written.where(F.col("kind") == "state")
     if shards <= 16:
         rows = states.select("n", "flat", "m", "v", "t", "loss").collect()
-        new_state = _average_rows(rows, state.heads, state.spec)
+        new_state = _average_rows(rows, state.heads, state.spec) or state
         n = sum(int(r["n"] or 0) for r in rows)
         losses = [r["loss"] for r in rows]
     else:
-        new_state = _average(spark, states, shards, state.heads, state.spec)
+        new_state = _average(spark, states, shards, state.heads, state.spec) or state
         n = int(states.agg(F.sum("n")).first()[0] or 0)
         losses = []
     start.unpersist()
@@ -298,7 +302,8 @@ def plan_blocks(step_counts: dict[int, int], steps: list[int], rows_per_task: in
         size += c
     if current:
         blocks.append((current, 1))
-    return blocks
+    # A block with no rows at all has nothing to score or train.
+    return [(b, k) for b, k in blocks if sum(step_counts.get(s, 0) for s in b) > 0]
 
 
 def check_heads(loss: str | None, tensors: dict[str, np.ndarray]) -> None:
@@ -336,7 +341,7 @@ def walk_forward(spark: SparkSession, rows: DataFrame, start, config: TrainConfi
         out_path = f"{work}/blocks/block={i:05d}"
         if _path_exists(spark, out_path + "/_SUCCESS"):
             done = spark.read.parquet(out_path).where(F.col("kind") == "state")
-            state = _average(spark, done, shards, state.heads, state.spec)
+            state = _average(spark, done, shards, state.heads, state.spec) or state
             continue
         part = laid.where((F.col("step_group") >= block[0] // 24) & (F.col("step_group") <= block[-1] // 24)
                           & (F.col("step") >= block[0]) & (F.col("step") <= block[-1])).drop("step_group")

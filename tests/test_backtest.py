@@ -35,3 +35,4 @@ def test_invalid_presets_are_reported(spark, sf0001):
     bad = [m for m, r in rows.items() if not r["valid"]]
     assert bad and all(rows[m]["reason"] for m in bad)
     assert all(r["reason"] is None for r in rows.values() if r["valid"])
+

@@ -248,3 +248,26 @@ def test_many_shards_without_training_rows_keep_the_model(spark, tmp_path):
     run_block(spark, rows, TrainState.fresh(start), config, 20, str(tmp_path / "b"))
     states = spark.read.parquet(str(tmp_path / "b")).where(F.col("kind") == "state")
     assert np.allclose(_average(spark, states, 20, 1).flat, TrainState.fresh(start).flat, atol=1e-15)
+
+
+def test_block_plan_packs_small_steps_and_splits_large_ones():
+    from belated.operators.training import plan_blocks
+
+    counts = {1: 3, 2: 4, 3: 0, 4: 25, 5: 0, 6: 0, 7: 2}
+    assert plan_blocks(counts, list(range(1, 9)), 10) == [([1, 2, 3], 1), ([4], 3), ([5, 6, 7, 8], 1)]
+    # a trailing run of empty steps forms no block
+    assert plan_blocks({1: 25}, [1, 2, 3], 10) == [([1], 3)]
+
+
+def test_walk_forward_with_sharded_steps_scores_every_test_row(spark, tmp_path):
+    from belated.operators.training import walk_forward
+
+    df = _tiny_rows(spark, n=300, seed=8).withColumn("step", (F.col("sample_ts") % 3).cast("bigint"))
+    config = TrainConfig(loss="loss_cross_entropy", batch_size=16, rows_per_task=60)
+    train = prepare_rows(df, "train", "step", ["sample_ts", "emission", "click_id"], config)
+    test = prepare_rows(df.where(F.col("sample_ts") % 5 == 0), "test", "step",
+                        ["sample_ts", "emission", "click_id"], config)
+    scores = walk_forward(spark, train.unionByName(test), _start(), config, str(tmp_path / "w"))
+    got = sorted(r["click_id"] for r in scores.collect())
+    assert got == sorted(r["click_id"] for r in df.where(F.col("sample_ts") % 5 == 0).collect())
+    assert all(np.isfinite(r["s0"]) for r in scores.collect())
