@@ -40,12 +40,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job state.
 
     It is read from ``spark.checkpoint.dir``.  Only when that setting is unset
-    (as on a laptop or in tests) a fresh local folder is created and set.
+    on a local master (a laptop or tests) a fresh local folder is created and
+    set; on a cluster a folder on one machine would be invisible to the other
+    executors, so an unset setting is an error there.
     """
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if not conf:
         conf = spark.sparkContext._jsc.sc().conf().get("spark.checkpoint.dir", "")
     if not conf:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
         conf = tempfile.mkdtemp(prefix="belated-ckpt-")
         spark.conf.set("spark.checkpoint.dir", conf)
     if spark.sparkContext.getCheckpointDir() is None:

@@ -1,6 +1,7 @@
 """Round trips of the model and sample tables and of the raw TSV log."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from belated.operators.samples import samples_fake_negative
@@ -66,3 +67,40 @@ def test_tsv_ids_are_stable_and_copies_merge(spark, tmp_path):
     again = sorted(r["click_id"] for r in read_click_log_tsv(spark, str(path)).repartition(3).collect())
     assert first == again
     assert clean_clicks(read_click_log_tsv(spark, str(path))).clicks.count() == 2
+
+
+class _Conf(dict):
+    def get(self, key, default=None):
+        return dict.get(self, key, default)
+
+
+class _JavaConf:
+    def get(self, key, default):
+        return default
+
+
+class _Context:
+    def __init__(self, master):
+        self.master = master
+        self._jsc = type("J", (), {"sc": lambda _self: type("S", (), {"conf": lambda _s: _JavaConf()})()})()
+
+    def getCheckpointDir(self):
+        return "set"
+
+
+class _Session:
+    def __init__(self, master, conf):
+        self.conf = _Conf(conf)
+        self.sparkContext = _Context(master)
+
+
+def test_shared_dir_reads_the_session_setting():
+    from belated.session import shared_dir
+    fake = _Session("spark://cluster:7077", {"spark.checkpoint.dir": "hdfs://shared/ckpt/"})
+    assert shared_dir(fake) == "hdfs://shared/ckpt"
+
+
+def test_shared_dir_refuses_a_local_folder_on_a_cluster():
+    from belated.session import shared_dir
+    with pytest.raises(ValueError):
+        shared_dir(_Session("yarn", {}))
