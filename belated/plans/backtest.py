@@ -17,11 +17,11 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from belated.functions.expr import sigmoid
-from belated.operators import labels, metrics, samples
+from belated.operators import labels, metrics, reports, samples
 from belated.operators.features import encode_clicks, fit_minmax, impute_features
 from belated.operators.metrics import calibrate_fake_negative
 from belated.operators.scoring import helper_columns
@@ -181,6 +181,36 @@ def hourly_report(scores: DataFrame, scorer: str) -> DataFrame:
     return out
 
 
+def scorer_probability(scorer: str) -> Column:
+    """The predicted conversion probability of walk-forward scores under a
+    preset's scorer: sigmoid of the logit, the fake-negative calibration of
+    it, or the sum p_in + p_out of a two-head model."""
+    if scorer == TWO_HEAD_SCORER:
+        return sigmoid(F.col("s0")) + sigmoid(F.col("s1"))
+    if scorer == "calibrate_fake_negative":
+        return calibrate_fake_negative(F.col("s0"))
+    return sigmoid(F.col("s0"))
+
+
+def backtest_calibration_job(spark: SparkSession, data_dir: str, method: str = "fake_negative_weighted",
+                             work: str | None = None) -> DataFrame:
+    """Per test day and score decile of one preset's walk-forward scores:
+    rows, mean predicted probability, observed conversion rate and their gap.
+
+    Fake negatives bias a learner towards under-predicting; this shows how
+    much of that bias a correction removes, and whether it drifts as the
+    walk-forward goes on.  Deciles are exact rank bins of the probability
+    within each day (distributed ranks, no one-task window).
+    """
+    params = tables.model_params(spark, data_dir)
+    preset = _preset(tables.presets(spark, data_dir), params, method)
+    scores = run_backtest(spark, data_dir, method, work, save_models=False)
+    rows = scores.select(F.floor(F.col("step") / F.lit(24)).cast("bigint").alias("day"), "click_id", "label",
+                         scorer_probability(preset["scorer"]).alias("prob"))
+    report = reports.calibration_by_decile(rows, ["day"], prob="prob")
+    return report.select(F.lit(method).alias("method"), "day", "bin", "n", "mean_prob", "observed_rate", "gap")
+
+
 def backtest_job(spark: SparkSession, data_dir: str, method: str = "fake_negative_weighted") -> DataFrame:
     """Walk-forward report of one single-head preset."""
     params = tables.model_params(spark, data_dir)

@@ -36,3 +36,40 @@ def test_invalid_presets_are_reported(spark, sf0001):
     assert bad and all(rows[m]["reason"] for m in bad)
     assert all(r["reason"] is None for r in rows.values() if r["valid"])
 
+
+
+def _deciles_by_hand(rows, bins=10):
+    """Brute force: sort each day by (prob, click_id) and cut into equal-rank bins."""
+    by_day = {}
+    for r in rows:
+        by_day.setdefault(r["day"], []).append(r)
+    out = {}
+    for day, rs in by_day.items():
+        rs.sort(key=lambda r: (r["prob"], r["click_id"]))
+        n = len(rs)
+        for i, r in enumerate(rs):
+            b = (i * bins) // n
+            cell = out.setdefault((day, b), [0, 0.0, 0.0])
+            cell[0] += 1
+            cell[1] += r["prob"]
+            cell[2] += r["label"]
+    return {k: (c, p / c, y / c) for k, (c, p, y) in out.items()}
+
+
+def test_backtest_calibration_matches_brute_force(spark, sf0001, tmp_path):
+    presets, params = tables.presets(spark, sf0001), tables.model_params(spark, sf0001)
+    for method in ("fake_negative_weighted", "fake_negative_calibrated", "two_head"):
+        work = str(tmp_path / method)
+        got = backtest.backtest_calibration_job(spark, sf0001, method, work).collect()
+        # a second run over the same folder resumes from the written blocks: same scores
+        scorer = backtest._preset(presets, params, method)["scorer"]
+        rows = (backtest.run_backtest(spark, sf0001, method, work, save_models=False)
+                .select(F.floor(F.col("step") / 24).alias("day"), "click_id", "label",
+                        backtest.scorer_probability(scorer).alias("prob")).collect())
+        want = _deciles_by_hand(rows)
+        assert got and {(r["day"], r["bin"]) for r in got} == set(want)
+        for r in got:
+            n, p, y = want[(r["day"], r["bin"])]
+            assert r["method"] == method and r["n"] == n
+            assert abs(r["mean_prob"] - p) < 1e-12 and abs(r["observed_rate"] - y) < 1e-12
+            assert abs(r["gap"] - (p - y)) < 1e-12
