@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from belated.functions.expr import sigmoid
 from belated.operators import labels, metrics, reports, samples
-from belated.operators.features import encode_clicks, fit_minmax, impute_features
+from belated.operators.features import encode_clicks
 from belated.operators.metrics import calibrate_fake_negative
 from belated.operators.scoring import helper_columns
 from belated.operators.symbols import DAY, HOUR, Symbols, as_int
@@ -136,7 +136,7 @@ def run_backtest(spark: SparkSession, data_dir: str, method: str | dict, work: s
     lag = {"W": attr or 0, "C": obs}.get(POLICY_LAG.get(preset["policy"], ""), 0)
     log = read_click_log(spark, table_path(data_dir, "click_log"))
     in_range = clean_clicks(log.where(range_filter(FIRST_STEP * HOUR, (LAST_STEP + 2) * HOUR, lag))).clicks
-    scaling = fit_minmax(impute_features(tables.clicks(spark, data_dir)))
+    scaling = tables.scaling(spark, data_dir)
     enc = encode_clicks(in_range, scaling, keep=["click_id", "click_ts", "conv_ts"])
     helpers = {h: load_model(params, h) for h in preset["helpers"]}
     helper_cols = helper_columns(helpers)

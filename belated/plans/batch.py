@@ -64,7 +64,7 @@ def impute_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minmax_scale_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Imputed numerics scaled by their min and max over all clean clicks."""
-    return minmax_scale(impute_features(tables.clicks(spark, data_dir)))
+    return minmax_scale(impute_features(tables.clicks(spark, data_dir)), tables.scaling(spark, data_dir))
 
 
 def bucketize_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +80,7 @@ def hash_bucket_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def assemble_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per click: the 8 active one-hot slots and the 9 category buckets."""
     c = tables.clicks(spark, data_dir)
-    b = bucketize(minmax_scale(impute_features(c)))
+    b = bucketize(minmax_scale(impute_features(c), tables.scaling(spark, data_dir)))
     return assemble_features(b, hash_bucket(c))
 
 

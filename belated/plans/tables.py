@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from belated.operators.features import encode_clicks, fit_minmax, impute_features
 from belated.session import table_path
-from belated.sources.click_log import clean_clicks, read_click_log
+from belated.sources.click_log import clean_clicks, read_click_log, valid_rows
 from belated.sources.model_store import read_model_params
 from belated.sources.prediction_log import distinct_predictions, read_prediction_log
 
@@ -71,12 +71,20 @@ def conversion_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(CONVERSION_FEED_SCHEMA).parquet(table_path(data_dir, "conversion_feed"))
 
 
+def scaling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Min and max of every imputed feature over the clean clicks (one row).
+
+    Fitted on the kept raw rows: repeats of a click are copies and cannot
+    move a min or max, so no deduplication shuffle is needed."""
+    return fit_minmax(impute_features(valid_rows(read_click_log(spark, table_path(data_dir, "click_log")))))
+
+
 def encoded_clicks(spark: SparkSession, data_dir: str, keep: list[str] | None = None,
                    fit_on: DataFrame | None = None) -> DataFrame:
     """Clean clicks with ``slots`` and ``cat_buckets``; scaling fitted on
     ``fit_on`` (all clean clicks by default)."""
     c = clicks(spark, data_dir)
-    fitted = fit_minmax(impute_features(fit_on if fit_on is not None else c))
+    fitted = fit_minmax(impute_features(fit_on)) if fit_on is not None else scaling(spark, data_dir)
     keep = keep or ["click_id", "click_ts", "conv_ts"]
     return encode_clicks(c, fitted, keep=keep)
 

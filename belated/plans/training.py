@@ -21,7 +21,7 @@ from belated.operators.symbols import DAY, emit
 from belated.operators.training import TrainConfig, TrainState, check_heads, prepare_rows, run_block
 from belated.plans import tables
 from belated.session import run_dir
-from belated.sources.click_log import clean_clicks, read_click_log
+from belated.sources.click_log import clean_clicks, read_click_log, valid_rows
 from belated.sources.model_store import (load_model, model_rows, read_store, stored_versions,
                                          write_models)
 from belated.session import table_path
@@ -197,11 +197,12 @@ def pretrain_job(spark: SparkSession, data_dir: str, epochs: int = 5) -> DataFra
     rows, encode, build dataset_baseline, fit 5 epochs from pretrain v1 and
     report each epoch's test ROC area and log loss."""
     work = run_dir(spark, "pretrain")
-    cleaned = clean_clicks(read_click_log(spark, table_path(data_dir, "click_log")))
+    log = read_click_log(spark, table_path(data_dir, "click_log"))
+    cleaned = clean_clicks(log)
     cleaned.quarantine.write.mode("overwrite").parquet(f"{work}/quarantine")
     clicks = cleaned.clicks
-    train_clicks = clicks.where((F.col("click_ts") >= 0) & (F.col("click_ts") < datasets.SNAPSHOT))
-    fitted = fit_minmax(impute_features(train_clicks))
+    in_train = (F.col("click_ts") >= 0) & (F.col("click_ts") < datasets.SNAPSHOT)
+    fitted = fit_minmax(impute_features(valid_rows(log).where(in_train)))
     enc = encode_clicks(clicks, fitted, keep=["click_id", "click_ts", "conv_ts"])
     data = datasets.dataset_baseline(enc, keep=["slots", "cat_buckets"])
     data.write.mode("overwrite").partitionBy("split").parquet(f"{work}/encoded_samples")

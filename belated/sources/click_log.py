@@ -77,8 +77,7 @@ def clean_clicks(log: DataFrame) -> CleanClicks:
     """
     distinct = log.dropDuplicates(["click_id"])
     conv = F.when(F.col("conv_ts") > 0, F.col("conv_ts"))
-    invalid = (F.col("conv_ts") > 0) & (F.col("conv_ts") < F.col("click_ts"))
-    tagged = distinct.withColumn("_invalid", F.coalesce(invalid, F.lit(False)))
+    tagged = distinct.withColumn("_invalid", _invalid())
     clicks = (tagged.where(~F.col("_invalid")).drop("_invalid")
               .withColumn("conv_ts", conv)
               .select(*CLICK_LOG_SCHEMA.fieldNames()))
@@ -93,6 +92,22 @@ def clean_clicks(log: DataFrame) -> CleanClicks:
     return CleanClicks(clicks, quarantine, stats)
 
 
+def _invalid():
+    """A positive conversion time before the click: the row is quarantined."""
+    return F.coalesce((F.col("conv_ts") > 0) & (F.col("conv_ts") < F.col("click_ts")), F.lit(False))
+
+
+def valid_rows(log: DataFrame) -> DataFrame:
+    """Raw log rows that ``clean_clicks`` keeps, repeats included.
+
+    Rows equal in click id are copies, so an aggregate that ignores repeats
+    (min and max of the features, for scaling) gives over these rows what it
+    gives over the clean clicks, with a row filter in place of the
+    deduplication shuffle.  ``conv_ts`` is left as logged.
+    """
+    return log.where(~_invalid())
+
+
 def clean_click_log(spark: SparkSession, path: str) -> DataFrame:
     """Shortcut: read a parquet click log and return the clean clicks."""
     return clean_clicks(read_click_log(spark, path)).clicks

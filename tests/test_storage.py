@@ -1,9 +1,12 @@
 """Round trips of the model and sample tables and of the raw TSV log."""
 
+import os
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from belated.operators.features import fit_minmax, impute_features
 from belated.operators.samples import samples_fake_negative
 from belated.plans import tables
 from belated.sources.click_log import clean_clicks, read_click_log_tsv
@@ -104,3 +107,12 @@ def test_shared_dir_refuses_a_local_folder_on_a_cluster():
     from belated.session import shared_dir
     with pytest.raises(ValueError):
         shared_dir(_Session("yarn", {}))
+
+
+def test_scaling_on_kept_raw_rows_equals_scaling_on_clean_clicks(spark, sf0001):
+    odd = os.path.join(os.path.dirname(os.environ["TEST_DATA_DIR"].rstrip("/")), "odd")
+    folders = [sf0001] + [d for d in (os.path.join(os.environ["TEST_DATA_DIR"], "odd"), odd) if os.path.isdir(d)][:1]
+    for folder in folders:
+        got = tables.scaling(spark, folder).first().asDict()
+        want = fit_minmax(impute_features(tables.clicks(spark, folder))).first().asDict()
+        assert got == want
