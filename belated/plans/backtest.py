@@ -16,6 +16,7 @@ restarted job skips the blocks already written.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -229,28 +230,47 @@ def backtest_two_head_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select("hour", "n", "auc", "pr_auc", "auc_in", "log_loss", "cum_auc", "cum_pr_auc")
 
 
-def compare_methods_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backtest every valid preset over the same hours and rank by final
-    cumulative ROC area (rank 1 = highest; ties share the lower rank)."""
+def _final_row(spark: SparkSession, data_dir: str, row, work: str) -> DataFrame:
+    """Backtest one preset (eager: the walk-forward blocks run and are written)
+    and return its one-row summary (lazy) over the written scores."""
+    scores = run_backtest(spark, data_dir, row["method"], f"{work}/{row['method']}", save_models=False)
+    report = hourly_report(scores, row["scorer"])
+    last = Window.orderBy(F.col("hour").desc())
+    final = (report.withColumn("_r", F.row_number().over(last))
+             .groupBy().agg(F.count(F.lit(1)).alias("_hours_scored"), F.sum("n").alias("test_rows"),
+                            F.max(F.when(F.col("_r") == 1, F.col("cum_auc"))).alias("cum_auc"),
+                            F.max(F.when(F.col("_r") == 1, F.col("cum_pr_auc"))).alias("cum_pr_auc"),
+                            F.max(F.when(F.col("_r") == 1, F.col("cum_log_loss"))).alias("cum_log_loss")))
+    return final.select(F.lit(row["method"]).alias("method"),
+                        F.lit(LAST_STEP - FIRST_STEP + 1).cast("bigint").alias("hours"),
+                        F.col("test_rows").cast("bigint"), "cum_auc", "cum_pr_auc", "cum_log_loss")
+
+
+def compare_methods_job(spark: SparkSession, data_dir: str, parallel: int = 4,
+                        methods: list[str] | None = None) -> DataFrame:
+    """Backtest every valid preset (or the named ``methods``) over the same
+    hours and rank by final cumulative ROC area (rank 1 = highest; ties share
+    the lower rank).
+
+    Presets are independent, and a walk-forward block is one task per shard,
+    so up to ``parallel`` presets submit their Spark jobs at once from driver
+    threads; the cluster trains several presets side by side instead of
+    idling behind one.  Each preset writes to its own folder, and its scores
+    do not depend on what runs beside it.
+    """
     presets = tables.presets(spark, data_dir)
+    if methods is not None:
+        presets = presets.where(F.col("method").isin(list(methods)))
     checked = validate_presets(presets, tables.model_params(spark, data_dir)).join(presets, "method").collect()
     work = run_dir(spark, "compare")
-    results = []
+    valid = []
     for row in sorted(checked, key=lambda r: r["method"]):
-        if not row["valid"]:
+        if row["valid"]:
+            valid.append(row)
+        else:
             log.warning("skipping preset %s: %s", row["method"], row["reason"])
-            continue
-        scores = run_backtest(spark, data_dir, row["method"], f"{work}/{row['method']}", save_models=False)
-        report = hourly_report(scores, row["scorer"])
-        last = Window.orderBy(F.col("hour").desc())
-        final = (report.withColumn("_r", F.row_number().over(last))
-                 .groupBy().agg(F.count(F.lit(1)).alias("_hours_scored"), F.sum("n").alias("test_rows"),
-                                F.max(F.when(F.col("_r") == 1, F.col("cum_auc"))).alias("cum_auc"),
-                                F.max(F.when(F.col("_r") == 1, F.col("cum_pr_auc"))).alias("cum_pr_auc"),
-                                F.max(F.when(F.col("_r") == 1, F.col("cum_log_loss"))).alias("cum_log_loss")))
-        results.append(final.select(F.lit(row["method"]).alias("method"),
-                                    F.lit(LAST_STEP - FIRST_STEP + 1).cast("bigint").alias("hours"),
-                                    F.col("test_rows").cast("bigint"), "cum_auc", "cum_pr_auc", "cum_log_loss"))
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(valid)))) as pool:
+        results = list(pool.map(lambda r: _final_row(spark, data_dir, r, work), valid))
     table = results[0]
     for r in results[1:]:
         table = table.unionByName(r)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
@@ -71,6 +72,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 _SHIPPED: set = set()
+_SHIP_LOCK = threading.Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -80,8 +82,13 @@ def ship_package(spark: SparkSession) -> None:
     workers need it on their path.  The package is zipped once per Spark
     context into the shared folder and added with ``addPyFile``; when it is
     already importable there (installed, or a file system folder that is not
-    local) nothing is done.
+    local) nothing is done.  Safe to call from several threads at once.
     """
+    with _SHIP_LOCK:
+        _ship(spark)
+
+
+def _ship(spark: SparkSession) -> None:
     sc = spark.sparkContext
     key = sc.applicationId
     if key in _SHIPPED:

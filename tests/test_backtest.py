@@ -73,3 +73,11 @@ def test_backtest_calibration_matches_brute_force(spark, sf0001, tmp_path):
             assert r["method"] == method and r["n"] == n
             assert abs(r["mean_prob"] - p) < 1e-12 and abs(r["observed_rate"] - y) < 1e-12
             assert abs(r["gap"] - (p - y)) < 1e-12
+
+
+def test_presets_backtested_side_by_side_equal_one_at_a_time(spark, sf0001):
+    chosen = ["fake_negative_weighted", "two_head", "vanilla"]
+    side = backtest.compare_methods_job(spark, sf0001, parallel=3, methods=chosen).collect()
+    alone = backtest.compare_methods_job(spark, sf0001, parallel=1, methods=chosen).collect()
+    assert sorted(r["method"] for r in side) == sorted(chosen)
+    assert sorted(tuple(r) for r in side) == sorted(tuple(r) for r in alone)
