@@ -163,34 +163,47 @@ def _task(config: TrainConfig, heads: int, start, spec: dict | None = None):
         flat, m, v, t = init["flat"].copy(), init["m"].copy(), init["v"].copy(), int(init["t"])
         forward, backward = _kernel(heads, spec)
         adam = Adam(config.lr, config.beta1, config.beta2, config.eps)
+        pdf = pdf[pdf["step"].notna()].sort_values(["step", "role", "o1", "o2", "o3"], kind="mergesort")
         out = []
-        pdf = pdf.sort_values(["step", "role", "o1", "o2", "o3"], kind="mergesort")
         n_train, loss_sum = 0, 0.0
-        for step, rows in pdf.groupby("step", sort=True):
-            test = rows[rows["role"] == 0]
-            if len(test):
-                slots = np.stack(test["slots"].to_numpy()).astype(np.int64)
-                cats = np.stack(test["cats"].to_numpy()).astype(np.int64)
-                logits, _ = forward(flat, slots, cats, False)
-                out.append(_frame("score", len(test), step=[int(step)] * len(test),
-                                  click_id=test["click_id"].to_numpy(), emission=test["emission"].to_numpy(),
-                                  s0=logits[:, 0], s1=logits[:, 1] if heads > 1 else np.full(len(test), np.nan)))
-            train = rows[rows["role"] == 1]
-            if len(train) and config.loss:
-                slots_all = np.stack(train["slots"].to_numpy()).astype(np.int64)
-                cats_all = np.stack(train["cats"].to_numpy()).astype(np.int64)
-                cols_all = {c: train[c].to_numpy(dtype=np.float64) for c in config.inputs}
-                for lo in range(0, len(train), config.batch_size):
-                    hi = min(lo + config.batch_size, len(train))
-                    logits, cache = forward(flat, slots_all[lo:hi], cats_all[lo:hi], True)
-                    cols = {c: a[lo:hi] for c, a in cols_all.items()}
-                    value, g = loss_and_grad(config.loss, logits, cols, config.duration_scale)
-                    grad = backward(flat, slots_all[lo:hi], cats_all[lo:hi], cache, g, config.l2)
-                    t = adam.step(flat, grad, m, v, t)
-                    loss_sum += value * (hi - lo)
-                n_train += len(train)
-            if config.save_models:
-                out.append(_frame("model", 1, step=[int(step)], flat=[flat.copy()]))
+        if len(pdf):
+            # Columns become NumPy arrays once; a step is then a slice of the
+            # sorted rows, its test rows (role 0) before its training rows.
+            step = pdf["step"].to_numpy(dtype=np.int64)
+            role = pdf["role"].to_numpy(dtype=np.int64)
+            click_id = pdf["click_id"].to_numpy(dtype=np.int64)
+            emission = pdf["emission"].to_numpy(dtype=np.int64)
+            slots_all = np.stack(pdf["slots"].to_numpy()).astype(np.int64)
+            cats_all = np.stack(pdf["cats"].to_numpy()).astype(np.int64)
+            cols_all = {c: pdf[c].to_numpy(dtype=np.float64) for c in config.inputs}
+            starts = np.concatenate([[0], np.flatnonzero(np.diff(step)) + 1])
+            ends = np.append(starts[1:], len(step))
+            scores, models = [], []
+            for a, b in zip(starts.tolist(), ends.tolist()):
+                mid = a + int(np.searchsorted(role[a:b], 1))
+                if mid > a:
+                    logits, _ = forward(flat, slots_all[a:mid], cats_all[a:mid], False)
+                    scores.append((step[a:mid], click_id[a:mid], emission[a:mid], logits[:, 0],
+                                   logits[:, 1] if heads > 1 else np.full(mid - a, np.nan)))
+                if b > mid and config.loss:
+                    for lo in range(mid, b, config.batch_size):
+                        hi = min(lo + config.batch_size, b)
+                        logits, cache = forward(flat, slots_all[lo:hi], cats_all[lo:hi], True)
+                        cols = {c: arr[lo:hi] for c, arr in cols_all.items()}
+                        value, g = loss_and_grad(config.loss, logits, cols, config.duration_scale)
+                        grad = backward(flat, slots_all[lo:hi], cats_all[lo:hi], cache, g, config.l2)
+                        t = adam.step(flat, grad, m, v, t)
+                        loss_sum += value * (hi - lo)
+                    n_train += b - mid
+                if config.save_models:
+                    models.append((int(step[a]), flat.copy()))
+            if scores:
+                parts = list(zip(*scores))
+                out.append(_frame("score", sum(len(x) for x in parts[0]),
+                                  **{k: np.concatenate(x) for k, x in
+                                     zip(("step", "click_id", "emission", "s0", "s1"), parts)}))
+            if models:
+                out.append(_frame("model", len(models), step=[s for s, _ in models], flat=[f for _, f in models]))
         out.append(_frame("state", 1, n=[n_train], flat=[flat], m=[m], v=[v], t=[t],
                           loss=[loss_sum / n_train if n_train else np.nan]))
         return pd.concat(out, ignore_index=True)[OUT_SCHEMA.fieldNames()]
