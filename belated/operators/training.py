@@ -136,7 +136,8 @@ def _frame(kind: str, size: int, **cols) -> pd.DataFrame:
     data = {"kind": [kind] * size}
     for f in OUT_SCHEMA.fieldNames()[1:]:
         if f in _INT_COLS:
-            data[f] = pd.array(cols[f] if f in cols else [None] * size, dtype="Int64")
+            data[f] = (pd.array(cols[f], dtype="Int64") if f in cols else
+                       pd.arrays.IntegerArray(np.zeros(size, dtype=np.int64), np.ones(size, dtype=bool)))
         elif f in _FLOAT_COLS:
             data[f] = np.asarray(cols[f], dtype=np.float64) if f in cols else np.full(size, np.nan)
         else:
