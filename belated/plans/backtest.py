@@ -158,13 +158,23 @@ def run_backtest(spark: SparkSession, data_dir: str, method: str | dict, work: s
     return scores.select("step", "click_id", "s0", "s1").join(truth, "click_id")
 
 
+def scorer_probability(scorer: str) -> Column:
+    """The predicted conversion probability of walk-forward scores under a
+    preset's scorer: sigmoid of the logit, the fake-negative calibration of
+    it, or the sum p_in + p_out of a two-head model."""
+    if scorer == TWO_HEAD_SCORER:
+        return sigmoid(F.col("s0")) + sigmoid(F.col("s1"))
+    if scorer == "calibrate_fake_negative":
+        return calibrate_fake_negative(F.col("s0"))
+    return sigmoid(F.col("s0"))
+
+
 def hourly_report(scores: DataFrame, scorer: str) -> DataFrame:
     """Per test hour: n, auc, pr_auc (and auc_in for two heads), log loss and
     cumulative weighted means."""
     rows = scores.withColumnRenamed("step", "hour")
     if scorer == TWO_HEAD_SCORER:
-        p_sum = sigmoid(F.col("s0")) + sigmoid(F.col("s1"))
-        rows = rows.withColumn("p_sum", p_sum)
+        rows = rows.withColumn("p_sum", scorer_probability(scorer))
         curve = metrics.curve_metrics(rows, ["hour"], "p_sum")
         inw = metrics.curve_metrics(rows, ["hour"], "s0", label="in_label") \
             .select("hour", F.col("auc").alias("auc_in"))
@@ -173,8 +183,7 @@ def hourly_report(scores: DataFrame, scorer: str) -> DataFrame:
     else:
         curve = metrics.curve_metrics(rows, ["hour"], "s0", log_loss_of_logit=True)
         if scorer == "calibrate_fake_negative":
-            ll = metrics.log_loss_from_prob(rows, ["hour"], calibrate_fake_negative(F.col("s0"))) \
-                .select("hour", "log_loss")
+            ll = metrics.log_loss_from_prob(rows, ["hour"], scorer_probability(scorer)).select("hour", "log_loss")
             curve = curve.drop("log_loss").join(ll, "hour")
         out = curve
     out = out.withColumn("_g", F.lit(1))
@@ -182,17 +191,6 @@ def hourly_report(scores: DataFrame, scorer: str) -> DataFrame:
     return out
 
 
-def scorer_probability(scorer: str) -> Column:
-    """The predicted conversion probability of walk-forward scores under a
-    preset's scorer: sigmoid of the logit, the fake-negative calibration of
-    it, or the sum p_in + p_out of a two-head model."""
-    if scorer == TWO_HEAD_SCORER:
-        return sigmoid(F.col("s0")) + sigmoid(F.col("s1"))
-    if scorer == "calibrate_fake_negative":
-        return calibrate_fake_negative(F.col("s0"))
-    return sigmoid(F.col("s0"))
-
-
 def backtest_calibration_job(spark: SparkSession, data_dir: str, method: str = "fake_negative_weighted",
                              work: str | None = None) -> DataFrame:
     """Per test day and score decile of one preset's walk-forward scores:
