@@ -244,31 +244,41 @@ def _final_row(spark: SparkSession, data_dir: str, row, work: str) -> DataFrame:
                         F.col("test_rows").cast("bigint"), "cum_auc", "cum_pr_auc", "cum_log_loss")
 
 
-def compare_methods_job(spark: SparkSession, data_dir: str, parallel: int = 4,
-                        methods: list[str] | None = None) -> DataFrame:
-    """Backtest every valid preset (or the named ``methods``) over the same
-    hours and rank by final cumulative ROC area (rank 1 = highest; ties share
-    the lower rank).
-
-    Presets are independent, and a walk-forward block is one task per shard,
-    so up to ``parallel`` presets submit their Spark jobs at once from driver
-    threads; the cluster trains several presets side by side instead of
-    idling behind one.  Each preset writes to its own folder, and its scores
-    do not depend on what runs beside it.
-    """
+def _valid_presets(spark: SparkSession, data_dir: str, methods: list[str] | None) -> list:
+    """Rows of the valid presets (all, or the named ones), by method name;
+    invalid ones are logged and skipped."""
     presets = tables.presets(spark, data_dir)
     if methods is not None:
         presets = presets.where(F.col("method").isin(list(methods)))
     checked = validate_presets(presets, tables.model_params(spark, data_dir)).join(presets, "method").collect()
-    work = run_dir(spark, "compare")
     valid = []
     for row in sorted(checked, key=lambda r: r["method"]):
         if row["valid"]:
             valid.append(row)
         else:
             log.warning("skipping preset %s: %s", row["method"], row["reason"])
-    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(valid)))) as pool:
-        results = list(pool.map(lambda r: _final_row(spark, data_dir, r, work), valid))
+    return valid
+
+
+def _side_by_side(rows: list, run, parallel: int) -> list:
+    """``run(row)`` for every preset row, up to ``parallel`` at once from
+    driver threads.  Presets are independent, and a walk-forward block is one
+    task per shard, so running several keeps the executors busy instead of
+    idling behind one preset's sequential blocks."""
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(rows)))) as pool:
+        return list(pool.map(run, rows))
+
+
+def compare_methods_job(spark: SparkSession, data_dir: str, parallel: int = 4,
+                        methods: list[str] | None = None) -> DataFrame:
+    """Backtest every valid preset (or the named ``methods``) over the same
+    hours and rank by final cumulative ROC area (rank 1 = highest; ties share
+    the lower rank).  Up to ``parallel`` presets run side by side; each writes
+    to its own folder, and its scores do not depend on what runs beside it.
+    """
+    valid = _valid_presets(spark, data_dir, methods)
+    work = run_dir(spark, "compare")
+    results = _side_by_side(valid, lambda r: _final_row(spark, data_dir, r, work), parallel)
     table = results[0]
     for r in results[1:]:
         table = table.unionByName(r)
@@ -276,3 +286,20 @@ def compare_methods_job(spark: SparkSession, data_dir: str, parallel: int = 4,
     table = spark.read.parquet(f"{work}/results")
     return table.withColumn("auc_rank", F.rank().over(Window.orderBy(F.col("cum_auc").desc_nulls_last()))
                             .cast("int"))
+
+
+def compare_calibration_job(spark: SparkSession, data_dir: str, parallel: int = 4,
+                            methods: list[str] | None = None) -> DataFrame:
+    """``backtest_calibration`` for every valid preset (or the named
+    ``methods``), side by side: per method, test day and probability decile,
+    the mean predicted probability against the observed conversion rate, so
+    the corrections can be compared on how much fake-negative bias each
+    removes over time."""
+    valid = _valid_presets(spark, data_dir, methods)
+    work = run_dir(spark, "calibration")
+    parts = _side_by_side(valid, lambda r: backtest_calibration_job(spark, data_dir, r["method"],
+                                                                     f"{work}/{r['method']}"), parallel)
+    table = parts[0]
+    for r in parts[1:]:
+        table = table.unionByName(r)
+    return table

@@ -81,3 +81,17 @@ def test_presets_backtested_side_by_side_equal_one_at_a_time(spark, sf0001):
     alone = backtest.compare_methods_job(spark, sf0001, parallel=1, methods=chosen).collect()
     assert sorted(r["method"] for r in side) == sorted(chosen)
     assert sorted(tuple(r) for r in side) == sorted(tuple(r) for r in alone)
+
+
+def test_compare_calibration_equals_each_preset_alone(spark, sf0001):
+    chosen = ["fake_negative_calibrated", "vanilla"]
+    together = backtest.compare_calibration_job(spark, sf0001, parallel=2, methods=chosen).collect()
+    alone = [r for m in chosen for r in backtest.backtest_calibration_job(spark, sf0001, m).collect()]
+    key = lambda r: (r["method"], r["day"], r["bin"])
+    assert sorted(map(key, together)) == sorted(map(key, alone)) and together
+    by_key = {key(r): r for r in alone}
+    for r in together:
+        a = by_key[key(r)]
+        # float sums may be added in another order by another plan
+        assert r["n"] == a["n"]
+        assert all(abs(r[c] - a[c]) < 1e-12 for c in ("mean_prob", "observed_rate", "gap"))
