@@ -22,7 +22,7 @@ from belated.operators.training import TrainConfig, TrainState, check_heads, pre
 from belated.plans import tables
 from belated.session import run_dir
 from belated.sources.click_log import clean_clicks, read_click_log, valid_rows
-from belated.sources.model_store import (load_model, model_rows, read_store, stored_versions,
+from belated.sources.model_store import (load_model, load_versions, model_rows, read_store, stored_versions,
                                          write_models)
 from belated.session import table_path
 
@@ -212,7 +212,7 @@ def pretrain_job(spark: SparkSession, data_dir: str, epochs: int = 5) -> DataFra
     start = load_model(tables.model_params(spark, data_dir), "pretrain", 1)
     fit_epochs(spark, train, start, TrainConfig(loss="loss_cross_entropy"), work, "fitted_pretrain", epochs)
     store = read_store(spark, f"{work}/models")
-    models = {e: load_model(store, "fitted_pretrain", e) for e in range(1, epochs + 1)}
+    models = load_versions(store, "fitted_pretrain", list(range(1, epochs + 1)))
     logits = {e: logit_columns(t)[0] for e, t in models.items()}
     per_epoch = emit(test, ["label"], [{"_keep": F.lit(True), "epoch": F.lit(e), "logit": x}
                                        for e, x in logits.items()])

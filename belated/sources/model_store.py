@@ -51,6 +51,22 @@ def load_model(params: DataFrame, model: str, version: int | None = None) -> Ten
     return out
 
 
+def load_versions(params: DataFrame, model: str, versions: list[int]) -> dict[int, Tensors]:
+    """Tensors of several versions of one model from one read of the table
+    (each version's size is fixed by the model, not by the data)."""
+    wanted = [int(v) for v in versions]
+    rows = (params.where((F.col("model") == model) & F.col("version").isin(wanted))
+            .dropDuplicates(["version", "tensor"]).collect())
+    out: dict[int, Tensors] = {}
+    for r in sorted(rows, key=lambda r: (r["version"], r["tensor"])):
+        out.setdefault(int(r["version"]), {})[r["tensor"]] = \
+            np.asarray(r["vals"], dtype=np.float64).reshape(tuple(r["shape"]))
+    missing = [v for v in wanted if v not in out]
+    if missing:
+        raise KeyError(f"model {model!r} versions {missing} not found")
+    return out
+
+
 def model_rows(spark: SparkSession, model: str, version: int, tensors: Tensors) -> DataFrame:
     data = [(model, int(version), name, [int(s) for s in arr.shape], [float(v) for v in arr.ravel()])
             for name, arr in sorted(tensors.items())]

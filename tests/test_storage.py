@@ -116,3 +116,16 @@ def test_scaling_on_kept_raw_rows_equals_scaling_on_clean_clicks(spark, sf0001):
         got = tables.scaling(spark, folder).first().asDict()
         want = fit_minmax(impute_features(tables.clicks(spark, folder))).first().asDict()
         assert got == want
+
+
+def test_load_versions_equals_loading_each_version(spark, sf0001):
+    from belated.sources.model_store import load_versions
+    params = tables.model_params(spark, sf0001)
+    versions = sorted({r["version"] for r in params.where(F.col("model") == "pretrain").collect()})
+    got = load_versions(params, "pretrain", versions)
+    assert set(got) == set(versions)
+    for v in versions:
+        one = load_model(params, "pretrain", v)
+        assert set(one) == set(got[v]) and all(np.array_equal(one[k], got[v][k]) for k in one)
+    with pytest.raises(KeyError):
+        load_versions(params, "pretrain", [max(versions) + 1])
