@@ -19,6 +19,8 @@ MIN_CHARS_EDITED = 48
 EDITS = 2
 # Lines of one class differ in length by less than this many characters.
 CLASS_CHARS = 12
+# No text has as many lines.
+POSITIONS = 1 << 32
 
 
 def _segments(line: Column, size: Column) -> Column:
@@ -36,26 +38,38 @@ def _segments(line: Column, size: Column) -> Column:
         .otherwise(F.array(*of_class(own)))
 
 
-def _lines(docs: DataFrame, *more: Column) -> DataFrame:
-    """Every line long enough to compare: its text, place and 128-bit digest."""
-    place = docs.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("position", "line"))
-    return place.where(F.char_length("line") >= MIN_CHARS).select(
-        F.struct("doc_id", "position").alias("place"),
-        F.struct(F.xxhash64("line"), F.xxhash64(F.lit("second"), "line")).alias("digest"), *more)
+def _lines(docs: DataFrame) -> DataFrame:
+    """Every line long enough to compare: its place, segments and, in two halves, its 128-bit digest.
+
+    A place is one number that orders lines by document and position, which
+    Spark sums up without sorting.
+    """
+    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("position", "line"))
+    size = F.char_length("line")
+    return lines.where(size >= MIN_CHARS).select(
+        (F.col("doc_id").cast("decimal(20,0)") * POSITIONS + F.col("position")).cast("decimal(38,0)").alias("place"),
+        F.xxhash64("line").alias("digest"), F.xxhash64(F.lit("second"), "line").alias("second_digest"),
+        _segments(F.col("line"), size).alias("segments"))
+
+
+def _at(place: str) -> list[Column]:
+    """The document and the position of a place."""
+    position = F.pmod(F.col(place), F.lit(POSITIONS).cast("decimal(20,0)"))
+    return [((F.col(place) - position) / POSITIONS).cast("bigint").alias("doc_id"), position.cast("int").alias("position")]
 
 
 def _near_lines(firsts: DataFrame, docs: DataFrame) -> DataFrame:
-    """Digests of lines within EDITS edits of the earliest line that shares one of their segments."""
-    keys = firsts.select("digest", "place", F.explode("segments").alias("segment"))
-    earliest = keys.groupBy("segment").agg(F.min("place").alias("other"), F.max("place").alias("latest")) \
-        .where("other < latest").drop("latest")
-    pairs = keys.join(earliest, "segment").where("other < place").select("digest", "place", "other").distinct()
-    line = lambda at: F.get(F.split("text", "\n", -1), F.col(f"{at}.position"))
-    own = pairs.withColumn("doc_id", F.col("place.doc_id")).join(docs, "doc_id") \
-        .select("digest", "other", line("place").alias("line"))
-    both = own.withColumn("doc_id", F.col("other.doc_id")).join(docs, "doc_id") \
-        .select("digest", "line", line("other").alias("other_line"))
-    return both.where(F.levenshtein("line", "other_line", EDITS) >= 0).select("digest").distinct()
+    """Places of lines within EDITS edits of the earliest line that shares one of their segments."""
+    keys = firsts.select("place", F.explode("segments").alias("segment"))
+    earliest = keys.groupBy("segment").agg(F.min("place").alias("other"), F.count("*").alias("n")).where("n > 1").drop("n")
+    pairs = keys.join(earliest, "segment").where("other < place").select("place", "other").distinct()
+    both = pairs.select("place", "other", F.explode(F.array("place", "other")).alias("at"))
+    lines = both.select("place", "other", "at", *_at("at")).join(docs, "doc_id") \
+        .select("place", "other", "at", F.get(F.split("text", "\n", -1), F.col("position")).alias("line"))
+    texts = lines.groupBy("place", "other").agg(
+        F.max(F.when(F.col("at") == F.col("place"), F.col("line"))).alias("line"),
+        F.max(F.when(F.col("at") == F.col("other"), F.col("line"))).alias("other_line"))
+    return texts.where(F.levenshtein("line", "other_line", EDITS) >= 0).select("place").distinct()
 
 
 def drop_repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -66,18 +80,20 @@ def drop_repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_
     MIN_CHARS_EDITED characters also goes if the earliest line that shares one
     of its segments is within EDITS edits.  The earliest line of each kind
     stays, as do shorter lines, which repeat by chance.  A null text stays null
-    with 0 lines; a text whose lines all go becomes empty.  Ids must be unique
-    and not null.
+    with 0 lines; a text whose lines all go becomes empty.  Ids must be whole
+    numbers; rows without one are left out.
     """
-    docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    firsts = stored(_lines(docs, _segments(F.col("line"), F.char_length("line")).alias("segments"))
-                    .groupBy("digest").agg(F.min("place").alias("place"), F.count("*").alias("times"),
-                                           F.first("segments").alias("segments")), "lines")
-    near = _near_lines(firsts, docs).withColumn("near", F.lit(True))
-    known = firsts.join(near, "digest", "left").where("times > 1 OR near") \
-        .select("digest", F.when(F.col("near").isNull(), F.col("place")).alias("stays"))
-    dropped = _lines(docs).join(known, "digest").where("NOT place <=> stays") \
-        .groupBy("place.doc_id").agg(F.collect_list("place.position").alias("dropped"))
+    docs = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text")).where("doc_id IS NOT NULL")
+    lines = stored(_lines(docs), "lines")
+    repeated = lines.groupBy("digest", "second_digest").agg(F.min("place").alias("stays"), F.count("*").alias("n")) \
+        .where("n > 1").drop("n")
+    first = F.coalesce(F.col("place") == F.col("stays"), F.lit(True))
+    lines = stored(lines.join(repeated, ["digest", "second_digest"], "left").select(
+        "place", F.coalesce("stays", "place").alias("stays"), F.when(first, F.col("segments")).alias("segments")), "lines")
+    near = _near_lines(lines.where("place = stays"), docs).select(F.col("place").alias("stays"))
+    near = stored(near, "lines")
+    dropped = lines.where("place <> stays").select("place").union(lines.join(near, "stays").select("place")).distinct() \
+        .select(*_at("place")).groupBy("doc_id").agg(F.collect_list("position").alias("dropped"))
     lines = F.split("text", "\n", -1)
     kept = F.filter(lines, lambda _, i: ~F.array_contains("dropped", i))
     return docs.join(dropped, "doc_id", "left").select(
