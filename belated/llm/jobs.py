@@ -10,8 +10,10 @@ from belated.llm.contamination import find_contamination
 from belated.llm.exact import deduplicate
 from belated.llm.html import extract_text
 from belated.llm.lines import drop_repeated_lines
+from belated.llm.paragraphs import repeated_paragraphs
 from belated.llm.quality import fit_quality, score_quality
 from belated.llm.similar import similar_documents
+from belated.llm.suffix_array import repeated_passages
 from belated.session import run_dir, table_path
 
 
@@ -28,6 +30,16 @@ def benchmark_contamination_job(spark: SparkSession, data_dir: str) -> DataFrame
                         "contaminated", "longest_match", "hit_spans")
 
 
+def repeated_paragraphs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that share nearly equal paragraphs, with the spans to drop."""
+    return repeated_paragraphs(read_table(spark, data_dir, "documents"))
+
+
+def repeated_passages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that share long verbatim passages, with the spans to drop."""
+    return repeated_passages(read_table(spark, data_dir, "documents"))
+
+
 def similar_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The similarity group of each document."""
     return similar_documents(read_table(spark, data_dir, "documents"))
