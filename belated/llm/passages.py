@@ -26,32 +26,36 @@ MATCH = StructType([StructField("doc_id", LongType()), StructField("other_id", L
                     StructField("start", LongType()), StructField("end", LongType())])
 
 
-def select(values: np.ndarray, first: np.ndarray, width: int) -> np.ndarray:
-    """Where the least of each width consecutive values stands, text by text; a shorter text has one window."""
-    # The least value of each window, from windows of half the width, doubled.
-    least, reach = values.copy(), 1
+def _slide(values: np.ndarray, width: int, join: np.ufunc) -> np.ndarray:
+    """join over each value and the width - 1 after it; fewer at the end."""
+    out, reach = values.copy(), 1
     while reach < width:
         step = min(reach, width - reach)
-        least[:-step] = np.minimum(least[:-step], least[step:])
+        out[:-step] = join(out[:-step], out[step:])
         reach += step
-    n = len(values)
+    return out
+
+
+def select(values: np.ndarray, first: np.ndarray, width: int) -> np.ndarray:
+    """Where the least of any width consecutive values of a text stands; a shorter text has one window.
+
+    Of more than four equal values close together, only some are selected, yet
+    one from every window.
+    """
     last = np.repeat(first[1:], np.diff(first))
-    whole = np.arange(n) + width <= last
-    chosen = np.zeros(n + 1, bool)
-    # A value is selected if it is the least of a window that lies in its text.
-    windows = np.flatnonzero(whole)
-    order = np.lexsort([np.arange(n), values])
-    value, place = values[order], order
-    found = np.searchsorted(value, least[windows])
-    near = place[found]
-    again = (near < windows) | (near >= windows + width)  # the same value stands elsewhere, too
-    chosen[near[~again]] = True
-    for k in windows[again]:
-        chosen[k + np.argmin(values[k:k + width])] = True
-    for a, b in zip(first[:-1], first[1:]):
-        if 0 < b - a < width:
-            chosen[a + np.argmin(values[a:b])] = True
-    return np.flatnonzero(chosen[:n])
+    whole = np.arange(len(values)) + width <= last
+    least = np.where(whole, _slide(values, width, np.minimum), np.uint64(0))
+    # A value is the least of some window if it equals the largest minimum of the windows around it.
+    chosen = (_slide(least[::-1], width, np.maximum)[::-1] == values) & (values > 0)
+    for k in np.flatnonzero((np.diff(first) > 0) & (np.diff(first) < width)):
+        chosen[first[k] + np.argmin(values[first[k]:first[k + 1]])] = True
+    at = np.flatnonzero(chosen)
+    if len(at) < 2:
+        return at
+    opens = np.append(True, (values[at[1:]] != values[at[:-1]]) | (np.diff(at) >= width))
+    start = np.maximum.accumulate(np.where(opens, np.arange(len(at)), 0))
+    part = (at - at[start]) // (width // 2)
+    return at[(np.arange(len(at)) - start < 4) | np.append(True, part[1:] != part[:-1])]
 
 
 def suffixes(docs: DataFrame, choose: Callable[[Words], Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]]) -> DataFrame:
@@ -78,7 +82,11 @@ def suffixes(docs: DataFrame, choose: Callable[[Words], Iterator[tuple[np.ndarra
 
 
 def neighbours(rows: DataFrame) -> DataFrame:
-    """Pairs of documents, with the places (x in a, y in b) where neighbouring suffixes have the same head."""
+    """Pairs of documents, with the places (x in a, y in b) of neighbouring suffixes with the same head.
+
+    Suffixes that agree in head and tail form a run, in order of document id,
+    and have the run's first as their neighbour.
+    """
     order = ["head", "tail", "doc_id", "at"]
     rows = stored(rows, "suffixes")
     spread = rows.repartitionByRange(*order).sortWithinPartitions(*order)
@@ -87,20 +95,25 @@ def neighbours(rows: DataFrame) -> DataFrame:
         ("b", LongType()), ("y", IntegerType()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None
+        begin = None  # the first suffix of the last run of equal ones
         for batch in batches:
             if not batch.num_rows:
                 continue
-            new = [np.asarray(batch.column(c)) for c in order]
-            edge = last is None
-            head, tail, doc, at = new if edge else [np.append(a, b) for a, b in zip(last, new)]
-            last = [x[-1:] for x in (head, tail, doc, at)]
-            same = np.flatnonzero((head[1:] == head[:-1]) & (doc[1:] != doc[:-1]))
-            if edge:  # this partition's first suffix may continue the one before
-                yield _rows(kind, True, head[:1], tail[:1], doc[:1], at[:1], doc[:1], at[:1])
-            yield _rows(kind, False, head[same], tail[same], doc[same], at[same], doc[same + 1], at[same + 1])
-        if last is not None:
-            yield _rows(kind, True, *last, *last[2:])
+            rows = [np.asarray(batch.column(c)) for c in order]
+            if begin is None:  # this partition's first suffix may continue the one before
+                yield _rows(kind, True, *(x[:1] for x in rows), rows[2][:1], rows[3][:1])
+            else:
+                rows = [np.append(a, b) for a, b in zip(begin, rows)]
+            head, tail, doc, at = rows
+            opens = np.append(True, (head[1:] != head[:-1]) | (tail[1:] != tail[:-1]))
+            run = np.maximum.accumulate(np.where(opens, np.arange(len(head)), 0))
+            # A suffix meets the first of its run, and that one the first of the run before.
+            other = np.where(opens, np.append(0, run[:-1]), run)
+            same = np.flatnonzero((head == head[other]) & (doc != doc[other]))
+            yield _rows(kind, False, head[same], tail[same], doc[other[same]], at[other[same]], doc[same], at[same])
+            begin = [x[run[-1]:run[-1] + 1] for x in rows]
+        if begin is not None:
+            yield _rows(kind, True, *begin, *begin[2:])
 
     found = stored(spread.select(*order).mapInArrow(run, kind), "neighbours")
     # Two rows for each partition, so that one task can join what the ranges cut.
