@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from belated.llm.columns import add_columns
-from belated.llm.words import EXACT, SLICE, hash_parts, mix, text_bytes
+from belated.llm.words import EXACT, hash_parts, mix, text_bytes
 
 # Characters with the Unicode property White_Space, as ranges with both ends.
 WHITE_SPACE = [(9, 13), (32, 32), (0x85, 0x85), (0xA0, 0xA0), (0x1680, 0x1680), (0x2000, 0x200A), (0x2028, 0x2029),
@@ -28,7 +28,8 @@ WHITE_SPACE = [(9, 13), (32, 32), (0x85, 0x85), (0xA0, 0xA0), (0x1680, 0x1680),
 SPACE, LETTER, NUMBER, OTHER = range(4)
 # English endings that are pre-tokens of their own after an apostrophe.
 ENDINGS_1, ENDINGS_2 = "stmd", ("re", "ve", "ll")
-CACHED = 300_000
+# Merged pre-tokens that a task remembers, and the bytes of text that it splits at once.
+CACHED, SLICE = 200_000, 1 << 20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:

@@ -14,7 +14,7 @@ from math import log
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from belated.llm.columns import add_columns
 
@@ -73,12 +73,9 @@ def _tokens(page: str):
     yield page[at:], "", "", False
 
 
-def learn_scores(pages: list[str]) -> dict[str, float]:
-    """Scores of tags from pages whose main text is marked by an article or main element.
-
-    Tags that these pages lack keep what their meaning suggests.
-    """
-    counts: dict[str, list[float]] = {}
+def count_tags(pages: list[str]) -> dict[str, list[int]]:
+    """How often each kind of tag opens inside and outside the main text, which an article or main element marks."""
+    counts: dict[str, list[int]] = {}
     for page in pages:
         depth, outside = 0, ""
         for _, name, kind, closes in _tokens(page):
@@ -89,6 +86,11 @@ def learn_scores(pages: list[str]) -> dict[str, float]:
             elif name and not closes and name not in ("html", "body"):
                 counts.setdefault(kind, [0, 0])[not depth] += 1
                 outside = name if _outside_by_meaning(kind) else ""
+    return counts
+
+
+def tag_scores(counts: dict[str, list[int]]) -> dict[str, float]:
+    """Scores of tags from their counts; tags without any keep what their meaning suggests."""
     scores = {}
     for kind in counts.keys() | OUTSIDE_ELEMENTS:
         inside, outside = counts.get(kind, (0, 0))
@@ -105,13 +107,14 @@ def main_text(page: str, scores: dict[str, float]) -> str:
     """The words of the best stretch, without those in elements that belong outside."""
     parts: list[str] = []
     open_: list[tuple[str, bool]] = []
-    hidden = 0
+    hidden, passed = 0, False  # passed: an element without main text came after the last word
     total = best = 0.0
     begin = best_begin = best_end = 0
     for text, name, kind, closes in _tokens(page):
         if text and not hidden:
             parts.append(text)
             if not text.isspace():
+                passed = False
                 total += len(text.split())
                 if total > best:
                     best, best_begin, best_end = total, begin, len(parts)
@@ -123,8 +126,9 @@ def main_text(page: str, scores: dict[str, float]) -> str:
         outside = score < OUTSIDE
         if name in MAIN_ELEMENTS:
             total -= EDGE
-        elif not closes and not hidden:
+        elif not closes and not hidden and not (outside and passed):
             total -= PASSING if outside else -score
+            passed = outside
         if closes:
             at = next((k for k in range(len(open_) - 1, -1, -1) if open_[k][0] == name), len(open_))
             hidden -= sum(x[1] for x in open_[at:])
@@ -137,6 +141,15 @@ def main_text(page: str, scores: dict[str, float]) -> str:
     return " ".join(html.unescape("".join(parts[best_begin:best_end])).split())
 
 
+TAGS = StructType([StructField("kind", StringType()), StructField("inside", LongType()), StructField("outside", LongType())])
+
+
+def _count(column: pa.Array) -> list[pa.Array]:
+    kind = pa.list_(pa.struct([("kind", pa.string()), ("inside", pa.int64()), ("outside", pa.int64())]))
+    return [pa.array([[{"kind": k, "inside": a, "outside": b} for k, (a, b) in count_tags([page.as_py() or ""]).items()]
+                      for page in column], kind)]
+
+
 def extract_text(pages: DataFrame, markup: str = "html", page_id: str = "page_id", keep: list[str] | None = None,
                  labelled_pages: int = LABELLED_PAGES) -> DataFrame:
     """The columns of pages (keep: only these), text and its length n_chars in code points.
@@ -146,9 +159,13 @@ def extract_text(pages: DataFrame, markup: str = "html", page_id: str = "page_id
     The scores of tags are learned from at most labelled_pages pages with an
     article or main element, chosen by a hash of their id.
     """
-    labelled = pages.where(F.col(markup).rlike("(?i)<(article|main)[ >]")) \
-        .select(markup, F.xxhash64(F.col(page_id)).alias("order")).orderBy("order", markup).limit(labelled_pages)
-    scores = learn_scores([row[0] for row in labelled.collect()])
+    sample = pages.where(F.col(markup).rlike("(?i)<(article|main)[ >]")).select(F.col(page_id).alias("_id")) \
+        .orderBy(F.xxhash64("_id"), "_id").limit(labelled_pages)
+    counted = add_columns(
+        pages.withColumn("_id", F.col(page_id)).join(F.broadcast(sample), "_id", "left_semi"), markup,
+        StructType([StructField("tags", ArrayType(TAGS))]), _count, [])
+    sums = counted.select(F.inline("tags")).groupBy("kind").agg(F.sum("inside"), F.sum("outside")).collect()
+    scores = tag_scores({kind: [inside, outside] for kind, inside, outside in sums})
 
     def compute(column: pa.Array) -> list[pa.Array]:
         texts = [main_text(page.as_py() or "", scores) for page in column]
