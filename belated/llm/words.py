@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 # Texts are taken in groups of about SLICE bytes, and hashed CHUNK bytes at a time.
-SLICE, CHUNK = 4 << 20, 1 << 18
+SLICE, CHUNK = 2 << 20, 1 << 18
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
