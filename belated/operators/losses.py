@@ -119,7 +119,9 @@ def exponential_delay_nll(x: Column, rate_logit: Column, event: Column, duration
     """
     lam = softplus(rate_logit)
     lam_u = lam * duration
-    converted = neg_log_sigmoid(x) - F.log(lam) + lam_u
+    # softplus(r) = exp(r) up to rounding for very negative r, where it would underflow to 0.
+    log_lam = F.when(rate_logit < -40, rate_logit).otherwise(F.log(lam))
+    converted = neg_log_sigmoid(x) - log_lam + lam_u
     censored = -log_add_exp(-neg_log_one_minus_sigmoid(x), -neg_log_sigmoid(x) - lam_u)
     return F.when(event == 1, converted).otherwise(censored)
 

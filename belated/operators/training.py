@@ -1,28 +1,23 @@
-"""Distributed training of conversion models (linear, or the deep and gated
-networks of :mod:`belated.functions.deep`).
+"""Distributed training of linear conversion models.
 
 Rows never leave the executors; only parameters reach the driver.
 
-The unit of work is a *block*: a run of consecutive steps (hours of a
-backtest, or one epoch of pretraining).  Rows of a block are grouped into
-``shards`` by a hash of their key and each shard is one ``applyInPandas``
-task that walks the block's steps in order: it scores the step's test rows
-with the current parameters, then takes Adam steps over the step's training
-rows in mini-batches of ``batch_size`` in the given order.
-
-* A block whose rows fit in one task (``rows_per_task``) uses one shard and
-  reproduces sequential mini-batch training exactly, however many steps it
-  spans - so a small backtest needs one Spark job, not one per hour.
-* A step too large for one task is a block of its own with
-  ``ceil(rows / rows_per_task)`` shards; each shard trains from the same start
-  and parameters and Adam moments are averaged by row count afterwards
-  (local SGD with one-shot averaging), so no task ever holds more than about
-  ``rows_per_task`` rows.
+Training rows are dealt to a fixed number of ``shards`` by a hash of their
+key.  A shard walks the steps (hours of a backtest, or one epoch of a fit) in
+order: it scores a step's test rows with its current parameters, then takes
+Adam steps over the step's training rows in mini-batches.  After every
+``steps_per_block`` steps, parameters and Adam moments of the shards are
+averaged by row count, and all shards go on from there (local SGD).
+
+Both numbers are settings, never derived from the data, so the method is the
+same at every size.  Rows are sorted on the way to a shard and stream through
+it, so a task holds one mini-batch and one Arrow batch, however large a step
+is.  The result does not depend on how shards fall on partitions.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -31,7 +26,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from belated.functions.deep import DeepLayout, DeepModel
 from belated.functions.gradients import LOSS_INPUTS, heads_for, loss_and_grad
 from belated.functions.linear import Adam, Layout, LinearModel, heads_of
 from belated.session import ship_package
@@ -63,9 +57,9 @@ class TrainConfig:
     eps: float = 1e-7
     batch_size: int = 1024
     l2: float = 1e-6
-    rows_per_task: int = 1 << 20
+    shards: int = 8
+    steps_per_block: int = 120
     duration_scale: float = 1.0
-    save_models: bool = False
 
     @property
     def inputs(self) -> list[str]:
@@ -74,18 +68,13 @@ class TrainConfig:
 
 @dataclass
 class TrainState:
-    """Parameters (flat), Adam moments and step count of one model.
-
-    ``spec`` describes a deep network (``hidden`` widths, ``gated``); None
-    means the linear model.
-    """
+    """Parameters (flat), Adam moments and step count of one model."""
 
     heads: int
     flat: np.ndarray
     m: np.ndarray
     v: np.ndarray
     t: int = 0
-    spec: dict | None = None
 
     @classmethod
     def fresh(cls, tensors: dict[str, np.ndarray]) -> "TrainState":
@@ -93,25 +82,9 @@ class TrainState:
         flat = layout.flatten(tensors)
         return cls(layout.heads, flat, np.zeros_like(flat), np.zeros_like(flat), 0)
 
-    @classmethod
-    def deep(cls, heads: int, hidden: tuple = (256, 256, 128), gated: bool = False, seed: int = 0,
-             warm: dict[str, np.ndarray] | None = None) -> "TrainState":
-        """A freshly initialised deep network; ``warm`` tensors of equal name
-        and shape (such as stored embeddings) replace the initial values."""
-        spec = {"hidden": tuple(hidden), "gated": gated}
-        layout = DeepLayout(heads, tuple(hidden), gated)
-        flat = layout.init(seed)
-        if warm:
-            for name, (a, b) in layout.offsets().items():
-                if name in warm and tuple(np.shape(warm[name])) == layout.shapes[name]:
-                    flat[a:b] = np.asarray(warm[name], dtype=np.float64).ravel()
-        return cls(heads, flat, np.zeros_like(flat), np.zeros_like(flat), 0, spec)
-
     @property
-    def layout(self):
-        if self.spec is None:
-            return Layout(self.heads)
-        return DeepLayout(self.heads, tuple(self.spec["hidden"]), bool(self.spec["gated"]))
+    def layout(self) -> Layout:
+        return Layout(self.heads)
 
     def tensors(self) -> dict[str, np.ndarray]:
         return {k: v.copy() for k, v in self.layout.unflatten(self.flat).items()}
@@ -145,69 +118,76 @@ def _frame(kind: str, size: int, **cols) -> pd.DataFrame:
     return pd.DataFrame(data)
 
 
-def _kernel(heads: int, spec: dict | None):
-    """(forward(flat, slots, cats, training), backward(flat, slots, cats, cache, grad, l2))."""
-    if spec is None:
-        lin = LinearModel(Layout(heads))
-        return (lambda f, s, c, training: lin.forward(f, s, c),
-                lambda f, s, c, cache, g, l2: lin.backward(f, s, cache, g, l2))
-    deep = DeepModel(DeepLayout(heads, tuple(spec["hidden"]), bool(spec["gated"])))
-    return (lambda f, s, c, training: deep.forward(f, s, c, training=training),
-            lambda f, s, c, cache, g, l2: deep.backward(f, s, c, cache, g, l2))
-
-
-def _task(config: TrainConfig, heads: int, start, spec: dict | None = None):
-    """Build the per-shard function run by ``applyInPandas``."""
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        init = start.value
-        flat, m, v, t = init["flat"].copy(), init["m"].copy(), init["v"].copy(), int(init["t"])
-        forward, backward = _kernel(heads, spec)
-        adam = Adam(config.lr, config.beta1, config.beta2, config.eps)
-        pdf = pdf[pdf["step"].notna()].sort_values(["step", "role", "o1", "o2", "o3"], kind="mergesort")
-        out = []
-        n_train, loss_sum = 0, 0.0
-        if len(pdf):
-            # Columns become NumPy arrays once; a step is then a slice of the
-            # sorted rows, its test rows (role 0) before its training rows.
-            step = pdf["step"].to_numpy(dtype=np.int64)
-            role = pdf["role"].to_numpy(dtype=np.int64)
-            click_id = pdf["click_id"].to_numpy(dtype=np.int64)
-            emission = pdf["emission"].to_numpy(dtype=np.int64)
-            slots_all = np.stack(pdf["slots"].to_numpy()).astype(np.int64)
-            cats_all = np.stack(pdf["cats"].to_numpy()).astype(np.int64)
-            cols_all = {c: pdf[c].to_numpy(dtype=np.float64) for c in config.inputs}
-            starts = np.concatenate([[0], np.flatnonzero(np.diff(step)) + 1])
-            ends = np.append(starts[1:], len(step))
-            scores, models = [], []
-            for a, b in zip(starts.tolist(), ends.tolist()):
-                mid = a + int(np.searchsorted(role[a:b], 1))
-                if mid > a:
-                    logits, _ = forward(flat, slots_all[a:mid], cats_all[a:mid], False)
-                    scores.append((step[a:mid], click_id[a:mid], emission[a:mid], logits[:, 0],
-                                   logits[:, 1] if heads > 1 else np.full(mid - a, np.nan)))
-                if b > mid and config.loss:
-                    for lo in range(mid, b, config.batch_size):
-                        hi = min(lo + config.batch_size, b)
-                        logits, cache = forward(flat, slots_all[lo:hi], cats_all[lo:hi], True)
-                        cols = {c: arr[lo:hi] for c, arr in cols_all.items()}
-                        value, g = loss_and_grad(config.loss, logits, cols, config.duration_scale)
-                        grad = backward(flat, slots_all[lo:hi], cats_all[lo:hi], cache, g, config.l2)
-                        t = adam.step(flat, grad, m, v, t)
-                        loss_sum += value * (hi - lo)
-                    n_train += b - mid
-                if config.save_models:
-                    models.append((int(step[a]), flat.copy()))
-            if scores:
-                parts = list(zip(*scores))
-                out.append(_frame("score", sum(len(x) for x in parts[0]),
-                                  **{k: np.concatenate(x) for k, x in
-                                     zip(("step", "click_id", "emission", "s0", "s1"), parts)}))
-            if models:
-                out.append(_frame("model", len(models), step=[s for s, _ in models], flat=[f for _, f in models]))
-        out.append(_frame("state", 1, n=[n_train], flat=[flat], m=[m], v=[v], t=[t],
-                          loss=[loss_sum / n_train if n_train else np.nan]))
-        return pd.concat(out, ignore_index=True)[OUT_SCHEMA.fieldNames()]
+class _Shard:
+    """One shard's walk over its sorted rows, which arrive piece by piece."""
+
+    def __init__(self, config: TrainConfig, heads: int, init: dict):
+        self.config, self.heads, self.model = config, heads, LinearModel(Layout(heads))
+        self.flat, self.m, self.v, self.t = init["flat"].copy(), init["m"].copy(), init["v"].copy(), int(init["t"])
+        self.adam = Adam(config.lr, config.beta1, config.beta2, config.eps)
+        self.n, self.loss_sum, self.rest = 0, 0.0, None
+
+    def take(self, pdf: pd.DataFrame, last: bool = False) -> Iterator[pd.DataFrame]:
+        """Score and train on the rows; an unfinished mini-batch waits for more rows of its step."""
+        if self.rest is not None:
+            pdf = pd.concat([self.rest, pdf], ignore_index=True)
+        self.rest = None
+        if not len(pdf):
+            return
+        step, role = pdf["step"].to_numpy(dtype=np.int64), pdf["role"].to_numpy(dtype=np.int64)
+        slots = np.stack(pdf["slots"].to_numpy()).astype(np.int64)
+        cats = np.stack(pdf["cats"].to_numpy()).astype(np.int64)
+        inputs = {c: pdf[c].to_numpy(dtype=np.float64) for c in self.config.inputs}
+        starts = np.concatenate([[0], np.flatnonzero(np.diff(step) | np.diff(role)) + 1, [len(step)]]).tolist()
+        scores = []
+        for a, b in zip(starts[:-1], starts[1:]):
+            if role[a] == 0:
+                logits, _ = self.model.forward(self.flat, slots[a:b], cats[a:b])
+                scores.append((a, b, logits))
+            elif self.config.loss:
+                size = self.config.batch_size
+                end = b if last or b < len(step) else a + (b - a) // size * size
+                for lo in range(a, end, size):
+                    hi = min(lo + size, end)
+                    self._train(slots[lo:hi], cats[lo:hi], {c: x[lo:hi] for c, x in inputs.items()})
+                if end < b:
+                    self.rest = pdf.iloc[end:]
+        if scores:
+            at = np.concatenate([np.arange(a, b) for a, b, _ in scores])
+            logits = np.concatenate([x for _, _, x in scores])
+            yield _frame("score", len(at), step=step[at], click_id=pdf["click_id"].to_numpy(dtype=np.int64)[at],
+                         emission=pdf["emission"].to_numpy(dtype=np.int64)[at], s0=logits[:, 0],
+                         s1=logits[:, 1] if self.heads > 1 else np.full(len(at), np.nan))
+
+    def _train(self, slots: np.ndarray, cats: np.ndarray, inputs: dict) -> None:
+        logits, cache = self.model.forward(self.flat, slots, cats)
+        value, g = loss_and_grad(self.config.loss, logits, inputs, self.config.duration_scale)
+        grad = self.model.backward(self.flat, slots, cache, g, self.config.l2)
+        self.t = self.adam.step(self.flat, grad, self.m, self.v, self.t)
+        self.loss_sum += value * len(slots)
+        self.n += len(slots)
+
+    def finish(self, rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        yield from self.take(rows.iloc[:0], last=True)
+        yield _frame("state", 1, n=[self.n], flat=[self.flat], m=[self.m], v=[self.v], t=[self.t],
+                     loss=[self.loss_sum / self.n if self.n else np.nan])
+
+
+def _task(config: TrainConfig, heads: int, start):
+    """The function that walks the shards of a partition, one after the other."""
+
+    def run(pieces: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        names = OUT_SCHEMA.fieldNames()
+        walk, number, pdf = None, None, None
+        for pdf in pieces:
+            for shard, rows in pdf.groupby("_shard", sort=True):
+                if shard != number:
+                    if walk:
+                        yield from (x[names] for x in walk.finish(rows))
+                    walk, number = _Shard(config, heads, start.value), shard
+                yield from (x[names] for x in walk.take(rows))
+        if walk:
+            yield from (x[names] for x in walk.finish(pdf))
 
     return run
 
@@ -232,92 +212,40 @@ def prepare_rows(df: DataFrame, role: str, step, order: list, config: TrainConfi
         F.transform(F.col(cats), lambda x: F.coalesce(x, F.lit(-1))).alias("cats"), *inputs)
 
 
-def _average_rows(rows: list, heads: int, spec: dict | None) -> TrainState | None:
-    """Row-count weighted mean of a few collected shard states (None if none)."""
-    if not rows:
+def _average(states: list, heads: int) -> TrainState | None:
+    """Row-count weighted mean of the shards' parameters and moments; None without any."""
+    if not states:
         return None
-    w = np.array([max(int(r["n"] or 0), 0) for r in rows], dtype=np.float64)
-    w = w / w.sum() if w.sum() > 0 else np.full(len(rows), 1.0 / len(rows))
-    flat = sum(wi * np.asarray(r["flat"]) for wi, r in zip(w, rows))
-    m = sum(wi * np.asarray(r["m"]) for wi, r in zip(w, rows))
-    v = sum(wi * np.asarray(r["v"]) for wi, r in zip(w, rows))
-    return TrainState(heads, flat, m, v, int(max(r["t"] for r in rows)), spec)
-
-
-def _average(spark: SparkSession, states: DataFrame, shards: int, heads: int,
-             spec: dict | None = None) -> TrainState:
-    """Row-count weighted mean of the shards' parameters and moments."""
-    if shards <= 16:
-        return _average_rows(states.collect(), heads, spec)
-    total = states.agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("k"), F.max("t").alias("t")).first()
-    if not total["k"]:
-        return None
-    # Weights are row counts; shards that saw no training rows (a block of
-    # test rows only) all carry the same unchanged state, so weigh them equally.
-    trained = bool(total["n"])
-    weight = F.col("n").cast("double") if trained else F.lit(1.0)
-    denom = float(total["n"]) if trained else float(total["k"])
-    parts = []
-    for name in ("flat", "m", "v"):
-        parts.append(states.select(F.lit(name).alias("what"), weight.alias("w"), F.posexplode(name).alias("pos", "x")))
-    avg = (parts[0].unionByName(parts[1]).unionByName(parts[2])
-           .groupBy("what", "pos").agg((F.sum(F.col("x") * F.col("w")) / F.lit(denom)).alias("x")))
-    got = {}
-    for r in avg.collect():
-        got.setdefault(r["what"], {})[int(r["pos"])] = r["x"]
-    arrs = {k: np.array([d[i] for i in range(len(d))]) for k, d in got.items()}
-    return TrainState(heads, arrs["flat"], arrs["m"], arrs["v"], int(total["t"]), spec)
+    w = np.array([max(int(r["n"] or 0), 0) for r in states], dtype=np.float64)
+    w = w / w.sum() if w.sum() > 0 else np.full(len(states), 1.0 / len(states))
+    flat, m, v = (sum(wi * np.asarray(r[name]) for wi, r in zip(w, states)) for name in ("flat", "m", "v"))
+    return TrainState(heads, flat, m, v, int(max(r["t"] for r in states)))
+
+
+def _states(output: DataFrame) -> list:
+    """The state row of each shard, in an order that does not depend on partitions."""
+    rows = output.where(F.col("kind") == "state").select("n", "flat", "m", "v", "t", "loss").collect()
+    return sorted(rows, key=lambda r: (r["n"] or 0, r["flat"]))
 
 
 def run_block(spark: SparkSession, rows: DataFrame, state: TrainState, config: TrainConfig,
               shards: int, out_path: str) -> BlockResult:
     """Train (and score) one block; write its output rows to ``out_path``.
 
-    The output holds 'score' rows (test logits), optional 'model' rows (the
-    parameters after each step) and one 'state' row per shard.
+    The output holds 'score' rows (test logits) and one 'state' row for each
+    shard that has rows.
     """
     ship_package(spark)
     start = spark.sparkContext.broadcast({"flat": state.flat, "m": state.m, "v": state.v, "t": state.t})
-    shard = (F.pmod(F.xxhash64("click_id", "emission", "step"), F.lit(shards)) if shards > 1 else F.lit(0))
-    fn = _task(config, state.heads, start, state.spec)
-    out = rows.withColumn("_shard", shard).groupBy("_shard").applyInPandas(fn, OUT_SCHEMA)
-    out.write.mode("overwrite").parquet(out_path)
+    dealt = rows.where("step IS NOT NULL") \
+        .withColumn("_shard", F.pmod(F.xxhash64("click_id", "emission", "step"), F.lit(shards))) \
+        .repartition("_shard").sortWithinPartitions("_shard", "step", "role", "o1", "o2", "o3", "click_id", "emission")
+    dealt.mapInPandas(_task(config, state.heads, start), OUT_SCHEMA).write.mode("overwrite").parquet(out_path)
     written = spark.read.parquet(out_path)
-    states = written.where(F.col("kind") == "state")
-    if shards <= 16:
-        rows = states.select("n", "flat", "m", "v", "t", "loss").collect()
-        new_state = _average_rows(rows, state.heads, state.spec) or state
-        n = sum(int(r["n"] or 0) for r in rows)
-        losses = [r["loss"] for r in rows]
-    else:
-        new_state = _average(spark, states, shards, state.heads, state.spec) or state
-        n = int(states.agg(F.sum("n")).first()[0] or 0)
-        losses = []
+    states = _states(written)
     start.unpersist()
-    return BlockResult(new_state, written, shards, n, losses)
-
-
-def plan_blocks(step_counts: dict[int, int], steps: list[int], rows_per_task: int) -> list[tuple[list[int], int]]:
-    """Group consecutive steps into blocks of at most ``rows_per_task`` training
-    rows; a larger step is a block of its own, split into shards."""
-    blocks, current, size = [], [], 0
-    for s in steps:
-        c = step_counts.get(s, 0)
-        if c > rows_per_task:
-            if current:
-                blocks.append((current, 1))
-                current, size = [], 0
-            blocks.append(([s], math.ceil(c / rows_per_task)))
-            continue
-        if current and size + c > rows_per_task:
-            blocks.append((current, 1))
-            current, size = [], 0
-        current.append(s)
-        size += c
-    if current:
-        blocks.append((current, 1))
-    # A block with no rows at all has nothing to score or train.
-    return [(b, k) for b, k in blocks if sum(step_counts.get(s, 0) for s in b) > 0]
+    return BlockResult(_average(states, state.heads) or state, written, shards, sum(int(r["n"] or 0) for r in states),
+                       [r["loss"] for r in states])
 
 
 def check_heads(loss: str | None, tensors: dict[str, np.ndarray]) -> None:
@@ -330,37 +258,31 @@ def walk_forward(spark: SparkSession, rows: DataFrame, start, config: TrainConfi
     """Score-then-train over consecutive steps; returns the 'score' rows.
 
     ``rows`` come from :func:`prepare_rows` (test and train rows with a
-    ``step``).  They are written once to ``work/layout``; blocks are planned
-    from per-step row counts and each block's output is written to
-    ``work/blocks``.  Rerunning with the same ``work`` skips the finished
-    blocks and restores the parameters and optimiser state they left, so a
-    stopped run resumes from its last finished step with identical results.
+    ``step``).  They are written once to ``work/layout``; each block of
+    ``steps_per_block`` steps is written to ``work/blocks`` with the state it
+    leaves.  Rerunning with the same ``work`` skips the finished blocks, so a
+    stopped run resumes after the last of them with identical results.
     """
     state = start if isinstance(start, TrainState) else TrainState.fresh(start)
     if config.loss and heads_for(config.loss) != state.heads:
         raise ValueError(f"loss {config.loss} needs {heads_for(config.loss)} heads, model has {state.heads}")
     layout = f"{work}/layout"
     if not _path_exists(spark, layout + "/_SUCCESS"):
-        # Range-partitioned by step and written in folders of 24 steps, so a
-        # block reads only its folders (partition pruning) and, inside them,
-        # only row groups whose step range overlaps it.
-        (rows.repartitionByRange("step", "o1").withColumn("step_group", F.floor(F.col("step") / 24))
-         .write.mode("overwrite").partitionBy("step_group").parquet(layout))
+        # One folder for each block, so that a block reads only its own rows.
+        (rows.withColumn("block", F.floor(F.col("step") / config.steps_per_block)).repartitionByRange("step", "o1")
+         .write.mode("overwrite").partitionBy("block").parquet(layout))
     laid = spark.read.parquet(layout)
-    counts = {int(r["step"]): int(r["n"])
-              for r in laid.groupBy("step").agg(F.count(F.lit(1)).alias("n")).collect()}
-    if steps is None:
-        steps = list(range(min(counts), max(counts) + 1)) if counts else []
-    for i, (block, shards) in enumerate(plan_blocks(counts, steps, config.rows_per_task)):
-        out_path = f"{work}/blocks/block={i:05d}"
+    if steps is not None:
+        laid = laid.where(F.col("step").between(min(steps), max(steps)))
+    blocks = sorted(int(r[0]) for r in laid.select("block").distinct().collect() if r[0] is not None)
+    for block in blocks:
+        out_path = f"{work}/blocks/block={block:05d}"
         if _path_exists(spark, out_path + "/_SUCCESS"):
-            done = spark.read.parquet(out_path).where(F.col("kind") == "state")
-            state = _average(spark, done, shards, state.heads, state.spec) or state
+            state = _average(_states(spark.read.parquet(out_path)), state.heads) or state
             continue
-        part = laid.where((F.col("step_group") >= block[0] // 24) & (F.col("step_group") <= block[-1] // 24)
-                          & (F.col("step") >= block[0]) & (F.col("step") <= block[-1])).drop("step_group")
-        state = run_block(spark, part, state, config, shards, out_path).state
-    if not steps:
+        part = laid.where(F.col("block") == block).drop("block")
+        state = run_block(spark, part, state, config, config.shards, out_path).state
+    if not blocks:
         return spark.createDataFrame([], OUT_SCHEMA).select("step", "click_id", "emission", "s0", "s1")
     return (spark.read.parquet(f"{work}/blocks").where(F.col("kind") == "score")
             .select("step", "click_id", "emission", "s0", "s1"))

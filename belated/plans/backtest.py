@@ -121,7 +121,7 @@ TWO_HEAD_METHOD = {"method": "two_head", "policy": "samples_two_head", "loss": "
 
 
 def run_backtest(spark: SparkSession, data_dir: str, method: str | dict, work: str | None = None,
-                 save_models: bool = True, rows_per_task: int = 1 << 20) -> DataFrame:
+                 shards: int = TrainConfig.shards, steps_per_block: int = TrainConfig.steps_per_block) -> DataFrame:
     """Walk-forward scores of one method - a preset name or a preset row as a
     dict: rows (step, click_id, s0, s1, label, in_label) for every test click
     of hours 721..1439, written under ``work``."""
@@ -132,8 +132,8 @@ def run_backtest(spark: SparkSession, data_dir: str, method: str | dict, work: s
     attr = None if preset["attr_window_days"] is None else float(preset["attr_window_days"]) * DAY
     start = load_model(params, preset["start_model"])
     check_heads(preset["loss"], start)
-    config = TrainConfig(loss=preset["loss"], lr=float(preset["learning_rate"]), save_models=save_models,
-                         rows_per_task=rows_per_task)
+    config = TrainConfig(loss=preset["loss"], lr=float(preset["learning_rate"]), shards=shards,
+                         steps_per_block=steps_per_block)
     lag = {"W": attr or 0, "C": obs}.get(POLICY_LAG.get(preset["policy"], ""), 0)
     log = read_click_log(spark, table_path(data_dir, "click_log"))
     in_range = clean_clicks(log.where(range_filter(FIRST_STEP * HOUR, (LAST_STEP + 2) * HOUR, lag))).clicks
@@ -203,7 +203,7 @@ def backtest_calibration_job(spark: SparkSession, data_dir: str, method: str = "
     """
     params = tables.model_params(spark, data_dir)
     preset = _preset(tables.presets(spark, data_dir), params, method)
-    scores = run_backtest(spark, data_dir, method, work, save_models=False)
+    scores = run_backtest(spark, data_dir, method, work)
     rows = scores.select(F.floor(F.col("step") / F.lit(24)).cast("bigint").alias("day"), "click_id", "label",
                          scorer_probability(preset["scorer"]).alias("prob"))
     report = reports.calibration_by_decile(rows, ["day"], prob="prob")
@@ -231,7 +231,7 @@ def backtest_two_head_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def _final_row(spark: SparkSession, data_dir: str, row, work: str) -> DataFrame:
     """Backtest one preset (eager: the walk-forward blocks run and are written)
     and return its one-row summary (lazy) over the written scores."""
-    scores = run_backtest(spark, data_dir, row["method"], f"{work}/{row['method']}", save_models=False)
+    scores = run_backtest(spark, data_dir, row["method"], f"{work}/{row['method']}")
     report = hourly_report(scores, row["scorer"])
     last = Window.orderBy(F.col("hour").desc())
     final = (report.withColumn("_r", F.row_number().over(last))

@@ -30,15 +30,29 @@ KEY = ["model"]
 
 # --- sources -----------------------------------------------------------------
 
-def read_click_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed, validated clicks: one row per click, clean conversion time."""
-    return clean_clicks(read_click_log(spark, table_path(data_dir, "click_log"))).clicks
+def read_click_log_job(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Typed, validated clicks: one row per click, clean conversion time.
 
+    Writes the rows that convert before their click, with a reason, to
+    ``work/quarantine``, and the counts of repeated and sentinel rows to
+    ``work/counts`` (default: a new folder for the run)."""
+    work = work or run_dir(spark, "read_click_log")
+    cleaned = clean_clicks(read_click_log(spark, table_path(data_dir, "click_log")))
+    cleaned.quarantine.write.mode("overwrite").parquet(f"{work}/quarantine")
+    cleaned.stats.write.mode("overwrite").parquet(f"{work}/counts")
+    return cleaned.clicks
 
-def read_prediction_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Logged scores without exact repeats and without scores of unknown clicks."""
+
+def read_prediction_log_job(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Logged scores without exact repeats and without scores of unknown clicks.
+
+    The latter go to ``work/quarantine`` with a reason (default: a new folder
+    for the run)."""
+    work = work or run_dir(spark, "read_prediction_log")
     log = read_prediction_log(spark, table_path(data_dir, "prediction_log"))
-    return clean_predictions(log, tables.clicks(spark, data_dir)).predictions
+    cleaned = clean_predictions(log, tables.clicks(spark, data_dir))
+    cleaned.quarantine.write.mode("overwrite").parquet(f"{work}/quarantine")
+    return cleaned.predictions
 
 
 def sample_table_job(spark: SparkSession, data_dir: str, lo: int = 30, hi: int = 44) -> DataFrame:
@@ -92,11 +106,12 @@ def attribute_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def slice_time_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """attribute_labels rows with sample time in hours [720, 744)."""
-    return labels.slice_time(labels.attribute_labels(tables.clicks(spark, data_dir)), 720, 744)
+    clicks = tables.clicks(spark, data_dir, 720 * HOUR, 744 * HOUR)
+    return labels.slice_time(labels.attribute_labels(clicks), 720, 744)
 
 
 def snapshot_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return labels.snapshot_labels(tables.clicks(spark, data_dir))
+    return labels.snapshot_labels(tables.clicks(spark, data_dir, 0, datasets.SNAPSHOT))
 
 
 def mask_unattributed_job(spark: SparkSession, data_dir: str) -> DataFrame:

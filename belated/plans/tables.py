@@ -45,9 +45,17 @@ PRESETS_SCHEMA = T.StructType([
 ])
 
 
-def clicks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean clicks of the data folder's click log."""
-    return clean_clicks(read_click_log(spark, table_path(data_dir, "click_log"))).clicks
+def clicks(spark: SparkSession, data_dir: str, start: int | None = None, end: int | None = None) -> DataFrame:
+    """Clean clicks of the data folder's click log, with start <= click_ts < end.
+
+    Raw rows are filtered first, so the scan skips other times; repeats of a
+    click are copies, so this changes no result."""
+    log = read_click_log(spark, table_path(data_dir, "click_log"))
+    if start is not None:
+        log = log.where(F.col("click_ts") >= start)
+    if end is not None:
+        log = log.where(F.col("click_ts") < end)
+    return clean_clicks(log).clicks
 
 
 def predictions(spark: SparkSession, data_dir: str) -> DataFrame:

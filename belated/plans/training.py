@@ -8,8 +8,6 @@ optimiser state, so a stopped job resumes from its last saved epoch.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,15 +37,11 @@ def _save_state(spark: SparkSession, store: str, model: str, version: int, state
     write_models(rows, f"{store}/models")
 
 
-def _load_state(spark: SparkSession, store: str, model: str, version: int,
-                like: TrainState | None = None) -> TrainState:
+def _load_state(spark: SparkSession, store: str, model: str, version: int) -> TrainState:
     stored = read_store(spark, f"{store}/models")
     tensors = load_model(stored, model, version)
     opt = load_model(stored, model + OPTIMIZER_SUFFIX, version)
-    if like is not None and like.spec is not None:
-        state = TrainState(like.heads, like.layout.flatten(tensors), like.m, like.v, 0, like.spec)
-    else:
-        state = TrainState.fresh(tensors)
+    state = TrainState.fresh(tensors)
     state.m, state.v, state.t = opt["adam/m"].copy(), opt["adam/v"].copy(), int(opt["adam/t"][0])
     return state
 
@@ -70,15 +64,13 @@ def fit_epochs(spark: SparkSession, train_rows: DataFrame, start, config: TrainC
         prepared = prepare_rows(train_rows, "train", F.lit(0), [F.lit(0), F.lit(0), F.lit(0)], config)
         prepared.write.mode("overwrite").parquet(rows_path)
     base = spark.read.parquet(rows_path)
-    n = base.count()
-    shards = max(1, math.ceil(n / config.rows_per_task))
-    state = _load_state(spark, store, model, done[-1], init) if done else init
+    state = _load_state(spark, store, model, done[-1]) if done else init
     first = (done[-1] + 1) if done else 1
     for epoch in range(first, epochs + 1):
         order = F.xxhash64(F.lit(seed * 1000 + epoch), "click_id", "emission")
         rows = base.withColumn("step", F.lit(epoch).cast("bigint")).withColumn("o1", order) \
             .withColumn("o2", F.col("click_id")).withColumn("o3", F.col("emission").cast("bigint"))
-        res = run_block(spark, rows, state, config, shards, f"{store}/epochs/epoch={epoch}")
+        res = run_block(spark, rows, state, config, config.shards, f"{store}/epochs/epoch={epoch}")
         state = res.state
         if save_each or epoch == epochs:
             _save_state(spark, store, model, epoch, state)
@@ -142,25 +134,6 @@ def fit_two_head_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
                     "fitted_two_head")
 
 
-def fit_deep_conversion_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deep network (256, 256, 128 hidden units, leaky ReLU then batch
-    normalisation) fitted from a seeded initialisation on dataset_baseline's
-    train rows; versions 1-5 of deep_conversion, one per epoch."""
-    return _fit_job(spark, data_dir, datasets.dataset_baseline, {}, "loss_cross_entropy", None,
-                    "deep_conversion", only_last=False, start=TrainState.deep(1))
-
-
-def fit_gated_two_head_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gated two-head network: a shared trunk, an expert and a shared
-    third layer mixed per head by two learned scalars; in-window and
-    out-of-window heads fitted on dataset_two_head's train rows, embeddings
-    warm-started from the stored two_head model."""
-    warm = load_model(tables.model_params(spark, data_dir), "two_head")
-    start = TrainState.deep(2, gated=True, warm=warm)
-    return _fit_job(spark, data_dir, datasets.dataset_two_head, {}, "loss_two_head_pretrain", None,
-                    "fitted_gated_two_head", start=start)
-
-
 def update_model(spark: SparkSession, samples_df: DataFrame, start: dict[str, np.ndarray], loss: str | None,
                  store: str, model: str, version: int, config: TrainConfig | None = None) -> DataFrame:
     """One warm-started pass over ``samples_df`` in time order
@@ -171,9 +144,7 @@ def update_model(spark: SparkSession, samples_df: DataFrame, start: dict[str, np
     if loss:
         check_heads(loss, start)
         rows = prepare_rows(samples_df, "train", F.lit(0), ["sample_ts", "emission", "click_id"], config)
-        n = samples_df.count()
-        shards = max(1, math.ceil(n / config.rows_per_task))
-        state = run_block(spark, rows, state, config, shards, f"{store}/pass").state
+        state = run_block(spark, rows, state, config, config.shards, f"{store}/pass").state
         tensors = state.tensors()
     else:
         tensors = start

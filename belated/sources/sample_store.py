@@ -1,8 +1,7 @@
 """Prepared samples stored as a table partitioned by sample day.
 
-Writing uses dynamic partition overwrite, so writing the same samples again
-replaces the days they cover and never duplicates rows; reading a day range
-prunes to those partitions.
+Writing replaces the whole table, so no day of an earlier version stays
+behind; reading a day range prunes to those partitions.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ def with_sample_day(samples: DataFrame, ts: str = "sample_ts") -> DataFrame:
 
 
 def write_samples(samples: DataFrame, path: str, ts: str = "sample_ts") -> None:
-    (with_sample_day(samples, ts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (with_sample_day(samples, ts).write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("sample_day").parquet(path))
 
 

@@ -20,12 +20,12 @@ def test_no_training_scores_equal_frozen_model(spark, sf0001, tmp_path):
 
 def test_backtest_resumes_to_identical_scores(spark, sf0001, tmp_path):
     work = str(tmp_path / "bt")
-    first = backtest.run_backtest(spark, sf0001, "fake_negative_weighted", work, rows_per_task=64)
+    first = backtest.run_backtest(spark, sf0001, "fake_negative_weighted", work, steps_per_block=240)
     a = sorted((r["step"], r["click_id"], r["s0"]) for r in first.collect())
-    again = backtest.run_backtest(spark, sf0001, "fake_negative_weighted", work, rows_per_task=64)
+    again = backtest.run_backtest(spark, sf0001, "fake_negative_weighted", work, steps_per_block=240)
     b = sorted((r["step"], r["click_id"], r["s0"]) for r in again.collect())
     assert a == b and len(a) > 0
-    fresh = backtest.run_backtest(spark, sf0001, "fake_negative_weighted", str(tmp_path / "bt2"), rows_per_task=64)
+    fresh = backtest.run_backtest(spark, sf0001, "fake_negative_weighted", str(tmp_path / "bt2"), steps_per_block=240)
     c = sorted((r["step"], r["click_id"], r["s0"]) for r in fresh.collect())
     assert np.allclose([x[2] for x in a], [x[2] for x in c], atol=1e-12)
 
@@ -63,7 +63,7 @@ def test_backtest_calibration_matches_brute_force(spark, sf0001, tmp_path):
         got = backtest.backtest_calibration_job(spark, sf0001, method, work).collect()
         # a second run over the same folder resumes from the written blocks: same scores
         scorer = backtest._preset(presets, params, method)["scorer"]
-        rows = (backtest.run_backtest(spark, sf0001, method, work, save_models=False)
+        rows = (backtest.run_backtest(spark, sf0001, method, work)
                 .select(F.floor(F.col("step") / 24).alias("day"), "click_id", "label",
                         backtest.scorer_probability(scorer).alias("prob")).collect())
         want = _deciles_by_hand(rows)

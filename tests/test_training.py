@@ -194,76 +194,37 @@ def test_sharded_block_averages_and_lowers_loss(spark, tmp_path):
     assert _mean_loss(res.state.tensors(), df) < _mean_loss(start, df)
 
 
-def test_deep_network_learns_an_interaction():
-    """Label = XOR of two one-hot features: a linear model cannot fit it."""
-    from belated.functions.deep import DeepLayout, DeepModel
-
-    rng = np.random.default_rng(4)
-    n = 2048
-    a, b = rng.integers(0, 2, n), rng.integers(0, 2, n)
-    slots = np.zeros((n, 8), dtype=np.int64)
-    slots[:, 0] = a
-    slots[:, 1] = 64 + b
-    for k, off in enumerate([80, 208, 272, 400, 464, 976], start=2):
-        slots[:, k] = off
-    cats = np.full((n, 9), -1)
-    y = (a ^ b).astype(float)
-    layout = DeepLayout(1, (16, 16, 8))
-    model, adam = DeepModel(layout), Adam(lr=0.01)
-    flat = layout.init(0)
-    m, v, t = np.zeros_like(flat), np.zeros_like(flat), 0
-    for epoch in range(30):
-        for lo in range(0, n, 128):
-            lg, cache = model.forward(flat, slots[lo:lo + 128], cats[lo:lo + 128], training=True)
-            _, g = loss_and_grad("loss_cross_entropy", lg, {"label": y[lo:lo + 128]})
-            t = adam.step(flat, model.backward(flat, slots[lo:lo + 128], cats[lo:lo + 128], cache, g, 0.0), m, v, t)
-    logits, _ = model.forward(flat, slots, cats, training=False)
-    accuracy = np.mean((logits[:, 0] > 0) == (y == 1))
-    assert accuracy > 0.95
-
-
-def test_many_shards_average_in_spark_equals_local_average(spark, tmp_path):
-    from belated.operators.training import _average, _average_rows
-
+def test_shards_give_the_same_model_on_any_partitions(spark, tmp_path):
     df = _tiny_rows(spark, n=400, seed=9)
-    start = _start()
     config = TrainConfig(loss="loss_cross_entropy", batch_size=16, lr=0.01)
     rows = prepare_rows(df, "train", F.lit(0), ["sample_ts", "emission", "click_id"], config)
-    res = run_block(spark, rows, TrainState.fresh(start), config, 20, str(tmp_path / "b"))
-    states = spark.read.parquet(str(tmp_path / "b")).where(F.col("kind") == "state")
-    local = _average_rows(states.collect(), 1, None)
-    assert states.count() == 20 and res.rows == 400
-    assert np.allclose(res.state.flat, local.flat, atol=1e-12)
-    assert np.allclose(res.state.m, local.m, atol=1e-12) and np.allclose(res.state.v, local.v, atol=1e-15)
-    assert _average(spark, states, 20, 1).t == local.t
-
-
-def test_many_shards_without_training_rows_keep_the_model(spark, tmp_path):
-    from belated.operators.training import _average
-
+    before, found = spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for partitions, batch in ((1, 10000), (8, 7)):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
+            found.append(run_block(spark, rows, TrainState.fresh(_start()), config, 5, str(tmp_path / str(partitions))))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    one, eight = found
+    assert one.rows == eight.rows == 400 and len(one.losses) == 5
+    assert np.array_equal(one.state.flat, eight.state.flat) and np.array_equal(one.state.v, eight.state.v)
+
+
+def test_test_rows_alone_keep_the_model(spark, tmp_path):
     df = _tiny_rows(spark, n=200, seed=3)
-    start = _start()
     config = TrainConfig(loss="loss_cross_entropy")
     rows = prepare_rows(df, "test", F.lit(0), ["sample_ts", "emission", "click_id"], config)
-    run_block(spark, rows, TrainState.fresh(start), config, 20, str(tmp_path / "b"))
-    states = spark.read.parquet(str(tmp_path / "b")).where(F.col("kind") == "state")
-    assert np.allclose(_average(spark, states, 20, 1).flat, TrainState.fresh(start).flat, atol=1e-15)
-
-
-def test_block_plan_packs_small_steps_and_splits_large_ones():
-    from belated.operators.training import plan_blocks
-
-    counts = {1: 3, 2: 4, 3: 0, 4: 25, 5: 0, 6: 0, 7: 2}
-    assert plan_blocks(counts, list(range(1, 9)), 10) == [([1, 2, 3], 1), ([4], 3), ([5, 6, 7, 8], 1)]
-    # a trailing run of empty steps forms no block
-    assert plan_blocks({1: 25}, [1, 2, 3], 10) == [([1], 3)]
+    state = run_block(spark, rows, TrainState.fresh(_start()), config, 20, str(tmp_path / "b")).state
+    assert np.allclose(state.flat, TrainState.fresh(_start()).flat, atol=1e-15)
 
 
 def test_walk_forward_with_sharded_steps_scores_every_test_row(spark, tmp_path):
     from belated.operators.training import walk_forward
 
     df = _tiny_rows(spark, n=300, seed=8).withColumn("step", (F.col("sample_ts") % 3).cast("bigint"))
-    config = TrainConfig(loss="loss_cross_entropy", batch_size=16, rows_per_task=60)
+    config = TrainConfig(loss="loss_cross_entropy", batch_size=16, shards=3, steps_per_block=2)
     train = prepare_rows(df, "train", "step", ["sample_ts", "emission", "click_id"], config)
     test = prepare_rows(df.where(F.col("sample_ts") % 5 == 0), "test", "step",
                         ["sample_ts", "emission", "click_id"], config)
