@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import os
 import unicodedata
+from array import array
 from functools import cache
 from heapq import heapify, heappop, heappush
 
@@ -28,8 +29,8 @@ WHITE_SPACE = [(9, 13), (32, 32), (0x85, 0x85), (0xA0, 0xA0), (0x1680, 0x1680),
 SPACE, LETTER, NUMBER, OTHER = range(4)
 # English endings that are pre-tokens of their own after an apostrophe.
 ENDINGS_1, ENDINGS_2 = "stmd", ("re", "ve", "ll")
-# Merged pre-tokens that a task remembers, and the bytes of text that it splits at once.
-CACHED, SLICE = 200_000, 1 << 20
+# A task remembers the last CACHED to 2 * CACHED merged pre-tokens, and splits SLICE bytes of text at once.
+CACHED, SLICE = 250_000, 2 << 20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -126,7 +127,8 @@ class Tokenizer:
         self.keys, self.ids = np.zeros(len(keys), np.uint64), np.zeros(len(keys), np.uint32)
         at = self.place(keys)
         self.keys[at], self.ids[at] = keys, list(ranks.values())
-        self.merged: dict[int, list[int]] = {}
+        self.merged: dict[int, bytes] = {}
+        self.older: dict[int, bytes] = {}
 
     def merge(self, piece: bytes) -> list[int]:
         """Token ids of a pre-token: the pair of lowest rank is joined first, from the left."""
@@ -171,20 +173,21 @@ class Tokenizer:
         ids, known = self.ids[slot], self.keys[slot] == keys
         missing = np.flatnonzero(~known)
         if len(self.merged) > CACHED:
-            self.merged.clear()
+            self.merged, self.older = {}, self.merged
         new, one, number = np.unique(keys[missing], return_index=True, return_inverse=True)
         parts = []
         for key, at in zip(new.tolist(), missing[one].tolist()):
             if (part := self.merged.get(key)) is None:
-                part = self.merged[key] = self.merge(data[start[at]:end[at]].tobytes())
+                part = self.older.get(key) or array("I", self.merge(data[start[at]:end[at]].tobytes())).tobytes()
+                self.merged[key] = part
             parts.append(part)
         counts = np.ones(len(start), np.int64)
-        sizes = np.array([len(p) for p in parts], np.int64)
+        sizes = np.array([len(p) // 4 for p in parts], np.int64)
         counts[missing] = sizes[number]
         ids = np.repeat(ids, counts)
         place = np.cumsum(counts) - counts
         if len(missing):
-            every = np.concatenate([np.array(p, np.uint32) for p in parts])
+            every = np.frombuffer(b"".join(parts), np.uint32)
             within = np.arange(counts[missing].sum()) - np.repeat(np.cumsum(counts[missing]) - counts[missing],
                                                                   counts[missing])
             source = np.repeat((np.cumsum(sizes) - sizes)[number], counts[missing]) + within
