@@ -80,9 +80,8 @@ def ship_package(spark: SparkSession) -> None:
 
     Python tasks (``applyInPandas``) unpickle functions from this package, so
     workers need it on their path.  The package is zipped once per Spark
-    context into the shared folder and added with ``addPyFile``; when it is
-    already importable there (installed, or a file system folder that is not
-    local) nothing is done.  Safe to call from several threads at once.
+    context into the shared folder, whatever its file system, and added with
+    ``addPyFile``.  Safe to call from several threads at once.
     """
     with _SHIP_LOCK:
         _ship(spark)
@@ -97,17 +96,17 @@ def _ship(spark: SparkSession) -> None:
 
     here = os.path.dirname(os.path.abspath(__file__))
     base = shared_dir(spark)
-    if "://" in base and not base.startswith("file:"):
-        _SHIPPED.add(key)
-        return
-    folder = os.path.join(base.replace("file:", ""), f"package-{uuid.uuid4().hex[:8]}")
-    os.makedirs(folder, exist_ok=True)
-    target = os.path.join(folder, "belated.zip")
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
-        for root, _, files in os.walk(here):
-            for f in files:
-                if f.endswith(".py") or f.endswith(".sql"):
-                    full = os.path.join(root, f)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(here)))
-    sc.addPyFile(target)
+    with tempfile.TemporaryDirectory() as folder:
+        package = os.path.join(folder, "belated.zip")
+        with zipfile.ZipFile(package, "w", zipfile.ZIP_DEFLATED) as zf:
+            for root, _, files in os.walk(here):
+                for f in files:
+                    if f.endswith(".py") or f.endswith(".sql"):
+                        full = os.path.join(root, f)
+                        zf.write(full, os.path.relpath(full, os.path.dirname(here)))
+        # The shared folder may be in any file system that Spark knows.
+        path = sc._jvm.org.apache.hadoop.fs.Path
+        target = path(f"{base}/package-{uuid.uuid4().hex[:8]}/belated.zip")
+        target.getFileSystem(sc._jsc.hadoopConfiguration()).copyFromLocalFile(path(f"file://{package}"), target)
+    sc.addPyFile(target.toString())
     _SHIPPED.add(key)
