@@ -6,7 +6,7 @@ none of it is a Python UDF.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Lower clip for probabilities before taking a logarithm.
@@ -84,3 +84,12 @@ def count_at_or_below(df, bounds: str, value: Column, out: str, depth: int = 24)
         return F.when(probe.isNotNull() & (probe <= value), pos + size).otherwise(pos)
 
     return df.withColumn(out, F.aggregate(steps, F.lit(0), step))
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join a table of one row per group to ``rows``; a NULL key is a group like any other."""
+    renamed = groups.select(*[F.col(k).alias(f"_of_{k}") for k in keys], *[c for c in groups.columns if c not in keys])
+    same = F.lit(True)
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_of_{k}"))
+    return rows.join(renamed, same, how).drop(*[f"_of_{k}" for k in keys])

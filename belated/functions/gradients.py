@@ -30,6 +30,14 @@ def _ce(y: np.ndarray, x: np.ndarray) -> np.ndarray:
     return y * softplus(-x) + (1.0 - y) * softplus(x)
 
 
+# Forms of the label-corrected loss: whether positives are weighted by their
+# type (seen in time or sent again), and whether the share of fake negatives is
+# estimated with the current model instead of the helper.
+LABEL_CORRECTED = {"loss_label_corrected": (False, False), "loss_label_corrected_typed": (True, False),
+                   "loss_label_corrected_by_model": (False, True),
+                   "loss_label_corrected_typed_by_model": (True, True)}
+
+
 def _weights(name: str, p: np.ndarray, pos: np.ndarray, cols: dict) -> tuple[np.ndarray, np.ndarray]:
     one, zero = np.ones_like(p), np.zeros_like(p)
     if name == "loss_cross_entropy" or name == "loss_delay_probability":
@@ -41,10 +49,13 @@ def _weights(name: str, p: np.ndarray, pos: np.ndarray, cols: dict) -> tuple[np.
     if name == "loss_elapsed_weighted":
         q, t = cols["q"], cols["t"]
         return np.where(pos, 1.0 + q, zero), np.where(pos, zero, (1.0 + q) * t)
-    if name == "loss_label_corrected":
+    if name in LABEL_CORRECTED:
+        typed, by_model = LABEL_CORRECTED[name]
         q, t = cols["q"], cols["t"]
-        z = 1.0 - t
-        return np.where(pos, 2.0 + q, z * q), np.where(pos, zero, (1.0 - z) * (1.0 + q))
+        den = q + 1.0 - p
+        z = np.divide(q, den, out=np.zeros_like(p), where=den != 0) if by_model else 1.0 - t
+        a_pos = np.where(cols["resent"] == 1, one, 1.0 + q) if typed else 2.0 + q
+        return np.where(pos, a_pos, z * q), np.where(pos, zero, (1.0 - z) * (1.0 + q))
     if name == "loss_duplicate_weighted":
         r = cols["r"]
         den = 1.0 - p + r / 2.0
@@ -72,13 +83,14 @@ def _weights(name: str, p: np.ndarray, pos: np.ndarray, cols: dict) -> tuple[np.
 SINGLE_HEAD = {"loss_cross_entropy", "loss_delay_probability", "loss_fake_negative_weighted",
                "loss_fake_negative_corrected", "loss_elapsed_weighted", "loss_label_corrected",
                "loss_duplicate_weighted", "loss_duplicate_weighted_ratios", "loss_duplicate_corrected",
-               "loss_real_negative_weighted"}
+               "loss_real_negative_weighted", *LABEL_CORRECTED}
 TWO_HEAD = {"loss_exponential_delay", "loss_tn_dp", "loss_two_head_pretrain", "loss_two_head_corrected"}
 # Extra per-row inputs each loss reads, besides the logits.
 LOSS_INPUTS = {
     "loss_cross_entropy": ["label"], "loss_delay_probability": ["label"],
     "loss_fake_negative_weighted": ["label"], "loss_fake_negative_corrected": ["label"],
-    "loss_elapsed_weighted": ["label", "q", "t"], "loss_label_corrected": ["label", "q", "t"],
+    "loss_elapsed_weighted": ["label", "q", "t"],
+    **{name: ["label", "q", "t"] + (["resent"] if typed else []) for name, (typed, _) in LABEL_CORRECTED.items()},
     "loss_duplicate_weighted": ["label", "r"], "loss_duplicate_weighted_ratios": ["label", "r"],
     "loss_duplicate_corrected": ["label", "r", "t"],
     "loss_real_negative_weighted": ["label", "q"],

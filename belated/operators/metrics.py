@@ -27,7 +27,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from belated.functions.expr import (clip_prob, count_at_or_below, neg_log_one_minus_sigmoid, neg_log_sigmoid,
+from belated.functions.expr import (clip_prob, count_at_or_below, join_groups, neg_log_one_minus_sigmoid, neg_log_sigmoid,
                                    sigmoid)
 
 HASH_SCALE = 1 << 30
@@ -63,7 +63,7 @@ def curve_metrics(df: DataFrame, keys: list[str], score: str, label: str = "labe
     part = keys + ["_bucket"]
     pick = F.pmod(F.xxhash64(F.col("_s")), F.lit(HASH_SCALE)) < F.lit(max(1, HASH_SCALE // rows_per_bucket))
     bounds = g.where(pick).groupBy(*keys).agg(F.array_sort(F.collect_list("_s")).alias("_bounds"))
-    gb = count_at_or_below(g.join(bounds, keys, "left"), "_bounds", F.col("_s"), "_bucket") \
+    gb = count_at_or_below(join_groups(g, bounds, keys, "left"), "_bounds", F.col("_s"), "_bucket") \
         .drop("_bounds")
     run = Window.partitionBy(*part).orderBy(F.col("_s").desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
@@ -79,7 +79,7 @@ def curve_metrics(df: DataFrame, keys: list[str], score: str, label: str = "labe
                .withColumn("_P", F.sum("_bp").over(whole))
                .withColumn("_N", F.sum("_bn").over(whole))
                .select(*part, "_tp0", "_fp0", "_P", "_N"))
-    joined = local.join(offsets, part)
+    joined = join_groups(local, offsets, part)
     tp = F.col("_tp0") + F.col("_tp")
     fp = F.col("_fp0") + F.col("_fp")
     pos, neg = F.col("pos"), F.col("neg")

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from belated.functions.expr import count_at_or_below
+from belated.functions.expr import count_at_or_below, join_groups
 from belated.operators.symbols import HOUR
 
 HASH_SCALE = 1 << 30
+# Bits of a shuffle key that number its range: 65,536 ranges at every size.
+RANGE_BITS = 16
 
 
 def tumbling_slices(samples: DataFrame, width: int = HOUR, ts: str = "sample_ts",
@@ -30,22 +32,28 @@ def distributed_rank(df: DataFrame, partition: list[str], order: list[str], name
     """
     key = F.struct(*[F.col(c) for c in order])
     keyed = df.withColumn("_key", key)
-    part = list(partition) + ["_bucket"]
     pick = F.pmod(F.xxhash64(*[F.col(c) for c in order]), F.lit(HASH_SCALE)) < \
         F.lit(max(1, HASH_SCALE // rows_per_bucket))
     sampled = keyed.where(pick)
     bounds = (sampled.groupBy(*partition) if partition else sampled.groupBy()) \
         .agg(F.array_sort(F.collect_list("_key")).alias("_bounds"))
-    with_b = keyed.join(bounds, partition, "left") if partition else keyed.crossJoin(bounds)
-    bucketed = count_at_or_below(with_b, "_bounds", F.col("_key"), "_bucket").drop("_bounds")
+    with_b = join_groups(keyed, bounds, partition, "left")
+    bucketed = count_at_or_below(with_b, "_bounds", F.col("_key"), "_bucket").drop("_bounds", "_key")
+    return rank_in_ranges(bucketed, partition, order, name)
+
+
+def rank_in_ranges(bucketed: DataFrame, partition: list[str], order: list[str], name: str = "rank") -> DataFrame:
+    """Exact 1-based rank by ``order`` within ``partition`` of rows whose
+    ``_bucket`` numbers ranges of that order."""
+    part = list(partition) + ["_bucket"]
     local = bucketed.withColumn("_local", F.row_number().over(
         Window.partitionBy(*part).orderBy(*[F.col(c) for c in order])))
     sizes = bucketed.groupBy(*part).agg(F.count(F.lit(1)).alias("_size"))
     below = Window.partitionBy(*partition).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(below), F.lit(0))).drop("_size")
-    return (local.join(offsets, part)
+    return (join_groups(local, offsets, part)
             .withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint"))
-            .drop("_key", "_bucket", "_local", "_offset"))
+            .drop("_bucket", "_local", "_offset"))
 
 
 def ordered_batches(sliced: DataFrame, batch_size: int = 1024) -> DataFrame:
@@ -66,12 +74,14 @@ def seeded_shuffle(rows: DataFrame, key_cols: list[str], seed: int = 0, within:
     """position = 0..N-1, a permutation fixed by the seed and the key values.
 
     The order is by (hash(seed, keys), keys) - the same on any partitioning,
-    file order or cluster - and ranked exactly without a single-task sort.
+    file order or cluster - and ranked exactly without a single-task sort: the
+    hash is uniform, so its highest bits cut the rows into even ranges.
     With ``within`` (for example a slice id) each group is shuffled on its
     own and positions restart at 0 per group.
     """
     keyed = rows.withColumn("_h", shuffle_key(seed, key_cols))
-    ranked = distributed_rank(keyed, list(within or []), ["_h"] + key_cols, name="_r")
+    ranges = keyed.withColumn("_bucket", F.shiftright("_h", 64 - RANGE_BITS))
+    ranked = rank_in_ranges(ranges, list(within or []), ["_h"] + key_cols, name="_r")
     return ranked.withColumn("position", (F.col("_r") - F.lit(1)).cast("bigint")).drop("_h", "_r")
 
 

@@ -74,7 +74,7 @@ def validate_presets_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def policy_samples(enc: DataFrame, policy: str | None, obs_window: float, attr_window: float | None,
-                   keep: list[str]) -> DataFrame:
+                   keep: list[str], available: bool = False) -> DataFrame:
     """Training rows of a policy with the columns its loss reads."""
     s = Symbols(obs_window, attr_window)
     if policy == "attribute_labels":
@@ -84,8 +84,8 @@ def policy_samples(enc: DataFrame, policy: str | None, obs_window: float, attr_w
         return labels.survival_labels(enc).join(enc.select("click_id", *keep), "click_id") \
             .withColumn("emission", F.lit(1))
     if policy == "samples_horizon":
-        return samples.samples_horizon(enc, obs_window, keep=keep)
-    return samples.POLICIES[policy](enc, obs_window, attr_window, keep=keep)
+        return samples.samples_horizon(enc, obs_window, keep=keep, available=available)
+    return samples.POLICIES[policy](enc, obs_window, attr_window, keep=keep, available=available)
 
 
 # Policies whose rows can be stamped later than both click and conversion:
@@ -121,33 +121,43 @@ TWO_HEAD_METHOD = {"method": "two_head", "policy": "samples_two_head", "loss": "
 
 
 def run_backtest(spark: SparkSession, data_dir: str, method: str | dict, work: str | None = None,
-                 shards: int = TrainConfig.shards, steps_per_block: int = TrainConfig.steps_per_block) -> DataFrame:
+                 shards: int = TrainConfig.shards, steps_per_block: int = TrainConfig.steps_per_block,
+                 train_by: str = "sample_ts", models: dict | None = None) -> DataFrame:
     """Walk-forward scores of one method - a preset name or a preset row as a
     dict: rows (step, click_id, s0, s1, label, in_label) for every test click
-    of hours 721..1439, written under ``work``."""
+    of hours 721..1439, written under ``work``.
+
+    ``train_by="available_ts"`` trains on each sample only in the hour in which
+    its label is known.  ``models`` holds tensors to use in place of the stored
+    models of these names.
+    """
+    known = train_by == "available_ts"
+    models = models or {}
     params = tables.model_params(spark, data_dir)
     preset = dict(method) if isinstance(method, dict) else _preset(tables.presets(spark, data_dir), params, method)
     work = work or run_dir(spark, f"backtest-{preset['method']}")
     obs = float(preset["obs_window_hours"]) * HOUR
     attr = None if preset["attr_window_days"] is None else float(preset["attr_window_days"]) * DAY
-    start = load_model(params, preset["start_model"])
+    start = models.get(preset["start_model"]) or load_model(params, preset["start_model"])
     check_heads(preset["loss"], start)
     config = TrainConfig(loss=preset["loss"], lr=float(preset["learning_rate"]), shards=shards,
                          steps_per_block=steps_per_block)
     lag = {"W": attr or 0, "C": obs}.get(POLICY_LAG.get(preset["policy"], ""), 0)
+    if known:
+        lag = max(obs, attr or 0)
     log = read_click_log(spark, table_path(data_dir, "click_log"))
     in_range = clean_clicks(log.where(range_filter(FIRST_STEP * HOUR, (LAST_STEP + 2) * HOUR, lag))).clicks
     scaling = tables.scaling(spark, data_dir)
     enc = encode_clicks(in_range, scaling, keep=["click_id", "click_ts", "conv_ts"])
-    helpers = {h: load_model(params, h) for h in preset["helpers"]}
+    helpers = {h: models.get(h) or load_model(params, h) for h in preset["helpers"]}
     helper_cols = helper_columns(helpers)
     enc_h = enc.select("*", *helper_cols)
     keep = ["slots", "cat_buckets"] + [c for c in ("t", "q", "r") if c in enc_h.columns]
-    step = F.floor(F.col("sample_ts") / F.lit(HOUR))
-    train = (policy_samples(enc_h, preset["policy"], obs, attr, keep) if preset["loss"]
+    step = F.floor(F.col(train_by) / F.lit(HOUR))
+    train = (policy_samples(enc_h, preset["policy"], obs, attr, keep, known) if preset["loss"]
              else enc_h.limit(0).select("click_id", *keep, F.lit(1).alias("emission"),
-                                        F.col("click_ts").alias("sample_ts")))
-    train = train.withColumn("_step", step).where((F.col("_step") >= FIRST_STEP) & (F.col("_step") <= LAST_STEP))
+                                        F.col("click_ts").alias("sample_ts"), F.col("click_ts").alias("available_ts")))
+    train = train.withColumn("resent", as_int(F.col("emission") > 1)).withColumn("_step", step).where((F.col("_step") >= FIRST_STEP) & (F.col("_step") <= LAST_STEP))
     test = enc_h.withColumn("_step", F.floor(F.col("click_ts") / F.lit(HOUR))).where(
         (F.col("_step") >= FIRST_STEP + 1) & (F.col("_step") <= LAST_STEP + 1)).withColumn("emission", F.lit(1))
     rows = prepare_rows(train, "train", "_step", ["sample_ts", "emission", "click_id"], config).unionByName(
@@ -210,41 +220,47 @@ def backtest_calibration_job(spark: SparkSession, data_dir: str, method: str = "
     return report.select(F.lit(method).alias("method"), "day", "bin", "n", "mean_prob", "observed_rate", "gap")
 
 
-def backtest_job(spark: SparkSession, data_dir: str, method: str = "fake_negative_weighted") -> DataFrame:
-    """Walk-forward report of one single-head preset."""
+def backtest_job(spark: SparkSession, data_dir: str, method: str = "fake_negative_weighted",
+                 work: str | None = None) -> DataFrame:
+    """Walk-forward report of one single-head preset; the same ``work`` folder resumes a stopped run."""
     params = tables.model_params(spark, data_dir)
     preset = _preset(tables.presets(spark, data_dir), params, method)
-    report = hourly_report(run_backtest(spark, data_dir, method), preset["scorer"])
+    report = hourly_report(run_backtest(spark, data_dir, method, work), preset["scorer"])
     return report.select(F.lit(method).alias("method"), "hour", "n", "auc", "pr_auc", "log_loss",
                          "cum_auc", "cum_pr_auc", "cum_log_loss")
 
 
-def backtest_two_head_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def backtest_two_head_job(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Walk-forward report of the two-head method (two-head samples with C = 1
     hour and W = 1 day, the corrected two-head loss, start model two_head):
     areas of p_in + p_out, ROC area of the in-window head, clipped log loss of
     the sum."""
-    report = hourly_report(run_backtest(spark, data_dir, TWO_HEAD_METHOD), TWO_HEAD_SCORER)
+    report = hourly_report(run_backtest(spark, data_dir, TWO_HEAD_METHOD, work), TWO_HEAD_SCORER)
     return report.select("hour", "n", "auc", "pr_auc", "auc_in", "log_loss", "cum_auc", "cum_pr_auc")
 
 
+def final_metrics(report: DataFrame) -> DataFrame:
+    """One row: the test rows of an hourly report and its last running means."""
+    last = Window.orderBy(F.col("hour").desc())
+    return (report.withColumn("_r", F.row_number().over(last))
+             .groupBy().agg(F.sum("n").alias("test_rows"),
+                            F.max(F.when(F.col("_r") == 1, F.col("cum_auc"))).alias("cum_auc"),
+                            F.max(F.when(F.col("_r") == 1, F.col("cum_pr_auc"))).alias("cum_pr_auc"),
+                            F.max(F.when(F.col("_r") == 1, F.col("cum_log_loss"))).alias("cum_log_loss"))
+            .withColumn("test_rows", F.coalesce("test_rows", F.lit(0)).cast("bigint")))
+
+
 def _final_row(spark: SparkSession, data_dir: str, row, work: str) -> DataFrame:
     """Backtest one preset (eager: the walk-forward blocks run and are written)
     and return its one-row summary (lazy) over the written scores."""
     scores = run_backtest(spark, data_dir, row["method"], f"{work}/{row['method']}")
-    report = hourly_report(scores, row["scorer"])
-    last = Window.orderBy(F.col("hour").desc())
-    final = (report.withColumn("_r", F.row_number().over(last))
-             .groupBy().agg(F.count(F.lit(1)).alias("_hours_scored"), F.sum("n").alias("test_rows"),
-                            F.max(F.when(F.col("_r") == 1, F.col("cum_auc"))).alias("cum_auc"),
-                            F.max(F.when(F.col("_r") == 1, F.col("cum_pr_auc"))).alias("cum_pr_auc"),
-                            F.max(F.when(F.col("_r") == 1, F.col("cum_log_loss"))).alias("cum_log_loss")))
+    final = final_metrics(hourly_report(scores, row["scorer"]))
     return final.select(F.lit(row["method"]).alias("method"),
                         F.lit(LAST_STEP - FIRST_STEP + 1).cast("bigint").alias("hours"),
                         F.col("test_rows").cast("bigint"), "cum_auc", "cum_pr_auc", "cum_log_loss")
 
 
-def _valid_presets(spark: SparkSession, data_dir: str, methods: list[str] | None) -> list:
+def valid_presets(spark: SparkSession, data_dir: str, methods: list[str] | None) -> list:
     """Rows of the valid presets (all, or the named ones), by method name;
     invalid ones are logged and skipped."""
     presets = tables.presets(spark, data_dir)
@@ -260,7 +276,7 @@ def _valid_presets(spark: SparkSession, data_dir: str, methods: list[str] | None
     return valid
 
 
-def _side_by_side(rows: list, run, parallel: int) -> list:
+def side_by_side(rows: list, run, parallel: int) -> list:
     """``run(row)`` for every preset row, up to ``parallel`` at once from
     driver threads.  Presets are independent, and a walk-forward block is one
     task per shard, so running several keeps the executors busy instead of
@@ -276,9 +292,9 @@ def compare_methods_job(spark: SparkSession, data_dir: str, parallel: int = 4,
     the lower rank).  Up to ``parallel`` presets run side by side; each writes
     to its own folder, and its scores do not depend on what runs beside it.
     """
-    valid = _valid_presets(spark, data_dir, methods)
+    valid = valid_presets(spark, data_dir, methods)
     work = run_dir(spark, "compare")
-    results = _side_by_side(valid, lambda r: _final_row(spark, data_dir, r, work), parallel)
+    results = side_by_side(valid, lambda r: _final_row(spark, data_dir, r, work), parallel)
     table = results[0]
     for r in results[1:]:
         table = table.unionByName(r)
@@ -295,9 +311,9 @@ def compare_calibration_job(spark: SparkSession, data_dir: str, parallel: int =
     the mean predicted probability against the observed conversion rate, so
     the corrections can be compared on how much fake-negative bias each
     removes over time."""
-    valid = _valid_presets(spark, data_dir, methods)
+    valid = valid_presets(spark, data_dir, methods)
     work = run_dir(spark, "calibration")
-    parts = _side_by_side(valid, lambda r: backtest_calibration_job(spark, data_dir, r["method"],
+    parts = side_by_side(valid, lambda r: backtest_calibration_job(spark, data_dir, r["method"],
                                                                      f"{work}/{r['method']}"), parallel)
     table = parts[0]
     for r in parts[1:]:

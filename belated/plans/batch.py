@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from belated.functions.expr import sigmoid, softplus
 from belated.operators import datasets, labels, losses, metrics, reports, samples, slicing
-from belated.operators.features import (assemble_features, bucketize, hash_bucket, impute_features,
-                                        minmax_scale)
+from belated.operators.features import bucketize, hash_bucket, impute_features, minmax_scale
 from belated.operators.scoring import attach_importance_weights, score, score_two_head
 from belated.operators.symbols import HOUR, Symbols, as_int, emit
 from belated.plans import tables
@@ -93,9 +92,7 @@ def hash_bucket_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assemble_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per click: the 8 active one-hot slots and the 9 category buckets."""
-    c = tables.clicks(spark, data_dir)
-    b = bucketize(minmax_scale(impute_features(c), tables.scaling(spark, data_dir)))
-    return assemble_features(b, hash_bucket(c))
+    return tables.encoded_clicks(spark, data_dir, keep=["click_id"])
 
 
 # --- labels ------------------------------------------------------------------
@@ -158,6 +155,23 @@ samples_move_delayed_job = _policy_job("samples_move_delayed")
 samples_horizon_job = _policy_job("samples_horizon")
 
 
+AVAILABILITY_POLICIES = ["window_only", "fake_negative", "elapsed", "elapsed_true_label", "duplicate_all",
+                         "duplicate_at_click", "wait_and_confirm", "horizon"]
+
+
+def sample_availability_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per policy, when each sample could first have been used: once its time has come and its label is known.
+
+    A backtest that trains on samples before that time looks ahead."""
+    clicks = tables.clicks(spark, data_dir)
+    out = None
+    for policy in AVAILABILITY_POLICIES:
+        rows = samples.POLICIES[f"samples_{policy}"](clicks, available=True).select(
+            F.lit(policy).alias("policy"), "click_id", "emission", "sample_ts", "available_ts", "label")
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
 # --- datasets ------------------------------------------------------------------
 
 def _dataset_job(fn):
@@ -350,6 +364,43 @@ def conversion_rate_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "day", "clicks", "conversions", "early_conversions", "rate")
 
 
+EXPERIMENT_BASELINE = "pretrain"
+
+
+def experiment_readout_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each served model against the baseline's scores of the same clicks.
+
+    The gain in log loss comes with its standard error over the pairs; a model
+    scores by the rule of its preset, and models without one are left out.
+    Pairs meet by click id; aggregates are combined before they move."""
+    c = tables.with_label(tables.clicks(spark, data_dir)).select("click_id", "label")
+    scorers = tables.presets(spark, data_dir).select(F.col("method").alias("model"), "scorer").distinct()
+    logged = tables.predictions(spark, data_dir).join(scorers, "model")
+    one = F.col("logit")
+    prob = (F.when(F.col("scorer") == "score", sigmoid(one))
+            .when(F.col("scorer") == "calibrate_fake_negative", metrics.calibrate_fake_negative(one))
+            .when(F.col("scorer") == "score_two_head", sigmoid(F.col("in_logit")) + sigmoid(F.col("out_logit"))))
+    scored = logged.select("click_id", "model", prob.alias("prob")).where("prob IS NOT NULL").join(c, "click_id") \
+        .withColumn("loss", metrics.log_loss_term_from_prob(F.col("label"), F.col("prob")))
+    base = scored.where(F.col("model") == EXPERIMENT_BASELINE).select(
+        "click_id", F.col("prob").alias("base_prob"), F.col("loss").alias("base_loss"))
+    pairs = scored.where(F.col("model") != EXPERIMENT_BASELINE).join(base, "click_id")
+    gain = F.col("base_loss") - F.col("loss")
+    losses_ = pairs.groupBy("model").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("label").cast("bigint").alias("positives"),
+        F.avg("loss").alias("log_loss"), F.avg("base_loss").alias("base_log_loss"),
+        (F.stddev_samp(gain) / F.sqrt(F.count(F.lit(1)))).alias("gain_se"))
+    both = emit(pairs, ["model", "label"], [
+        {"_keep": F.lit(True), "side": F.lit("model"), "p": F.col("prob")},
+        {"_keep": F.lit(True), "side": F.lit("base"), "p": F.col("base_prob")}])
+    areas = metrics.curve_metrics(both, ["model", "side"], "p").groupBy("model").agg(
+        F.max(F.when(F.col("side") == "model", F.col("auc"))).alias("auc"),
+        F.max(F.when(F.col("side") == "base", F.col("auc"))).alias("base_auc"))
+    return losses_.join(areas, "model").select(
+        "model", "n", "positives", "log_loss", "base_log_loss",
+        (F.col("base_log_loss") - F.col("log_loss")).alias("gain"), "gain_se", "auc", "base_auc")
+
+
 # --- scoring with stored models ---------------------------------------------------------
 
 def score_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,7 +86,8 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def _fit_job(spark: SparkSession, data_dir: str, dataset_fn, target_map: dict, loss: str, start_model: str | None,
              out_model: str, start_version: int | None = None, only_last: bool = True, where=None,
-             start=None) -> DataFrame:
+             start=None, work: str | None = None) -> DataFrame:
+    """Fit ``out_model`` and return its last epoch (or all of them); the same ``work`` folder resumes a stopped fit."""
     if start is None:
         start = load_model(tables.model_params(spark, data_dir), start_model, start_version)
     enc = tables.encoded_clicks(spark, data_dir, keep=["click_id", "click_ts", "conv_ts"])
@@ -95,7 +96,7 @@ def _fit_job(spark: SparkSession, data_dir: str, dataset_fn, target_map: dict, l
     if where is not None:
         rows = rows.where(where)
     rows = rows.select("*", *[F.col(src).alias(dst) for dst, src in target_map.items()])
-    store = run_dir(spark, f"fit-{out_model}")
+    store = work or run_dir(spark, f"fit-{out_model}")
     config = TrainConfig(loss=loss)
     fit_epochs(spark, rows, start, config, store, out_model)
     out = read_store(spark, f"{store}/models").where(F.col("model") == out_model)
@@ -104,34 +105,34 @@ def _fit_job(spark: SparkSession, data_dir: str, dataset_fn, target_map: dict, l
     return out
 
 
-def fit_conversion_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_conversion_model_job(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Pretrain on dataset_baseline train rows (true labels), from pretrain
     version 1; versions 1-5 of fitted_pretrain, one per epoch."""
     return _fit_job(spark, data_dir, datasets.dataset_baseline, {}, "loss_cross_entropy", "pretrain",
-                    "fitted_pretrain", start_version=1, only_last=False)
+                    "fitted_pretrain", start_version=1, only_last=False, work=work)
 
 
-def fit_tn_dp_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_tn_dp_model_job(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Helper with (tn, dp) heads on dataset_tn_dp train rows."""
-    return _fit_job(spark, data_dir, datasets.dataset_tn_dp, {}, "loss_tn_dp", "tn_dp_helper", "fitted_tn_dp")
+    return _fit_job(spark, data_dir, datasets.dataset_tn_dp, {}, "loss_tn_dp", "tn_dp_helper", "fitted_tn_dp", work=work)
 
 
-def fit_delay_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_delay_model_job(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Helper predicting late conversion among converters."""
     return _fit_job(spark, data_dir, datasets.dataset_delay_given_conversion, {"label": "dp"},
-                    "loss_delay_probability", "delay_helper", "fitted_delay")
+                    "loss_delay_probability", "delay_helper", "fitted_delay", work=work)
 
 
-def fit_exponential_delay_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_exponential_delay_model_job(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Conversion logit and delay rate on dataset_survival train rows."""
     return _fit_job(spark, data_dir, datasets.dataset_survival, {}, "loss_exponential_delay",
-                    "exponential_delay", "fitted_exponential_delay")
+                    "exponential_delay", "fitted_exponential_delay", work=work)
 
 
-def fit_two_head_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_two_head_model_job(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """In-window and out-of-window heads on dataset_two_head train rows."""
     return _fit_job(spark, data_dir, datasets.dataset_two_head, {}, "loss_two_head_pretrain", "two_head",
-                    "fitted_two_head")
+                    "fitted_two_head", work=work)
 
 
 def update_model(spark: SparkSession, samples_df: DataFrame, start: dict[str, np.ndarray], loss: str | None,
@@ -163,11 +164,12 @@ def update_model_job(spark: SparkSession, data_dir: str, loss: str | None = "los
     return update_model(spark, rows, start, loss, run_dir(spark, "update"), "updated", 1)
 
 
-def pretrain_job(spark: SparkSession, data_dir: str, epochs: int = 5) -> DataFrame:
+def pretrain_job(spark: SparkSession, data_dir: str, epochs: int = 5, work: str | None = None) -> DataFrame:
     """Whole pretraining: clean the log (quarantine kept), scale on the train
     rows, encode, build dataset_baseline, fit 5 epochs from pretrain v1 and
-    report each epoch's test ROC area and log loss."""
-    work = run_dir(spark, "pretrain")
+    report each epoch's test ROC area and log loss.  The same ``work`` folder
+    resumes a stopped job after its last saved epoch."""
+    work = work or run_dir(spark, "pretrain")
     log = read_click_log(spark, table_path(data_dir, "click_log"))
     cleaned = clean_clicks(log)
     cleaned.quarantine.write.mode("overwrite").parquet(f"{work}/quarantine")

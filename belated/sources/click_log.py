@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from belated.session import run_dir
+
 NUM_COLS = [f"num_{k}" for k in range(8)]
 CAT_COLS = [f"cat_{k}" for k in range(9)]
 
@@ -48,19 +50,20 @@ def read_click_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CLICK_LOG_SCHEMA).parquet(path)
 
 
-def read_click_log_tsv(spark: SparkSession, path: str) -> DataFrame:
+def read_click_log_tsv(spark: SparkSession, path: str, table: str | None = None) -> DataFrame:
     """Read a headerless tab-separated click log (19 positional fields).
 
     Empty fields, numeric or categorical, are read as NULL, so
     ``impute_features`` treats both file forms alike.  The log has no click
-    id, so the id is a 64-bit hash of all 19 fields: the same on every re-read
-    and every recomputation of a lost task, and equal for exact copies, which
-    ``clean_clicks`` then counts once.
+    id, and equal lines are separate clicks, so each line is numbered and the
+    numbered log is written once, to the new folder ``table`` (default: one
+    under the shared folder).  Keep that table to keep the ids.
     """
     raw = (spark.read.schema(TSV_SCHEMA).option("sep", "\t").option("header", "false")
            .option("mode", "PERMISSIVE").csv(path))
-    ident = F.xxhash64(*[F.col(c) for c in TSV_SCHEMA.fieldNames()])
-    return raw.select(ident.alias("click_id"), *TSV_SCHEMA.fieldNames())
+    table = table or f"{run_dir(spark, 'click-log')}/numbered"
+    raw.select(F.monotonically_increasing_id().alias("click_id"), *TSV_SCHEMA.fieldNames()).write.parquet(table)
+    return read_click_log(spark, table)
 
 
 def clean_clicks(log: DataFrame) -> CleanClicks:

@@ -63,6 +63,41 @@ def test_policy_rows(clicks, policy):
     assert _render(df, FLAGS.get(policy, [])) == EXPECTED[policy]
 
 
+# When the label of each row is known, for clicks 1 (never converts), 2 (early), 4 (late) and 6 (after W).
+AVAILABLE = {
+    "samples_window_only": "3700|800|4000|4200",
+    "samples_fake_negative": "100|200 800|400 4001|600",
+    "samples_elapsed": "3700|800|4000 4001|4200",
+    "samples_elapsed_flagged": "3700|800|4000 4001|4200",
+    "samples_elapsed_true_label": "86500|800|4001 4001|87000",
+    "samples_two_head": "3700|800|4000 4001|4200",
+    "samples_duplicate_all": "3700 86500|800 800|4000 4001|4200 87000",
+    "samples_duplicate_at_conversion": "3700 86500|800 800|4000 4001|4200 100000",
+    "samples_duplicate_at_click": "3700 86500|800 800|4000 4001|4200 87000",
+    "samples_wait_and_confirm": "3700 86500|3800|4000 4001|4200 100000 87000",
+    "samples_move_delayed": "86500|86600|4001|100000",
+    "samples_horizon": "86500|800|4001|87000 100000",
+}
+
+
+@pytest.mark.parametrize("policy", sorted(AVAILABLE))
+def test_when_labels_are_known(clicks, policy):
+    fn = samples.POLICIES[policy]
+
+    def rows(df):
+        return (fn(df, C, available=True) if policy == "samples_horizon" else fn(df, C, W, available=True)).collect()
+
+    found = sorted((r["click_id"], r["emission"], r["available_ts"]) for r in rows(clicks))
+    assert "|".join(" ".join(str(t) for c, _, t in found if c == i) for i in (1, 2, 4, 6)) == AVAILABLE[policy]
+    if policy in ("samples_duplicate_at_conversion", "samples_move_delayed"):
+        return  # their sample times look ahead themselves
+    for time in (800, 3900, 4001, 90000, 172800):
+        past = clicks.withColumn("conv_ts", F.when(F.col("conv_ts") <= time, F.col("conv_ts")))
+        known = lambda found: {(r["click_id"], r["emission"], r["sample_ts"], r["label"]) for r in found
+                               if r["available_ts"] <= time}
+        assert known(rows(clicks)) <= known(rows(past))
+
+
 def test_policy_row_counts(clicks):
     counts = {p: samples.POLICIES[p](clicks, C, W).count() for p in EXPECTED if p != "samples_horizon"}
     assert counts["samples_fake_negative"] == 17 and counts["samples_duplicate_all"] == 20

@@ -6,7 +6,7 @@ import pytest
 from belated.operators import metrics
 from belated.operators.scoring import score_linear
 from belated.plans import tables, training
-from belated.plans.fit_checks import as_tensors, training_loss, update_training_loss
+from fit_checks import as_tensors, training_loss, update_training_loss
 from belated.sources.model_store import load_model
 from pyspark.sql import functions as F
 

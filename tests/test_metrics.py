@@ -131,3 +131,15 @@ def test_seeded_shuffle_within_groups(spark):
     out = slicing.seeded_shuffle(df, ["click_id"], 3, within=["slice_id"]).collect()
     for g in range(3):
         assert sorted(r["position"] for r in out if r["slice_id"] == g) == list(range(30))
+
+
+def test_null_is_a_group_like_any_other(spark):
+    data = [(None if i % 2 else "a", float(i % 7), int(i % 3 == 0), i) for i in range(60)]
+    df = spark.createDataFrame(data, "model string, prob double, label int, click_id long")
+    got = {r["model"]: r["auc"] for r in metrics.curve_metrics(df, ["model"], "prob", rows_per_bucket=2).collect()}
+    assert got == {k: pytest.approx(_brute_auc([(p, y) for m, p, y, _ in data if m == k])) for k in (None, "a")}
+    ranked = slicing.distributed_rank(df, ["model"], ["prob", "click_id"], rows_per_bucket=5)
+    assert sorted(r["rank"] for r in ranked.where("model IS NULL").collect()) == list(range(1, 31))
+    shuffled = slicing.seeded_shuffle(df, ["click_id"], within=["model"])
+    assert sorted(r["position"] for r in shuffled.where("model IS NULL").collect()) == list(range(30))
+    assert "collect_list" not in shuffled._jdf.queryExecution().toString()

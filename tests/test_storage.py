@@ -61,15 +61,14 @@ def test_tsv_log_reads_and_cleans(spark, tmp_path):
     assert row["num_1"] is None and row["cat_1"] is None
 
 
-def test_tsv_ids_are_stable_and_copies_merge(spark, tmp_path):
+def test_equal_log_lines_are_separate_clicks(spark, tmp_path):
     # Made-up log lines for the test; the second line is an exact copy.
     line = "100\t500\t1.5\t2\t3\t4\t5\t6\t7\t8\tab\tx\tc\td\te\tf\tg\th\ti"
     path = tmp_path / "log.tsv"
     path.write_text("\n".join([line, line, line.replace("100", "101", 1)]) + "\n")
-    first = sorted(r["click_id"] for r in read_click_log_tsv(spark, str(path)).collect())
-    again = sorted(r["click_id"] for r in read_click_log_tsv(spark, str(path)).repartition(3).collect())
-    assert first == again
-    assert clean_clicks(read_click_log_tsv(spark, str(path))).clicks.count() == 2
+    log = read_click_log_tsv(spark, str(path))
+    assert sorted(log.collect()) == sorted(log.repartition(3).collect())
+    assert clean_clicks(log).clicks.count() == 3
 
 
 class _Conf(dict):
