@@ -30,7 +30,7 @@ SPACE, LETTER, NUMBER, OTHER = range(4)
 # English endings that are pre-tokens of their own after an apostrophe.
 ENDINGS_1, ENDINGS_2 = "stmd", ("re", "ve", "ll")
 # A task remembers the last CACHED to 2 * CACHED merged pre-tokens, and splits SLICE bytes of text at once.
-CACHED, SLICE = 250_000, 2 << 20
+CACHED, SLICE = 250_000, 1 << 19
 
 
 def read_ranks(path: str) -> dict[bytes, int]:

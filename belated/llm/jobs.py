@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from belated.llm.bpe import decode_tokens, encode_texts
+from belated.llm.columns import stored
 from belated.llm.contamination import find_contamination
 from belated.llm.exact import deduplicate
 from belated.llm.html import extract_text
@@ -47,7 +48,8 @@ def similar_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenize_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's tokens and of the text that they decode to."""
-    encoded = encode_texts(read_table(spark, data_dir, "documents"), keep=["doc_id"])
+    # Written in between, so that no task runs an encoding and a decoding worker at once.
+    encoded = stored(encode_texts(read_table(spark, data_dir, "documents"), keep=["doc_id"]), "encoded")
     return decode_tokens(encoded).select(
         "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -43,7 +43,8 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def to_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its text."""
-    tokens = decode_tokens(encode_texts(docs, keep=["doc_id", "text"]))
+    # Written in between, so that no task runs an encoding and a decoding worker at once.
+    tokens = decode_tokens(stored(encode_texts(docs, keep=["doc_id", "text"]), "encoded"))
     same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return tokens.select("doc_id", "n_tokens", "token_ids", same.alias("restored"))
 
