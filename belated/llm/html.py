@@ -36,7 +36,11 @@ OUTSIDE_NAMES = {
     "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "notices", "pagination",
     "popup", "promo", "promoted", "related", "replies", "respond", "search", "share", "sharing", "sidebar", "social",
     "sponsor", "sponsored", "subscribe", "widget"}
+# With one of these, as in has-sidebar or comment-open, a name tells of the page and not of the element.
+STATES = {"has", "with", "no", "without", "open", "closed"}
 MAIN_ELEMENTS = {"article", "main"}
+# An article in one of these is the main text only of a page that marks nothing else.
+SIDE_ELEMENTS = {"aside", "footer", "nav"}
 VOID_ELEMENTS = {
     "area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE_ELEMENTS = {
@@ -55,11 +59,14 @@ NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>
 
 def _key(name: str, rest: str) -> str:
     """The kind of a tag: its name, with the first telling word of its class, id or role."""
-    if "=" in rest:
+    if "=" in rest and name not in ("html", "body"):
         for groups in NAMES.findall(rest):
-            for word in re.split(r"[\s_-]+", "".join(groups).lower()):
-                if word in OUTSIDE_NAMES:
-                    return f"{name}.{word}"
+            for whole in "".join(groups).lower().split():
+                # An article is often named after what belongs to it.
+                words = [whole] if name in MAIN_ELEMENTS else re.split("[_-]+", whole)
+                telling = next((word for word in words if word in OUTSIDE_NAMES), None)
+                if telling and not STATES & set(words):
+                    return f"{name}.{telling}"
     return name
 
 
@@ -73,19 +80,73 @@ def _tokens(page: str):
     yield page[at:], "", "", False
 
 
+def _close(open_: list[tuple], name: str) -> list[tuple]:
+    """Takes the last open element of this name and all in it off the list, and returns them."""
+    at = next((k for k in range(len(open_) - 1, -1, -1) if open_[k][0] == name), len(open_))
+    closed = open_[at:]
+    del open_[at:]
+    return closed
+
+
+def _holders(tokens: list[tuple]) -> set[int]:
+    """Which tokens open an element that is, or encloses, the marked main text.
+
+    That is every main element, and of the articles (in it, if there is one)
+    those with the fewest elements around them that belong outside: comments
+    and teasers can be articles, too, but stand deeper in such elements than
+    the text itself.
+    """
+    open_: list[tuple[str, int, tuple[bool, bool, int]]] = []
+    around: dict[int, int] = {}
+    mains: list[int] = []
+    articles: list[int] = []
+    least = (True, True, len(tokens))
+    for k, (_, name, kind, closes) in enumerate(tokens):
+        if closes:
+            _close(open_, name)
+        elif name and name not in VOID_ELEMENTS:
+            _, around[k], (no_main, side, n) = open_[-1] if open_ else ("", -1, (True, False, 0))
+            rank = no_main and name != "main", side or name in SIDE_ELEMENTS, n + _outside_by_meaning(kind)
+            open_.append((name, k, rank))
+            if name == "main":
+                mains.append(k)
+            elif name == "article" and rank <= least:
+                if rank < least:
+                    least, articles = rank, []
+                articles.append(k)
+    holders = {-1}
+    for k in mains if mains and any(least[:2]) else mains + articles:
+        while k not in holders:
+            holders.add(k)
+            k = around[k]
+    return holders - {-1}
+
+
 def count_tags(pages: list[str]) -> dict[str, list[int]]:
-    """How often each kind of tag opens inside and outside the main text, which an article or main element marks."""
+    """How often each kind of tag opens inside and outside the main text, which an article or main element marks.
+
+    Elements that enclose the main text are on neither side.
+    """
     counts: dict[str, list[int]] = {}
     for page in pages:
-        depth, outside = 0, ""
-        for _, name, kind, closes in _tokens(page):
-            if outside:  # what is in a menu says nothing about lists and links elsewhere
-                outside = "" if closes and name == outside else outside
-            elif name in MAIN_ELEMENTS:
-                depth = max(0, depth + (-1 if closes else 1))
-            elif name and not closes and name not in ("html", "body"):
-                counts.setdefault(kind, [0, 0])[not depth] += 1
-                outside = name if _outside_by_meaning(kind) else ""
+        tokens = list(_tokens(page))
+        holders = _holders(tokens)
+        open_: list[tuple[str, bool, bool]] = []
+        inside = hidden = 0
+        for k, (_, name, kind, closes) in enumerate(tokens):
+            if closes:
+                closed = _close(open_, name)
+                inside -= sum(x[1] for x in closed)
+                hidden -= sum(x[2] for x in closed)
+            elif name:
+                holds = k in holders
+                if not (hidden or holds or name in MAIN_ELEMENTS or name in ("html", "body")):
+                    counts.setdefault(kind, [0, 0])[not inside] += 1
+                if name not in VOID_ELEMENTS:
+                    # What is in a menu says nothing about lists and links elsewhere.
+                    open_.append((name, holds and name in MAIN_ELEMENTS, not holds and _outside_by_meaning(kind)))
+                    inside += open_[-1][1]
+                    hidden += open_[-1][2]
     return counts
 
 
@@ -104,13 +165,20 @@ def _outside_by_meaning(kind: str) -> bool:
 
 
 def main_text(page: str, scores: dict[str, float]) -> str:
-    """The words of the best stretch, without those in elements that belong outside."""
+    """The words of the best stretch, without those in elements that belong outside.
+
+    An element that encloses the marked main text is never left out.  One that
+    only the counts of its tag put outside stays, too, if it stands in the main
+    text or the page marks none.
+    """
+    tokens = list(_tokens(page))
+    holders = _holders(tokens)
     parts: list[str] = []
-    open_: list[tuple[str, bool]] = []
-    hidden, passed = 0, False  # passed: an element without main text came after the last word
+    open_: list[tuple[str, bool, bool]] = []
+    inside, hidden, passed = 0, 0, False  # passed: an element without main text came after the last word
     total = best = 0.0
     begin = best_begin = best_end = 0
-    for text, name, kind, closes in _tokens(page):
+    for k, (text, name, kind, closes) in enumerate(tokens):
         if text and not hidden:
             parts.append(text)
             if not text.isspace():
@@ -122,19 +190,23 @@ def main_text(page: str, scores: dict[str, float]) -> str:
             continue
         if name not in INLINE_ELEMENTS:
             parts.append(" ")
-        score = scores.get(kind, 2 * OUTSIDE if _outside_by_meaning(kind) else -0.1)
-        outside = score < OUTSIDE
+        meant = _outside_by_meaning(kind)
+        score = scores.get(kind, 2 * OUTSIDE if meant else -0.1)
+        if k in holders or inside and not meant:
+            score = -0.1
+        outside = score < OUTSIDE and (meant or bool(holders))
         if name in MAIN_ELEMENTS:
             total -= EDGE
         elif not closes and not hidden and not (outside and passed):
-            total -= PASSING if outside else -score
+            total -= min(PASSING, -score) if outside or not meant else -score
             passed = outside
         if closes:
-            at = next((k for k in range(len(open_) - 1, -1, -1) if open_[k][0] == name), len(open_))
-            hidden -= sum(x[1] for x in open_[at:])
-            del open_[at:]
+            closed = _close(open_, name)
+            inside -= sum(x[1] for x in closed)
+            hidden -= sum(x[2] for x in closed)
         elif name not in VOID_ELEMENTS:
-            open_.append((name, outside))
+            open_.append((name, k in holders and name in MAIN_ELEMENTS, outside))
+            inside += open_[-1][1]
             hidden += outside
         if total <= 0:
             total, begin = 0.0, len(parts)

@@ -21,6 +21,25 @@ def test_boilerplate_goes():
     assert main_text("no markup &lt;b&gt;", scores) == "no markup <b>"
 
 
+def test_layout_around_the_text_stays():
+    pages = [
+        "<body><div id=page><main>{}</main></div><div>Other</div></body>",
+        "<body class='has-sidebar'><div><section><article>{}</article></section></div><div>Other</div></body>",
+        "<body><div class='menu-page'><article class='post comment-open'>{}</article></div><div>Other</div></body>",
+        "<body><form id=form><div class=with-sidebar><main><div>{}</div></main></div></form><div>Other</div></body>",
+        "<body><div class=wide><div>{}</div></div></body>"]
+    text = "One twothree & four five six seven eight nine ten eleven twelve."
+    scores = tag_scores(count_tags([page.format(STORY * 9) for page in pages[:2]] * 500))
+    for page in pages:
+        assert main_text(page.format(STORY * 9), scores).removesuffix(" Other") == " ".join([text] * 9)
+    # Comments and teasers can be articles, too.
+    more = (f"<section id=comments><article class=comment-body>{STORY * 20}</article></section>"
+            f"<aside><article>{STORY}</article></aside>")
+    for page in pages[:2]:
+        page = page.replace("</div><div>Other", more + "</div><div>Other")
+        assert main_text(page.format(STORY * 9), scores) == " ".join([text] * 9)
+
+
 def test_sample_pages(spark, data):
     pages = spark.read.parquet(os.path.join(data, "pages.parquet"))
     rows = extract_text(pages).collect()
