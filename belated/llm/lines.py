@@ -1,41 +1,60 @@
 """Repeated lines of a corpus, exact or a few edits apart.
 
-With at most two edits between two lines, one of three separate segments is
-untouched: the first with nothing changed before it, the last with nothing
-changed after it, or the middle one moved by at most one character.  Lines are
-therefore indexed by their segments within classes of similar length, and an
-edit distance is computed only for lines that share a segment.
+Two edits touch at most two segments of a line.  All others stay as they are:
+those before the first edit and after the last one in their place, those in
+between moved by at most one character.  Lines are therefore indexed by all but
+two of their segments, within classes of similar length, and an edit distance
+is computed for all lines that agree there.  Where many do, as lines made from
+one template, shorter segments tell them apart first.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from belated.llm.columns import stored
 
 MIN_CHARS = 20
-MIN_CHARS_EDITED = 48
 EDITS = 2
-# Lines of one class differ in length by less than this many characters.
-CLASS_CHARS = 12
+# Lines of one class differ in length by less than this many characters; shorter lines have narrower classes and more
+# segments, so that what two lines must have in common does not get too short.
+CLASS_CHARS, SHORT_CLASS_CHARS, SHORT = 12, 4, 48
+SEGMENTS, SHORT_SEGMENTS = 3, 4
+# More lines than this are told apart by FINE_SEGMENTS before they are compared.
+FREQUENT, FINE_SEGMENTS = 1000, 8
 # No text has as many lines.
 POSITIONS = 1 << 32
 
 
-def _segments(line: Column, size: Column) -> Column:
-    """Hashes of a line's segments; a line near the lower end of its length class has two sets."""
-    def of_class(number: Column) -> list[Column]:
-        part = F.floor(number * CLASS_CHARS / 3).cast("int")
-        ends = [F.xxhash64(F.lit("first"), number, F.substring(line, F.lit(1), part)),
-                F.xxhash64(F.lit("last"), number, F.substring(line, -part, part))]
-        return ends + [F.xxhash64(F.lit("middle"), number, F.substring(line, part + 1 + shift, part))
-                       for shift in (0, -1, 1)]
+def _keys(line: Column, least: Column, segments: int) -> Column:
+    """Hashes of all but two segments of a line, for each two, in a class of lines with least characters or more."""
+    part = F.floor(least / segments).cast("int")
+    keys = []
+    for i, j in combinations(range(segments), 2):
+        between, after = j - i - 1, segments - 1 - j
+        for shift in (0, -1, 1) if between else (0,):
+            same = [F.substring(line, F.lit(1), part * i)] if i else []
+            same += [F.substring(line, part * (i + 1) + 1 + shift, part * between)] if between else []
+            same += [F.substring(line, -part * after, part * after)] if after else []
+            keys.append(F.xxhash64(F.lit(i), F.lit(j), F.lit(segments), least, *same))
+    return F.array(*keys)
+
+
+def _segments(line: Column, fine: bool = False) -> Column:
+    """The keys of a line; one near the lower end of its length class has those of the class below, too."""
+    def least(size: Column) -> Column:
+        return (size - size % F.when(size < SHORT, SHORT_CLASS_CHARS).otherwise(CLASS_CHARS)).cast("int")
 
-    own = F.floor(size / CLASS_CHARS).cast("int")
-    return F.when(size < MIN_CHARS_EDITED, F.array().cast("array<bigint>")) \
-        .when(size % CLASS_CHARS < EDITS, F.array(*of_class(own), *of_class(own - 1))) \
-        .otherwise(F.array(*of_class(own)))
+    def keys(least: Column) -> Column:
+        return _keys(line, least, FINE_SEGMENTS) if fine else \
+            F.when(least < SHORT, _keys(line, least, SHORT_SEGMENTS)).otherwise(_keys(line, least, SEGMENTS))
+
+    size = F.char_length(line)
+    own, below = least(size), least(size - EDITS)
+    return F.when(own == below, keys(own)).otherwise(F.concat(keys(own), keys(below)))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -49,7 +68,7 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.where(size >= MIN_CHARS).select(
         (F.col("doc_id").cast("decimal(20,0)") * POSITIONS + F.col("position")).cast("decimal(38,0)").alias("place"),
         F.xxhash64("line").alias("digest"), F.xxhash64(F.lit("second"), "line").alias("second_digest"),
-        _segments(F.col("line"), size).alias("segments"))
+        _segments(F.col("line")).alias("segments"))
 
 
 def _at(place: str) -> list[Column]:
@@ -58,30 +77,35 @@ def _at(place: str) -> list[Column]:
     return [((F.col(place) - position) / POSITIONS).cast("bigint").alias("doc_id"), position.cast("int").alias("position")]
 
 
+def _shared(keys: DataFrame) -> DataFrame:
+    """The keys (place, segment) that several lines have, with n, their number."""
+    groups = keys.groupBy("segment").agg(F.min("place").alias("first"), F.max("place").alias("last"), F.count("*").alias("n"))
+    return keys.join(groups.where("first < last").select("segment", "n"), "segment")
+
+
 def _near_lines(firsts: DataFrame, docs: DataFrame) -> DataFrame:
-    """Places of lines within EDITS edits of the earliest line that shares one of their segments."""
-    keys = firsts.select("place", F.explode("segments").alias("segment"))
-    earliest = keys.groupBy("segment").agg(F.min("place").alias("other"), F.count("*").alias("n")).where("n > 1").drop("n")
-    pairs = keys.join(earliest, "segment").where("other < place").select("place", "other").distinct()
-    both = pairs.select("place", "other", F.explode(F.array("place", "other")).alias("at"))
-    lines = both.select("place", "other", "at", *_at("at")).join(docs, "doc_id") \
-        .select("place", "other", "at", F.get(F.split("text", "\n", -1), F.col("position")).alias("line"))
-    texts = lines.groupBy("place", "other").agg(
-        F.max(F.when(F.col("at") == F.col("place"), F.col("line"))).alias("line"),
-        F.max(F.when(F.col("at") == F.col("other"), F.col("line"))).alias("other_line"))
-    return texts.where(F.levenshtein("line", "other_line", EDITS) >= 0).select("place").distinct()
+    """Places of lines within EDITS edits of an earlier one."""
+    keys = stored(_shared(firsts.select("place", F.explode("segments").alias("segment"))), "keys")
+    lines = stored(keys.select("place").distinct().select("place", *_at("place")).join(docs, "doc_id").select(
+        "place", F.get(F.split("text", "\n", -1), F.col("position")).alias("line")), "lines")
+    frequent = lines.join(keys.where(F.col("n") > FREQUENT).select("place").distinct(), "place", "left_semi")
+    fine = _shared(frequent.select("place", F.explode(_segments(F.col("line"), fine=True)).alias("segment")))
+    rows = stored(keys.where(F.col("n") <= FREQUENT).union(fine.select(*keys.columns)).select("segment", "place").distinct()
+                  .join(lines, "place"), "lines")
+    earlier = rows.select(F.col("segment").alias("key"), F.col("place").alias("other"), F.col("line").alias("other_line"))
+    near = (F.col("segment") == F.col("key")) & (F.col("other") < F.col("place")) \
+        & (F.levenshtein("line", "other_line", EDITS) >= 0)
+    return rows.join(earlier, near, "left_semi").select("place").distinct()
 
 
 def drop_repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """doc_id, text, n_lines and n_dropped of every document, without repeated lines.
 
-    A line of at least MIN_CHARS characters goes if the same line stands
-    earlier, in order of document id and position; one of at least
-    MIN_CHARS_EDITED characters also goes if the earliest line that shares one
-    of its segments is within EDITS edits.  The earliest line of each kind
-    stays, as do shorter lines, which repeat by chance.  A null text stays null
-    with 0 lines; a text whose lines all go becomes empty.  Ids must be whole
-    numbers; rows without one are left out.
+    A line of at least MIN_CHARS characters goes if the same line, or one
+    within EDITS edits of it, stands earlier, in order of document id and
+    position.  Shorter lines stay, as they repeat by chance.  A null text stays
+    null with 0 lines; a text whose lines all go becomes empty.  Ids must be
+    whole numbers; rows without one are left out.
     """
     docs = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text")).where("doc_id IS NOT NULL")
     lines = stored(_lines(docs), "lines")

@@ -2,6 +2,9 @@
 
 import random
 
+import pytest
+
+from belated.llm import lines
 from belated.llm.lines import EDITS, drop_repeated_lines
 
 
@@ -38,5 +41,26 @@ def test_exact_and_edited_lines(spark):
         (None, 0, 0), ("", 1, 0), ("\n\n", 3, 0), ("a line of twenty chars", 2, 1)]
 
 
+@pytest.mark.parametrize("frequent", [lines.FREQUENT, 5])
+def test_every_earlier_line_counts(spark, monkeypatch, frequent):
+    monkeypatch.setattr(lines, "FREQUENT", frequent)
+    r = random.Random(7)
+    some = lambda n: "".join(r.choice("abcdefgh ") for _ in range(n))
+    texts = []
+    for size in (7, 8, 15, 16, 17, 25):  # lines of one template, with other words in the middle
+        start, end = some(size), some(size)
+        texts += [start + some(size) + end for _ in range(12)]
+    for line in texts[:]:
+        chars = list(line)
+        for _ in range(r.randrange(1, 4)):
+            at = r.randrange(len(chars))
+            chars[at:at + 1] = r.choice([[], ["x"], [chars[at], "x"]])
+        texts.append("".join(chars))
+    near = {k for k, a in enumerate(texts) if len(a) >= lines.MIN_CHARS
+            and any(len(b) >= lines.MIN_CHARS and distance(a, b) <= EDITS for b in texts[:k])}
+    rows = drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert len(near) > 40 and {x.doc_id for x in rows if x.n_dropped} == near
+
+
 def test_empty_table(spark):
     assert drop_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
