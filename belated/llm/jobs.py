@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from belated.llm.bpe import decode_tokens, encode_texts
 from belated.llm.columns import stored
 from belated.llm.contamination import find_contamination
 from belated.llm.exact import deduplicate
+from belated.llm.filter_audit import FILTERS, audit_filters, failed_filters
 from belated.llm.html import extract_text
 from belated.llm.lines import drop_repeated_lines
 from belated.llm.paragraphs import repeated_paragraphs
+from belated.llm.personal import KINDS, find_personal_data, fit_span_model
 from belated.llm.quality import fit_quality, score_quality
 from belated.llm.similar import similar_documents
 from belated.llm.suffix_array import repeated_passages
+from belated.llm.variants import count_words, group_variants
 from belated.session import run_dir, table_path
 
 
@@ -77,3 +80,31 @@ def document_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
     trees = fit_quality(docs, read_table(spark, data_dir, "labels").where(~held_out))
     return score_quality(docs, trees, keep=["doc_id"]).select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted")
+
+
+def spelling_variants_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words of all documents, each with the more frequent word that it is a variant of."""
+    return group_variants(count_words(read_table(spark, data_dir, "documents")))
+
+
+def personal_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in each document: counts and a digest of what patterns find, and all spans."""
+    docs = read_table(spark, data_dir, "documents")
+    found = find_personal_data(docs, fit_span_model(docs), keep=["doc_id"])
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    plain = F.filter("spans", lambda s: s["plain"])
+    return found.select(
+        "doc_id", *[F.size(F.filter(plain, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS],
+        F.sha2(joined(plain).cast("binary"), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
+def filter_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five text filters removes, for every language and every order of the filters."""
+    groups = failed_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    audit = audit_filters(groups, FILTERS, counts=["documents", "good", "toxic"])
+    return audit.select("part", "filter_order", "step", "kept", F.col("removed_documents").alias("removed"), "redundant",
+                        "unique_fails", F.col("removed_good").alias("good_lost"),
+                        F.col("removed_toxic").alias("toxic_lost"), "shapley")
