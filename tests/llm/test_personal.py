@@ -1,10 +1,12 @@
 """Personal data in texts; all names and numbers are made up for the test."""
 
+import hashlib
 import random
 import re
 
 import numpy as np
 
+from belated.llm.jobs import personal_data_job, read_table
 from belated.llm.personal import KINDS, SpanModel, examples_in, find_personal_data, fit_span_model, fit_spans, plain_spans
 
 PATTERNS = {
@@ -91,3 +93,14 @@ def test_held_out_spans_and_odd_rows(spark):
     assert total > 300 and caught > 0.95 * total
     assert [s.kind for r in rows if r.text == odd[3][1] for s in r.spans] == ["phone"]
     assert find_personal_data(train.limit(0), fit_span_model(train.limit(0))).count() == 0
+
+
+def test_counts_and_digests(spark, data):
+    texts = {r.doc_id: r.text or "" for r in read_table(spark, data, "documents").collect()}
+    rows = personal_data_job(spark, data).collect()
+    assert len(rows) == len(texts) and any(r.spans for r in rows)
+    for r in rows:
+        found = by_pattern(texts[r.doc_id])
+        told = [f"{KINDS[k]}:{s}:{e}" for s, e, k in found]
+        assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [sum(k == n for *_, k in found) for n in range(4)]
+        assert r.base_sha256 == hashlib.sha256(",".join(told).encode()).hexdigest() and set(told) <= set(r.spans.split(",")) | {""}
