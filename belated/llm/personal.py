@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import islice
 from math import exp, inf, log1p
 
 import numpy as np
@@ -307,8 +308,8 @@ def fit_span_model(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     example = StructType([StructField("field", StringType()), StructField("spans", ArrayType(ArrayType(LongType())))])
 
     def compute(column: pa.Array) -> list[pa.Array]:
-        found = [[{"field": part, "spans": spans} for part, spans, _ in zip(*zip(*examples_in(page.as_py() or "")), range(TRAINING_FIELDS))]
-                 if MARK.search(page.as_py() or "") else [] for page in column]
+        found = [[{"field": part, "spans": spans} for part, spans in islice(examples_in(page.as_py() or ""), TRAINING_FIELDS)]
+                 for page in column]
         return [pa.array(found, pa.list_(pa.struct([("field", pa.string()), ("spans", pa.list_(pa.list_(pa.int64())))])))]
 
     rows = add_columns(chosen, "_text", StructType([StructField("_found", ArrayType(example))]), compute, ["_id"]) \

@@ -77,7 +77,7 @@ def test_forms_that_patterns_miss():
 
 def test_held_out_spans_and_odd_rows(spark):
     names = "doc_id long, text string, spans int"
-    train = spark.createDataFrame([(i, t, 0) for i, t in made_up(5, 300)], names)
+    train = spark.createDataFrame([(i, t, 0) for i, t in [*made_up(5, 300), (999, f"only {'12' * 30}")]], names)
     model = fit_span_model(train)
     odd = [(900, None, 0), (None, "mail a@b.example.com", 0), (901, "", 0), (901, "call 425-555-9684", 0)]
     docs = [(i, t, 0) for i, t in made_up(6, 200)] + odd
