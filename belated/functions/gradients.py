@@ -104,6 +104,16 @@ def heads_for(name: str) -> int:
     return 2 if name in TWO_HEAD else 1
 
 
+def head_sizes(name: str, cols: dict[str, np.ndarray], rows: int) -> np.ndarray:
+    """What the loss of each head is divided by: the number of rows, or the sum of the mask of a masked head."""
+    sizes = np.full(heads_for(name), float(rows))
+    if name == "loss_tn_dp":
+        sizes[0] = np.sum(1.0 - cols["pos"] + cols["dp"])
+    elif name == "loss_two_head_corrected":
+        sizes[0] = np.sum(cols["in_mask"])
+    return sizes
+
+
 def loss_and_grad(name: str, logits: np.ndarray, cols: dict[str, np.ndarray],
                   duration_scale: float = 1.0) -> tuple[float, np.ndarray]:
     """Batch loss and its gradient in the logits [B, H]."""

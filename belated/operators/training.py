@@ -1,24 +1,27 @@
 """Distributed training of linear conversion models.
 
-Rows never leave the executors; only parameters reach the driver.
-
-Training rows are dealt to a fixed number of ``shards`` by a hash of their
-key.  A shard walks the steps (hours of a backtest, or one epoch of a fit) in
-order: it scores a step's test rows with its current parameters, then takes
-Adam steps over the step's training rows in mini-batches.  After every
-``steps_per_block`` steps, parameters and Adam moments of the shards are
-averaged by row count, and all shards go on from there (local SGD).
-
-Both numbers are settings, never derived from the data, so the method is the
-same at every size.  Rows are sorted on the way to a shard and stream through
-it, so a task holds one mini-batch and one Arrow batch, however large a step
-is.  The result does not depend on how shards fall on partitions.
+Rows never leave the executors; only parameters and summed gradients, whose
+size is that of the model, reach the driver.
+
+A step (an hour of a backtest, or an epoch of a fit) scores its test rows with
+the current parameters, then updates these with each mini-batch of its
+training rows, in order.  Every row of a step has changed the model before the
+next step is scored.  What is computed does not depend on how it is spread:
+
+* consecutive steps that hold few rows are walked by one task, which a single
+  Spark job starts;
+* a larger step is spread over as many tasks as its rows need.  Each task sums
+  the gradient of its share of a mini-batch, Spark adds the sums up by
+  parameter, and the driver updates the model once.
+
+A step gives at most ``updates`` mini-batches; beyond that they grow.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -26,8 +29,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from belated.functions.gradients import LOSS_INPUTS, heads_for, loss_and_grad
+from belated.functions.gradients import LOSS_INPUTS, head_sizes, heads_for, loss_and_grad
 from belated.functions.linear import Adam, Layout, LinearModel, heads_of
+from belated.operators.slicing import distributed_rank
 from belated.session import ship_package
 
 OUT_SCHEMA = T.StructType([
@@ -43,12 +47,20 @@ OUT_SCHEMA = T.StructType([
     T.StructField("m", T.ArrayType(T.DoubleType())),
     T.StructField("v", T.ArrayType(T.DoubleType())),
     T.StructField("t", T.LongType()),
+    T.StructField("model", T.ArrayType(T.FloatType())),
 ])
+GRADIENT_SCHEMA = "at int, g double"
+ORDER = ["step", "role", "o1", "o2", "o3", "click_id", "emission"]
 
 
 @dataclass
 class TrainConfig:
-    """Optimiser and batching settings; defaults are the published ones."""
+    """Optimiser and batching settings; defaults are the published ones.
+
+    ``updates`` bounds the mini-batches of a step.  ``rows_per_task`` and
+    ``steps_per_block`` bound what one task walks and writes at once; they do
+    not change the result.
+    """
 
     loss: str | None
     lr: float = 1e-3
@@ -57,10 +69,15 @@ class TrainConfig:
     eps: float = 1e-7
     batch_size: int = 1024
     l2: float = 1e-6
-    shards: int = 8
+    updates: int = 256
+    rows_per_task: int = 200_000
     steps_per_block: int = 120
     duration_scale: float = 1.0
 
+    def batch_rows(self, rows: int) -> int:
+        """Rows of each mini-batch of a step with so many training rows."""
+        return max(self.batch_size, ceil(rows / self.updates))
+
     @property
     def inputs(self) -> list[str]:
         return LOSS_INPUTS.get(self.loss, []) if self.loss else []
@@ -92,11 +109,12 @@ class TrainState:
 
 @dataclass
 class BlockResult:
+    """What a block left: the state, all written rows, and the number and mean loss of its training rows."""
+
     state: TrainState
     output: DataFrame
-    shards: int
     rows: int
-    losses: list = field(default_factory=list)
+    loss: float
 
 
 _INT_COLS = ("step", "click_id", "emission", "n", "t")
@@ -118,14 +136,26 @@ def _frame(kind: str, size: int, **cols) -> pd.DataFrame:
     return pd.DataFrame(data)
 
 
-class _Shard:
-    """One shard's walk over its sorted rows, which arrive piece by piece."""
+def _inputs(pdf: pd.DataFrame, config: TrainConfig) -> tuple[np.ndarray, np.ndarray, dict]:
+    slots = np.stack(pdf["slots"].to_numpy()).astype(np.int64)
+    cats = np.stack(pdf["cats"].to_numpy()).astype(np.int64)
+    return slots, cats, {c: pdf[c].to_numpy(dtype=np.float64) for c in config.inputs}
+
+
+def _scores(pdf: pd.DataFrame, logits: np.ndarray) -> pd.DataFrame:
+    return _frame("score", len(pdf), step=pdf["step"].to_numpy(dtype=np.int64), click_id=pdf["click_id"].to_numpy(dtype=np.int64),
+                  emission=pdf["emission"].to_numpy(dtype=np.int64), s0=logits[:, 0],
+                  s1=logits[:, 1] if logits.shape[1] > 1 else np.full(len(pdf), np.nan))
+
+
+class _Walk:
+    """One task's walk over the sorted rows of some steps, which arrive piece by piece."""
 
-    def __init__(self, config: TrainConfig, heads: int, init: dict):
-        self.config, self.heads, self.model = config, heads, LinearModel(Layout(heads))
-        self.flat, self.m, self.v, self.t = init["flat"].copy(), init["m"].copy(), init["v"].copy(), int(init["t"])
+    def __init__(self, config: TrainConfig, heads: int, start: dict):
+        self.config, self.model, self.batches = config, LinearModel(Layout(heads)), start["batches"]
+        self.flat, self.m, self.v, self.t = start["flat"].copy(), start["m"].copy(), start["v"].copy(), int(start["t"])
         self.adam = Adam(config.lr, config.beta1, config.beta2, config.eps)
-        self.n, self.loss_sum, self.rest = 0, 0.0, None
+        self.n, self.loss_sum, self.rest, self.step = 0, 0.0, None, None
 
     def take(self, pdf: pd.DataFrame, last: bool = False) -> Iterator[pd.DataFrame]:
         """Score and train on the rows; an unfinished mini-batch waits for more rows of its step."""
@@ -135,29 +165,26 @@ class _Shard:
         if not len(pdf):
             return
         step, role = pdf["step"].to_numpy(dtype=np.int64), pdf["role"].to_numpy(dtype=np.int64)
-        slots = np.stack(pdf["slots"].to_numpy()).astype(np.int64)
-        cats = np.stack(pdf["cats"].to_numpy()).astype(np.int64)
-        inputs = {c: pdf[c].to_numpy(dtype=np.float64) for c in self.config.inputs}
+        slots, cats, inputs = _inputs(pdf, self.config)
         starts = np.concatenate([[0], np.flatnonzero(np.diff(step) | np.diff(role)) + 1, [len(step)]]).tolist()
-        scores = []
+        scored, logits = [], []
         for a, b in zip(starts[:-1], starts[1:]):
+            if self.step is not None and step[a] != self.step:
+                yield self.saved()
+            self.step = int(step[a])
             if role[a] == 0:
-                logits, _ = self.model.forward(self.flat, slots[a:b], cats[a:b])
-                scores.append((a, b, logits))
+                scored.append(np.arange(a, b))
+                logits.append(self.model.forward(self.flat, slots[a:b], cats[a:b])[0])
             elif self.config.loss:
-                size = self.config.batch_size
+                size = self.batches[self.step]
                 end = b if last or b < len(step) else a + (b - a) // size * size
                 for lo in range(a, end, size):
                     hi = min(lo + size, end)
                     self._train(slots[lo:hi], cats[lo:hi], {c: x[lo:hi] for c, x in inputs.items()})
                 if end < b:
                     self.rest = pdf.iloc[end:]
-        if scores:
-            at = np.concatenate([np.arange(a, b) for a, b, _ in scores])
-            logits = np.concatenate([x for _, _, x in scores])
-            yield _frame("score", len(at), step=step[at], click_id=pdf["click_id"].to_numpy(dtype=np.int64)[at],
-                         emission=pdf["emission"].to_numpy(dtype=np.int64)[at], s0=logits[:, 0],
-                         s1=logits[:, 1] if self.heads > 1 else np.full(len(at), np.nan))
+        if scored:
+            yield _scores(pdf.iloc[np.concatenate(scored)], np.concatenate(logits))
 
     def _train(self, slots: np.ndarray, cats: np.ndarray, inputs: dict) -> None:
         logits, cache = self.model.forward(self.flat, slots, cats)
@@ -167,27 +194,65 @@ class _Shard:
         self.loss_sum += value * len(slots)
         self.n += len(slots)
 
+    def saved(self) -> pd.DataFrame:
+        """The model as it is after the current step."""
+        return _frame("model", 1, step=[self.step], model=[self.flat.astype(np.float32)])
+
     def finish(self, rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
         yield from self.take(rows.iloc[:0], last=True)
+        yield self.saved()
         yield _frame("state", 1, n=[self.n], flat=[self.flat], m=[self.m], v=[self.v], t=[self.t],
                      loss=[self.loss_sum / self.n if self.n else np.nan])
 
 
-def _task(config: TrainConfig, heads: int, start):
-    """The function that walks the shards of a partition, one after the other."""
+def _walk_task(config: TrainConfig, heads: int, start):
+    def run(pieces: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        walk, pdf = _Walk(config, heads, start.value), None
+        for pdf in pieces:
+            yield from walk.take(pdf)
+        if pdf is not None:
+            yield from walk.finish(pdf)
+
+    return run
+
 
+def _score_task(config: TrainConfig, heads: int, start):
     def run(pieces: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names = OUT_SCHEMA.fieldNames()
-        walk, number, pdf = None, None, None
+        model = LinearModel(Layout(heads))
         for pdf in pieces:
-            for shard, rows in pdf.groupby("_shard", sort=True):
-                if shard != number:
-                    if walk:
-                        yield from (x[names] for x in walk.finish(rows))
-                    walk, number = _Shard(config, heads, start.value), shard
-                yield from (x[names] for x in walk.take(rows))
-        if walk:
-            yield from (x[names] for x in walk.finish(pdf))
+            if len(pdf):
+                slots, cats, _ = _inputs(pdf, config)
+                yield _scores(pdf, model.forward(start.value["flat"], slots, cats)[0])
+
+    return run
+
+
+def _gradient_task(config: TrainConfig, heads: int, start):
+    """Sums of the gradient over a task's rows, one number for each head and parameter that they touch.
+
+    Losses are means over the rows that a head counts, so each head is summed
+    on its own, and behind the parameters stand the numbers of counted rows
+    and the sum of the loss.
+    """
+    def run(pieces: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        layout = Layout(heads)
+        model, flat = LinearModel(layout), start.value["flat"]
+        sums = np.zeros(heads * layout.size + heads + 1)
+        for pdf in pieces:
+            if not len(pdf):
+                continue
+            slots, cats, inputs = _inputs(pdf, config)
+            logits, cache = model.forward(flat, slots, cats)
+            value, g = loss_and_grad(config.loss, logits, inputs, config.duration_scale)
+            counted = head_sizes(config.loss, inputs, len(pdf))
+            for h in range(heads):
+                own = np.zeros_like(g)
+                own[:, h] = g[:, h] * counted[h]
+                sums[h * layout.size:(h + 1) * layout.size] += model.backward(flat, slots, cache, own, 0.0)
+            sums[heads * layout.size:-1] += counted
+            sums[-1] += value * len(pdf)
+        at = np.flatnonzero(sums)
+        yield pd.DataFrame({"at": at.astype(np.int32), "g": sums[at]})
 
     return run
 
@@ -212,40 +277,83 @@ def prepare_rows(df: DataFrame, role: str, step, order: list, config: TrainConfi
         F.transform(F.col(cats), lambda x: F.coalesce(x, F.lit(-1))).alias("cats"), *inputs)
 
 
-def _average(states: list, heads: int) -> TrainState | None:
-    """Row-count weighted mean of the shards' parameters and moments; None without any."""
-    if not states:
-        return None
-    w = np.array([max(int(r["n"] or 0), 0) for r in states], dtype=np.float64)
-    w = w / w.sum() if w.sum() > 0 else np.full(len(states), 1.0 / len(states))
-    flat, m, v = (sum(wi * np.asarray(r[name]) for wi, r in zip(w, states)) for name in ("flat", "m", "v"))
-    return TrainState(heads, flat, m, v, int(max(r["t"] for r in states)))
-
+def _state(output: DataFrame, heads: int) -> tuple[TrainState, int, float] | None:
+    """The state that a written block leaves, with the number and mean loss of its training rows; None if it had no rows."""
+    r = output.where(F.col("kind") == "state").select("n", "flat", "m", "v", "t", "loss").first()
+    return r and (TrainState(heads, *(np.asarray(r[c]) for c in ("flat", "m", "v")), int(r["t"])), int(r["n"]), r["loss"])
 
-def _states(output: DataFrame) -> list:
-    """The state row of each shard, in an order that does not depend on partitions."""
-    rows = output.where(F.col("kind") == "state").select("n", "flat", "m", "v", "t", "loss").collect()
-    return sorted(rows, key=lambda r: (r["n"] or 0, r["flat"]))
 
-
-def run_block(spark: SparkSession, rows: DataFrame, state: TrainState, config: TrainConfig,
-              shards: int, out_path: str) -> BlockResult:
-    """Train (and score) one block; write its output rows to ``out_path``.
-
-    The output holds 'score' rows (test logits) and one 'state' row for each
-    shard that has rows.
+def _update(spark: SparkSession, rows: DataFrame, state: TrainState, config: TrainConfig) -> float:
+    """Update the state with one mini-batch that is spread over many tasks; returns the sum of its loss."""
+    start = spark.sparkContext.broadcast({"flat": state.flat})
+    sums = np.zeros(state.heads * state.layout.size + state.heads + 1)
+    for r in rows.mapInPandas(_gradient_task(config, state.heads, start), GRADIENT_SCHEMA).groupBy("at").agg(F.sum("g")).collect():
+        sums[r[0]] = r[1]
+    start.unpersist()
+    by_head, counted = sums[:-state.heads - 1].reshape(state.heads, -1), sums[-state.heads - 1:-1]
+    grad = sum(g / n for g, n in zip(by_head, counted) if n) + np.zeros_like(state.flat)
+    a, b = state.layout.offsets()["dense/kernel"]
+    grad[a:b] += 2.0 * config.l2 * state.flat[a:b]
+    state.t = Adam(config.lr, config.beta1, config.beta2, config.eps).step(state.flat, grad, state.m, state.v, state.t)
+    return float(sums[-1])
+
+
+def _spread_step(spark: SparkSession, rows: DataFrame, state: TrainState, config: TrainConfig, n: int, out_path: str) -> None:
+    """One step over many tasks.  Its training rows are written by mini-batch, so that each update reads only its own."""
+    start = spark.sparkContext.broadcast({"flat": state.flat})
+    scores = rows.where("role = 0").mapInPandas(_score_task(config, state.heads, start), OUT_SCHEMA)
+    scores.write.mode("overwrite").parquet(f"{out_path}/part=scores")
+    start.unpersist()
+    state = TrainState(state.heads, state.flat.copy(), state.m.copy(), state.v.copy(), state.t)
+    train, size, loss = rows.where("role = 1"), config.batch_rows(n), 0.0
+    if config.loss and n > size:
+        ranked = distributed_rank(train, [], ORDER[2:]).withColumn("batch", F.floor((F.col("rank") - 1) / size))
+        ranked.write.mode("overwrite").partitionBy("batch").parquet(f"{out_path}-batches")
+        train = spark.read.parquet(f"{out_path}-batches")
+    for batch in range(ceil(n / size) if config.loss else 0):
+        loss += _update(spark, train.where(F.col("batch") == batch) if n > size else train, state, config)
+    step = rows.select("step").first()[0]
+    left = {"flat": state.flat.tolist(), "m": state.m.tolist(), "v": state.v.tolist(), "t": state.t}
+    trained = n if config.loss else 0
+    blank = dict.fromkeys(OUT_SCHEMA.names)
+    states = [{**blank, "kind": "model", "step": step, "model": left["flat"]},
+              {**blank, "kind": "state", "n": trained, "loss": loss / trained if trained else None, **left}]
+    spark.createDataFrame([tuple(r.values()) for r in states], OUT_SCHEMA).coalesce(1) \
+        .write.mode("overwrite").parquet(f"{out_path}/part=state")
+
+
+def step_sizes(rows: DataFrame) -> dict[int, tuple[int, int]]:
+    """Rows of each step, and how many of them are for training."""
+    found = rows.where("step IS NOT NULL").groupBy("step").agg(F.count("*").alias("n"), F.sum("role").alias("train")).collect()
+    return {r["step"]: (r["n"], r["train"]) for r in sorted(found)}
+
+
+def run_block(spark: SparkSession, rows: DataFrame, state: TrainState, config: TrainConfig, out_path: str,
+              sizes: dict[int, tuple[int, int]] | None = None) -> BlockResult:
+    """Score and train one step of any size, or several that one task can walk.
+
+    Written to ``out_path``: 'score' rows (logits of test rows), a 'model' row
+    for each step (its parameters after the step) and one 'state' row, from
+    which later blocks go on.
     """
     ship_package(spark)
-    start = spark.sparkContext.broadcast({"flat": state.flat, "m": state.m, "v": state.v, "t": state.t})
-    dealt = rows.where("step IS NOT NULL") \
-        .withColumn("_shard", F.pmod(F.xxhash64("click_id", "emission", "step"), F.lit(shards))) \
-        .repartition("_shard").sortWithinPartitions("_shard", "step", "role", "o1", "o2", "o3", "click_id", "emission")
-    dealt.mapInPandas(_task(config, state.heads, start), OUT_SCHEMA).write.mode("overwrite").parquet(out_path)
-    written = spark.read.parquet(out_path)
-    states = _states(written)
-    start.unpersist()
-    return BlockResult(_average(states, state.heads) or state, written, shards, sum(int(r["n"] or 0) for r in states),
-                       [r["loss"] for r in states])
+    sizes = step_sizes(rows) if sizes is None else sizes
+    rows = rows.where("step IS NOT NULL")
+    if sum(n for n, _ in sizes.values()) > config.rows_per_task:
+        if len(sizes) > 1:
+            raise ValueError(f"{len(sizes)} steps hold more rows than one task may walk")
+        _spread_step(spark, rows, state, config, next(iter(sizes.values()))[1], out_path)
+    else:
+        start = spark.sparkContext.broadcast({
+            "flat": state.flat, "m": state.m, "v": state.v, "t": state.t,
+            "batches": {step: config.batch_rows(train) for step, (_, train) in sizes.items()}})
+        rows.repartition(1).sortWithinPartitions(*ORDER).mapInPandas(_walk_task(config, state.heads, start), OUT_SCHEMA) \
+            .write.mode("overwrite").parquet(f"{out_path}/part=walk")
+        start.unpersist()
+    written = spark.read.schema(OUT_SCHEMA).parquet(out_path)
+    left, n, loss = _state(written, state.heads) or (state, 0, None)
+    _mark_done(spark, out_path)
+    return BlockResult(left, written, n, loss)
 
 
 def check_heads(loss: str | None, tensors: dict[str, np.ndarray]) -> None:
@@ -253,42 +361,74 @@ def check_heads(loss: str | None, tensors: dict[str, np.ndarray]) -> None:
         raise ValueError(f"loss {loss} needs {heads_for(loss)} heads, model has {heads_of(tensors)}")
 
 
-def walk_forward(spark: SparkSession, rows: DataFrame, start, config: TrainConfig,
-                 work: str, steps: list[int] | None = None) -> DataFrame:
+def plan_blocks(sizes: dict[int, tuple[int, int]], config: TrainConfig) -> list[list[int]]:
+    """Steps in order, cut into blocks that one task can walk; a step with more rows is a block of its own."""
+    blocks: list[list[int]] = []
+    held = 0
+    for step, (n, _) in sorted(sizes.items()):
+        if not blocks or held + n > config.rows_per_task or step // config.steps_per_block != blocks[-1][0] // config.steps_per_block:
+            blocks.append([])
+            held = 0
+        blocks[-1].append(step)
+        held += n
+    return blocks
+
+
+def walk_forward(spark: SparkSession, rows: DataFrame, start, config: TrainConfig, work: str) -> DataFrame:
     """Score-then-train over consecutive steps; returns the 'score' rows.
 
     ``rows`` come from :func:`prepare_rows` (test and train rows with a
-    ``step``).  They are written once to ``work/layout``; each block of
-    ``steps_per_block`` steps is written to ``work/blocks`` with the state it
-    leaves.  Rerunning with the same ``work`` skips the finished blocks, so a
-    stopped run resumes after the last of them with identical results.
+    ``step``).  They are written once to ``work/layout``.  Blocks of steps are
+    written to ``work/blocks``, with the model after each step.  Rerunning
+    with the same ``work`` and settings skips the finished blocks, so a
+    stopped run goes on after the last of them with identical results.
     """
     state = start if isinstance(start, TrainState) else TrainState.fresh(start)
     if config.loss and heads_for(config.loss) != state.heads:
         raise ValueError(f"loss {config.loss} needs {heads_for(config.loss)} heads, model has {state.heads}")
     layout = f"{work}/layout"
-    if not _path_exists(spark, layout + "/_SUCCESS"):
-        # One folder for each block, so that a block reads only its own rows.
+    if not path_exists(spark, layout + "/_SUCCESS"):
+        # One folder for each stretch of steps, so that a block reads only files near its own rows.
         (rows.withColumn("block", F.floor(F.col("step") / config.steps_per_block)).repartitionByRange("step", "o1")
          .write.mode("overwrite").partitionBy("block").parquet(layout))
     laid = spark.read.parquet(layout)
-    if steps is not None:
-        laid = laid.where(F.col("step").between(min(steps), max(steps)))
-    blocks = sorted(int(r[0]) for r in laid.select("block").distinct().collect() if r[0] is not None)
+    sizes = step_sizes(laid)
+    blocks = plan_blocks(sizes, config)
     for block in blocks:
-        out_path = f"{work}/blocks/block={block:05d}"
-        if _path_exists(spark, out_path + "/_SUCCESS"):
-            state = _average(_states(spark.read.parquet(out_path)), state.heads) or state
+        out_path = f"{work}/blocks/first={block[0]:08d}"
+        if path_exists(spark, out_path + "/_DONE"):
+            state = (_state(spark.read.schema(OUT_SCHEMA).parquet(out_path), state.heads) or [state])[0]
             continue
-        part = laid.where(F.col("block") == block).drop("block")
-        state = run_block(spark, part, state, config, config.shards, out_path).state
+        part = laid.where((F.col("block") == block[0] // config.steps_per_block) & F.col("step").between(block[0], block[-1]))
+        state = run_block(spark, part.drop("block"), state, config, out_path, {s: sizes[s] for s in block}).state
     if not blocks:
         return spark.createDataFrame([], OUT_SCHEMA).select("step", "click_id", "emission", "s0", "s1")
-    return (spark.read.parquet(f"{work}/blocks").where(F.col("kind") == "score")
-            .select("step", "click_id", "emission", "s0", "s1"))
+    return _blocks(spark, work).where(F.col("kind") == "score").select("step", "click_id", "emission", "s0", "s1")
+
+
+def _blocks(spark: SparkSession, work: str) -> DataFrame:
+    return spark.read.schema(OUT_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{work}/blocks/*/part=*")
+
+
+def model_after(spark: SparkSession, work: str, step: int, heads: int) -> dict[str, np.ndarray]:
+    """The tensors (to single precision) that a walk-forward run in ``work`` had after ``step``."""
+    row = _blocks(spark, work).where((F.col("kind") == "model") & (F.col("step") <= step)).select("step", "model") \
+        .orderBy(F.desc("step")).first()
+    if row is None:
+        raise KeyError(f"no model at or before step {step}")
+    return Layout(heads).unflatten(np.asarray(row["model"], dtype=np.float64))
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    return _file_system(spark, path)[0].exists(_file_system(spark, path)[1])
+
+
+def _mark_done(spark: SparkSession, path: str) -> None:
+    """An empty file that says that everything in a folder is written; Spark's readers skip it."""
+    fs, mark = _file_system(spark, path + "/_DONE")
+    fs.create(mark, True).close()
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def _file_system(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p

@@ -7,10 +7,10 @@ of hour h + 1 against their true label.  Hourly metrics and their running
 row-weighted means form the report.
 
 Samples and test clicks are laid out once (a table in the job folder, which
-cuts lineage); consecutive hours are packed into blocks that one task trains
-exactly (see :mod:`belated.operators.training`), each block's scores,
-per-hour models and optimiser state are written to the job folder, and a
-restarted job skips the blocks already written.
+cuts lineage).  Every sample of an hour has changed the model before the next
+hour is scored (see :mod:`belated.operators.training`).  Scores, the model
+after each hour and the optimiser's state are written to the job folder, and a
+restarted job goes on from there.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from belated.operators.features import encode_clicks
 from belated.operators.metrics import calibrate_fake_negative
 from belated.operators.scoring import helper_columns
 from belated.operators.symbols import DAY, HOUR, Symbols, as_int
-from belated.operators.training import TrainConfig, check_heads, prepare_rows, walk_forward
+from belated.operators.training import TrainConfig, check_heads, path_exists, prepare_rows, walk_forward
 from belated.plans import tables
 from belated.session import run_dir, table_path
 from belated.sources.click_log import clean_clicks, read_click_log
@@ -36,6 +36,8 @@ from belated.sources.model_store import load_model
 log = logging.getLogger(__name__)
 
 FIRST_STEP, LAST_STEP = 720, 1438
+# Most model updates in one hour; hours with more rows than that many mini-batches take larger ones.
+UPDATES = 16
 KNOWN_POLICIES = sorted(list(samples.POLICIES) + ["attribute_labels", "survival_labels"])
 KNOWN_LOSSES = sorted(["loss_cross_entropy", "loss_fake_negative_weighted", "loss_fake_negative_corrected",
                        "loss_elapsed_weighted", "loss_label_corrected", "loss_duplicate_weighted",
@@ -104,6 +106,28 @@ def range_filter(lo_s: int, hi_s: int, lag_s: float):
     return (c < F.lit(hi_s)) & ((c >= F.lit(lo_s - int(lag_s))) | (v >= F.lit(lo_s)))
 
 
+def sample_lag(preset: dict, known: bool = False) -> float:
+    """How long after both click and conversion a preset's samples can be taken, in seconds; known: once their label is known."""
+    windows = {"C": float(preset["obs_window_hours"]) * HOUR, "W": float(preset["attr_window_days"] or 0) * DAY}
+    return max(windows.values()) if known else windows.get(POLICY_LAG.get(preset["policy"], ""), 0)
+
+
+def encoded_range(spark: SparkSession, data_dir: str, lag: float) -> DataFrame:
+    """Encoded clicks that can give samples or test rows of the backtest hours."""
+    log = read_click_log(spark, table_path(data_dir, "click_log"))
+    in_range = clean_clicks(log.where(range_filter(FIRST_STEP * HOUR, (LAST_STEP + 2) * HOUR, lag))).clicks
+    return encode_clicks(in_range, tables.scaling(spark, data_dir), keep=["click_id", "click_ts", "conv_ts"])
+
+
+def shared_clicks(spark: SparkSession, data_dir: str, presets: list, work: str, known: bool = False) -> DataFrame:
+    """The clicks that backtests of all these presets need, encoded once and written to ``work/clicks``."""
+    path = f"{work}/clicks"
+    if not path_exists(spark, path + "/_SUCCESS"):
+        lag = max((sample_lag(p, known) for p in presets), default=0)
+        encoded_range(spark, data_dir, lag).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def _preset(presets: DataFrame, model_params: DataFrame, method: str) -> dict:
     row = presets.where(F.col("method") == method).first()
     if row is None:
@@ -121,15 +145,16 @@ TWO_HEAD_METHOD = {"method": "two_head", "policy": "samples_two_head", "loss": "
 
 
 def run_backtest(spark: SparkSession, data_dir: str, method: str | dict, work: str | None = None,
-                 shards: int = TrainConfig.shards, steps_per_block: int = TrainConfig.steps_per_block,
-                 train_by: str = "sample_ts", models: dict | None = None) -> DataFrame:
+                 steps_per_block: int = TrainConfig.steps_per_block, train_by: str = "sample_ts",
+                 models: dict | None = None, clicks: DataFrame | None = None) -> DataFrame:
     """Walk-forward scores of one method - a preset name or a preset row as a
     dict: rows (step, click_id, s0, s1, label, in_label) for every test click
     of hours 721..1439, written under ``work``.
 
     ``train_by="available_ts"`` trains on each sample only in the hour in which
     its label is known.  ``models`` holds tensors to use in place of the stored
-    models of these names.
+    models of these names.  ``clicks`` are encoded clicks from
+    :func:`encoded_range`, to encode the log once for several methods.
     """
     known = train_by == "available_ts"
     models = models or {}
@@ -140,15 +165,9 @@ def run_backtest(spark: SparkSession, data_dir: str, method: str | dict, work: s
     attr = None if preset["attr_window_days"] is None else float(preset["attr_window_days"]) * DAY
     start = models.get(preset["start_model"]) or load_model(params, preset["start_model"])
     check_heads(preset["loss"], start)
-    config = TrainConfig(loss=preset["loss"], lr=float(preset["learning_rate"]), shards=shards,
-                         steps_per_block=steps_per_block)
-    lag = {"W": attr or 0, "C": obs}.get(POLICY_LAG.get(preset["policy"], ""), 0)
-    if known:
-        lag = max(obs, attr or 0)
-    log = read_click_log(spark, table_path(data_dir, "click_log"))
-    in_range = clean_clicks(log.where(range_filter(FIRST_STEP * HOUR, (LAST_STEP + 2) * HOUR, lag))).clicks
-    scaling = tables.scaling(spark, data_dir)
-    enc = encode_clicks(in_range, scaling, keep=["click_id", "click_ts", "conv_ts"])
+    config = TrainConfig(loss=preset["loss"], lr=float(preset["learning_rate"]), steps_per_block=steps_per_block,
+                         updates=UPDATES)
+    enc = encoded_range(spark, data_dir, sample_lag(preset, known)) if clicks is None else clicks
     helpers = {h: models.get(h) or load_model(params, h) for h in preset["helpers"]}
     helper_cols = helper_columns(helpers)
     enc_h = enc.select("*", *helper_cols)
@@ -162,7 +181,7 @@ def run_backtest(spark: SparkSession, data_dir: str, method: str | dict, work: s
         (F.col("_step") >= FIRST_STEP + 1) & (F.col("_step") <= LAST_STEP + 1)).withColumn("emission", F.lit(1))
     rows = prepare_rows(train, "train", "_step", ["sample_ts", "emission", "click_id"], config).unionByName(
         prepare_rows(test, "test", "_step", ["click_ts", "emission", "click_id"], config))
-    scores = walk_forward(spark, rows, start, config, work, list(range(FIRST_STEP, LAST_STEP + 2)))
+    scores = walk_forward(spark, rows, start, config, work)
     truth = enc.select("click_id", as_int(Symbols().conv).alias("label"),
                        as_int(Symbols(HOUR, None).early).alias("in_label"))
     return scores.select("step", "click_id", "s0", "s1").join(truth, "click_id")
@@ -202,7 +221,7 @@ def hourly_report(scores: DataFrame, scorer: str) -> DataFrame:
 
 
 def backtest_calibration_job(spark: SparkSession, data_dir: str, method: str = "fake_negative_weighted",
-                             work: str | None = None) -> DataFrame:
+                             work: str | None = None, clicks: DataFrame | None = None) -> DataFrame:
     """Per test day and score decile of one preset's walk-forward scores:
     rows, mean predicted probability, observed conversion rate and their gap.
 
@@ -213,7 +232,7 @@ def backtest_calibration_job(spark: SparkSession, data_dir: str, method: str = "
     """
     params = tables.model_params(spark, data_dir)
     preset = _preset(tables.presets(spark, data_dir), params, method)
-    scores = run_backtest(spark, data_dir, method, work)
+    scores = run_backtest(spark, data_dir, method, work, clicks=clicks)
     rows = scores.select(F.floor(F.col("step") / F.lit(24)).cast("bigint").alias("day"), "click_id", "label",
                          scorer_probability(preset["scorer"]).alias("prob"))
     report = reports.calibration_by_decile(rows, ["day"], prob="prob")
@@ -250,10 +269,10 @@ def final_metrics(report: DataFrame) -> DataFrame:
             .withColumn("test_rows", F.coalesce("test_rows", F.lit(0)).cast("bigint")))
 
 
-def _final_row(spark: SparkSession, data_dir: str, row, work: str) -> DataFrame:
+def _final_row(spark: SparkSession, data_dir: str, row, work: str, clicks: DataFrame) -> DataFrame:
     """Backtest one preset (eager: the walk-forward blocks run and are written)
     and return its one-row summary (lazy) over the written scores."""
-    scores = run_backtest(spark, data_dir, row["method"], f"{work}/{row['method']}")
+    scores = run_backtest(spark, data_dir, row["method"], f"{work}/{row['method']}", clicks=clicks)
     final = final_metrics(hourly_report(scores, row["scorer"]))
     return final.select(F.lit(row["method"]).alias("method"),
                         F.lit(LAST_STEP - FIRST_STEP + 1).cast("bigint").alias("hours"),
@@ -278,8 +297,8 @@ def valid_presets(spark: SparkSession, data_dir: str, methods: list[str] | None)
 
 def side_by_side(rows: list, run, parallel: int) -> list:
     """``run(row)`` for every preset row, up to ``parallel`` at once from
-    driver threads.  Presets are independent, and a walk-forward block is one
-    task per shard, so running several keeps the executors busy instead of
+    driver threads.  Presets are independent, and a block of small hours is one
+    task, so running several keeps the executors busy instead of
     idling behind one preset's sequential blocks."""
     with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(rows)))) as pool:
         return list(pool.map(run, rows))
@@ -293,8 +312,12 @@ def compare_methods_job(spark: SparkSession, data_dir: str, parallel: int = 4,
     to its own folder, and its scores do not depend on what runs beside it.
     """
     valid = valid_presets(spark, data_dir, methods)
+    for row in valid:
+        if row["method"] == "gated_two_head":
+            log.warning("gated_two_head runs without gates, as the linear model that it starts from")
     work = run_dir(spark, "compare")
-    results = side_by_side(valid, lambda r: _final_row(spark, data_dir, r, work), parallel)
+    clicks = shared_clicks(spark, data_dir, valid, work)
+    results = side_by_side(valid, lambda r: _final_row(spark, data_dir, r, work, clicks), parallel)
     table = results[0]
     for r in results[1:]:
         table = table.unionByName(r)
@@ -313,8 +336,9 @@ def compare_calibration_job(spark: SparkSession, data_dir: str, parallel: int =
     removes over time."""
     valid = valid_presets(spark, data_dir, methods)
     work = run_dir(spark, "calibration")
+    clicks = shared_clicks(spark, data_dir, valid, work)
     parts = side_by_side(valid, lambda r: backtest_calibration_job(spark, data_dir, r["method"],
-                                                                     f"{work}/{r['method']}"), parallel)
+                                                                     f"{work}/{r['method']}", clicks), parallel)
     table = parts[0]
     for r in parts[1:]:
         table = table.unionByName(r)

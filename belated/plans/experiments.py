@@ -16,8 +16,8 @@ from belated.operators import datasets
 from belated.operators.symbols import HOUR
 from belated.operators.training import TrainConfig
 from belated.plans import tables
-from belated.plans.backtest import (final_metrics, hourly_report, run_backtest, scorer_probability, side_by_side,
-                                    valid_presets)
+from belated.plans.backtest import (final_metrics, hourly_report, run_backtest, scorer_probability, shared_clicks,
+                                    side_by_side, valid_presets)
 from belated.plans.batch import AVAILABILITY_POLICIES
 from belated.plans.training import fit_epochs
 from belated.session import run_dir
@@ -56,10 +56,12 @@ def lookahead_backtest_job(spark: SparkSession, data_dir: str, work: str | None
     policies = {f"samples_{p}" for p in AVAILABILITY_POLICIES + SAME_SAMPLES}
     presets = [p for p in valid_presets(spark, data_dir, methods) if p["policy"] in policies]
 
+    clicks = shared_clicks(spark, data_dir, presets, work, known=True)
+
     def run(job: tuple) -> DataFrame:
         preset, by = job
         folder = f"{work}/{preset['method']}/{by}"
-        scores = run_backtest(spark, data_dir, preset.asDict(), folder, train_by=by)
+        scores = run_backtest(spark, data_dir, preset.asDict(), folder, train_by=by, clicks=clicks)
         report = _saved(spark, hourly_report(scores, preset["scorer"]), f"{folder}/hourly")
         rows = _trained_on(spark, folder).agg(F.count("*").alias("train_rows"))
         return final_metrics(report).crossJoin(rows).select(
@@ -84,9 +86,11 @@ def label_correction_ablation_job(spark: SparkSession, data_dir: str, work: str
     losses = {("as_coded", "helper"): "loss_label_corrected", ("typed", "helper"): "loss_label_corrected_typed",
               ("as_coded", "model"): "loss_label_corrected_by_model",
               ("typed", "model"): "loss_label_corrected_typed_by_model"}
+    clicks = shared_clicks(spark, data_dir, [preset], work)
 
     def run(choice: tuple) -> DataFrame:
-        scores = run_backtest(spark, data_dir, {**preset, "loss": losses[choice]}, f"{work}/{'-'.join(choice)}")
+        scores = run_backtest(spark, data_dir, {**preset, "loss": losses[choice]}, f"{work}/{'-'.join(choice)}",
+                              clicks=clicks)
         final = final_metrics(hourly_report(scores, preset["scorer"]))
         means = scores.agg(F.avg("label").alias("true_rate"),
                            F.avg(scorer_probability(preset["scorer"])).alias("mean_prob"))
@@ -156,9 +160,11 @@ def full_experiment_job(spark: SparkSession, data_dir: str, work: str | None = N
 
     models = dict(zip(needed, side_by_side(needed, fit, parallel)))
 
+    clicks = shared_clicks(spark, data_dir, presets, work)
+
     def run(preset) -> DataFrame:
         folder = f"{work}/methods/{preset['method']}"
-        scores = run_backtest(spark, data_dir, preset.asDict(), folder, models=models)
+        scores = run_backtest(spark, data_dir, preset.asDict(), folder, models=models, clicks=clicks)
         report = _saved(spark, hourly_report(scores, preset["scorer"]), f"{folder}/hourly")
         return final_metrics(report).withColumn("method", F.lit(preset["method"]))
 

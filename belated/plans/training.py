@@ -70,8 +70,7 @@ def fit_epochs(spark: SparkSession, train_rows: DataFrame, start, config: TrainC
         order = F.xxhash64(F.lit(seed * 1000 + epoch), "click_id", "emission")
         rows = base.withColumn("step", F.lit(epoch).cast("bigint")).withColumn("o1", order) \
             .withColumn("o2", F.col("click_id")).withColumn("o3", F.col("emission").cast("bigint"))
-        res = run_block(spark, rows, state, config, config.shards, f"{store}/epochs/epoch={epoch}")
-        state = res.state
+        state = run_block(spark, rows, state, config, f"{store}/epochs/epoch={epoch}").state
         if save_each or epoch == epochs:
             _save_state(spark, store, model, epoch, state)
     return state
@@ -145,7 +144,7 @@ def update_model(spark: SparkSession, samples_df: DataFrame, start: dict[str, np
     if loss:
         check_heads(loss, start)
         rows = prepare_rows(samples_df, "train", F.lit(0), ["sample_ts", "emission", "click_id"], config)
-        state = run_block(spark, rows, state, config, config.shards, f"{store}/pass").state
+        state = run_block(spark, rows, state, config, f"{store}/pass").state
         tensors = state.tensors()
     else:
         tensors = start

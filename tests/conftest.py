@@ -3,11 +3,7 @@ import os
 import pytest
 
 from belated.session import build_session
-
-
-def data_root() -> str:
-    """Folder holding the sf0.001, sf0.01 and sf0.1 data folders."""
-    return os.environ["TEST_DATA_DIR"]
+from oracle import data_root
 
 
 @pytest.fixture(scope="session")

@@ -1,13 +1,15 @@
 """Gradients, fixed points and the distributed trainer."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from belated.functions.gradients import LOSS_INPUTS, heads_for, loss_and_grad, sigmoid
 from belated.functions.linear import CAT_BUCKETS, Adam, Layout, LinearModel
-from belated.operators import samples
-from belated.operators.training import TrainConfig, TrainState, prepare_rows, run_block
+from belated.operators import samples, training
+from belated.operators.training import TrainConfig, TrainState, model_after, prepare_rows, run_block, walk_forward
 
 ALL_LOSSES = sorted(LOSS_INPUTS)
 
@@ -36,7 +38,7 @@ def test_gradient_matches_finite_difference(name):
     eps = 1e-6
     for i in range(n):
         for j in range(h):
-            if name in ("loss_fake_negative_weighted", "loss_fake_negative_corrected", "loss_duplicate_weighted",
+            if name.endswith("_by_model") or name in ("loss_fake_negative_weighted", "loss_fake_negative_corrected", "loss_duplicate_weighted",
                         "loss_duplicate_weighted_ratios",
                         "loss_real_negative_weighted", "loss_two_head_corrected") and \
                     (name != "loss_two_head_corrected" or j == 1):
@@ -165,7 +167,7 @@ def test_trainer_equals_sequential_numpy_and_lowers_loss(spark, tmp_path):
     start = _start()
     config = TrainConfig(loss="loss_cross_entropy", batch_size=64, lr=0.01)
     rows = prepare_rows(df, "train", F.lit(0), ["sample_ts", "emission", "click_id"], config)
-    state = run_block(spark, rows, TrainState.fresh(start), config, 1, str(tmp_path / "b")).state
+    state = run_block(spark, rows, TrainState.fresh(start), config, str(tmp_path / "b")).state
     # Brute force: the same mini-batches in the same order, in plain NumPy.
     coll = df.orderBy("sample_ts").collect()
     layout = Layout(1)
@@ -184,17 +186,37 @@ def test_trainer_equals_sequential_numpy_and_lowers_loss(spark, tmp_path):
     assert _mean_loss(state.tensors(), df) < _mean_loss(start, df)
 
 
-def test_sharded_block_averages_and_lowers_loss(spark, tmp_path):
-    df = _tiny_rows(spark, n=800, seed=5)
-    start = _start()
-    config = TrainConfig(loss="loss_cross_entropy", batch_size=32, lr=0.01)
+def _both_ways(spark, rows, start, config, folder):
+    """The states after a pass by one task, and after one with gradients summed over many tasks."""
+    one = run_block(spark, rows, TrainState.fresh(start), config, f"{folder}/one")
+    many = run_block(spark, rows, TrainState.fresh(start), replace(config, rows_per_task=1), f"{folder}/many")
+    return one, many
+
+
+@pytest.mark.parametrize("loss", ["loss_cross_entropy", "loss_label_corrected", "loss_tn_dp", "loss_two_head_corrected",
+                                  "loss_exponential_delay"])
+def test_summed_gradients_equal_the_sequential_pass(spark, tmp_path, loss):
+    extra = {c: (F.rand(k) if c in ("q", "t", "duration") else (F.rand(k) < 0.4).cast("int"))
+             for k, c in enumerate(LOSS_INPUTS[loss]) if c != "label"}
+    df = _tiny_rows(spark, n=500, seed=5).withColumns(extra).repartition(6)
+    config = TrainConfig(loss=loss, batch_size=180, lr=0.01)
     rows = prepare_rows(df, "train", F.lit(0), ["sample_ts", "emission", "click_id"], config)
-    res = run_block(spark, rows, TrainState.fresh(start), config, 4, str(tmp_path / "b"))
-    assert res.rows == 800
-    assert _mean_loss(res.state.tensors(), df) < _mean_loss(start, df)
+    one, many = _both_ways(spark, rows, _start(heads_for(loss)), config, tmp_path)
+    assert one.rows == many.rows == 500 and one.state.t == many.state.t == 3
+    assert np.allclose(one.state.flat, many.state.flat, atol=1e-9) and np.allclose(one.state.v, many.state.v, atol=1e-12)
+    assert not np.allclose(one.state.flat, TrainState.fresh(_start(heads_for(loss))).flat, atol=1e-3)
 
 
-def test_shards_give_the_same_model_on_any_partitions(spark, tmp_path):
+def test_large_steps_take_larger_batches(spark, tmp_path):
+    df = _tiny_rows(spark, n=500, seed=5)
+    config = TrainConfig(loss="loss_cross_entropy", batch_size=10, updates=4, lr=0.01)
+    rows = prepare_rows(df, "train", F.lit(0), ["sample_ts", "emission", "click_id"], config)
+    one, many = _both_ways(spark, rows, _start(), config, tmp_path)
+    assert one.state.t == many.state.t == 4 and np.allclose(one.state.flat, many.state.flat, atol=1e-9)
+    assert one.loss == pytest.approx(many.loss) and _mean_loss(one.state.tensors(), df) < _mean_loss(_start(), df)
+
+
+def test_the_same_model_on_any_partitions(spark, tmp_path):
     df = _tiny_rows(spark, n=400, seed=9)
     config = TrainConfig(loss="loss_cross_entropy", batch_size=16, lr=0.01)
     rows = prepare_rows(df, "train", F.lit(0), ["sample_ts", "emission", "click_id"], config)
@@ -203,12 +225,12 @@ def test_shards_give_the_same_model_on_any_partitions(spark, tmp_path):
         for partitions, batch in ((1, 10000), (8, 7)):
             spark.conf.set("spark.sql.shuffle.partitions", partitions)
             spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
-            found.append(run_block(spark, rows, TrainState.fresh(_start()), config, 5, str(tmp_path / str(partitions))))
+            found.append(run_block(spark, rows, TrainState.fresh(_start()), config, str(tmp_path / str(partitions))))
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     one, eight = found
-    assert one.rows == eight.rows == 400 and len(one.losses) == 5
+    assert one.rows == eight.rows == 400
     assert np.array_equal(one.state.flat, eight.state.flat) and np.array_equal(one.state.v, eight.state.v)
 
 
@@ -216,19 +238,42 @@ def test_test_rows_alone_keep_the_model(spark, tmp_path):
     df = _tiny_rows(spark, n=200, seed=3)
     config = TrainConfig(loss="loss_cross_entropy")
     rows = prepare_rows(df, "test", F.lit(0), ["sample_ts", "emission", "click_id"], config)
-    state = run_block(spark, rows, TrainState.fresh(_start()), config, 20, str(tmp_path / "b")).state
+    state = run_block(spark, rows, TrainState.fresh(_start()), config, str(tmp_path / "b")).state
     assert np.allclose(state.flat, TrainState.fresh(_start()).flat, atol=1e-15)
 
 
-def test_walk_forward_with_sharded_steps_scores_every_test_row(spark, tmp_path):
-    from belated.operators.training import walk_forward
-
-    df = _tiny_rows(spark, n=300, seed=8).withColumn("step", (F.col("sample_ts") % 3).cast("bigint"))
-    config = TrainConfig(loss="loss_cross_entropy", batch_size=16, shards=3, steps_per_block=2)
-    train = prepare_rows(df, "train", "step", ["sample_ts", "emission", "click_id"], config)
-    test = prepare_rows(df.where(F.col("sample_ts") % 5 == 0), "test", "step",
-                        ["sample_ts", "emission", "click_id"], config)
-    scores = walk_forward(spark, train.unionByName(test), _start(), config, str(tmp_path / "w"))
-    got = sorted(r["click_id"] for r in scores.collect())
-    assert got == sorted(r["click_id"] for r in df.where(F.col("sample_ts") % 5 == 0).collect())
-    assert all(np.isfinite(r["s0"]) for r in scores.collect())
+def test_walk_forward_trains_on_each_step_before_the_next(spark, tmp_path, monkeypatch):
+    """Small blocks, steps of their own and a restart all give the scores of one walk over everything."""
+    df = _tiny_rows(spark, n=300, seed=8).withColumn("step", (F.col("sample_ts") % 5).cast("bigint"))
+    config = TrainConfig(loss="loss_cross_entropy", batch_size=16, lr=0.01)
+    tested = df.where(F.col("sample_ts") % 7 == 0)
+    rows = prepare_rows(df, "train", "step", ["sample_ts", "emission", "click_id"], config).unionByName(
+        prepare_rows(tested, "test", "step", ["sample_ts", "emission", "click_id"], config))
+
+    def scores(name, stop_after=None, **settings):
+        ran = []
+
+        def stopping(*args):
+            if len(ran) == stop_after:
+                raise InterruptedError
+            ran.append(args)
+            return run_block(*args)
+
+        monkeypatch.setattr(training, "run_block", stopping)
+        found = walk_forward(spark, rows, _start(), replace(config, **settings), str(tmp_path / name))
+        return {r["click_id"]: r["s0"] for r in found.collect()}, len(ran)
+
+    whole, _ = scores("whole")
+    assert set(whole) == {r["click_id"] for r in tested.collect()}
+    for name, settings in [("blocks", {"steps_per_block": 2}), ("tasks", {"rows_per_task": 150}), ("spread", {"rows_per_task": 1})]:
+        with pytest.raises(InterruptedError):
+            scores(name, stop_after=2, **settings)
+        again, ran = scores(name, **settings)
+        assert ran == {"blocks": 1, "tasks": 1, "spread": 3}[name] and again.keys() == whole.keys()
+        assert all(abs(again[c] - whole[c]) < 1e-9 for c in whole)
+    # The model after step 2 is the one that scores step 3.
+    tensors = model_after(spark, str(tmp_path / "whole"), 2, 1)
+    row = tested.where("step = 3").first()
+    logit, _ = LinearModel(Layout(1)).forward(Layout(1).flatten(tensors), np.array([row["slots"]]),
+                                              np.array([[-1 if c is None else c for c in row["cat_buckets"]]]))
+    assert logit[0, 0] == pytest.approx(whole[row["click_id"]], abs=1e-5)
