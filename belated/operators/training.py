@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 from belated.functions.gradients import LOSS_INPUTS, head_sizes, heads_for, loss_and_grad
 from belated.functions.linear import Adam, Layout, LinearModel, heads_of
 from belated.operators.slicing import distributed_rank
-from belated.session import ship_package
+from belated.session import folders, mark_done, path_exists, ship_package
 
 OUT_SCHEMA = T.StructType([
     T.StructField("kind", T.StringType()),
@@ -50,6 +50,7 @@ OUT_SCHEMA = T.StructType([
     T.StructField("model", T.ArrayType(T.FloatType())),
 ])
 GRADIENT_SCHEMA = "at int, g double"
+SCORES = ["step", "click_id", "emission", "s0", "s1"]
 ORDER = ["step", "role", "o1", "o2", "o3", "click_id", "emission"]
 
 
@@ -352,7 +353,7 @@ def run_block(spark: SparkSession, rows: DataFrame, state: TrainState, config: T
         start.unpersist()
     written = spark.read.schema(OUT_SCHEMA).parquet(out_path)
     left, n, loss = _state(written, state.heads) or (state, 0, None)
-    _mark_done(spark, out_path)
+    mark_done(spark, out_path)
     return BlockResult(left, written, n, loss)
 
 
@@ -401,15 +402,26 @@ def walk_forward(spark: SparkSession, rows: DataFrame, start, config: TrainConfi
             continue
         part = laid.where((F.col("block") == block[0] // config.steps_per_block) & F.col("step").between(block[0], block[-1]))
         state = run_block(spark, part.drop("block"), state, config, out_path, {s: sizes[s] for s in block}).state
-    if not blocks:
-        return spark.createDataFrame([], OUT_SCHEMA).select("step", "click_id", "emission", "s0", "s1")
-    return _blocks(spark, work).where(F.col("kind") == "score").select("step", "click_id", "emission", "s0", "s1")
+    return written_scores(spark, work) if blocks else spark.createDataFrame([], OUT_SCHEMA).select(*SCORES)
 
 
 def _blocks(spark: SparkSession, work: str) -> DataFrame:
     return spark.read.schema(OUT_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{work}/blocks/*/part=*")
 
 
+def written_scores(spark: SparkSession, work: str) -> DataFrame:
+    """The scores that walk-forward runs have written in ``work``, which may be a glob."""
+    return _blocks(spark, work).where(F.col("kind") == "score").select(*SCORES)
+
+
+def last_state(spark: SparkSession, work: str, start: TrainState) -> TrainState:
+    """The state that a finished walk-forward run has left; start if it had no rows."""
+    if not folders(spark, f"{work}/blocks"):
+        return start
+    states = _blocks(spark, work).where(F.col("kind") == "state").orderBy(F.desc("t"))
+    return (_state(states, start.heads) or [start])[0]
+
+
 def model_after(spark: SparkSession, work: str, step: int, heads: int) -> dict[str, np.ndarray]:
     """The tensors (to single precision) that a walk-forward run in ``work`` had after ``step``."""
     row = _blocks(spark, work).where((F.col("kind") == "model") & (F.col("step") <= step)).select("step", "model") \
@@ -417,18 +429,3 @@ def model_after(spark: SparkSession, work: str, step: int, heads: int) -> dict[s
     if row is None:
         raise KeyError(f"no model at or before step {step}")
     return Layout(heads).unflatten(np.asarray(row["model"], dtype=np.float64))
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    return _file_system(spark, path)[0].exists(_file_system(spark, path)[1])
-
-
-def _mark_done(spark: SparkSession, path: str) -> None:
-    """An empty file that says that everything in a folder is written; Spark's readers skip it."""
-    fs, mark = _file_system(spark, path + "/_DONE")
-    fs.create(mark, True).close()
-
-
-def _file_system(spark: SparkSession, path: str):
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p

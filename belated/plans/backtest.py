@@ -27,9 +27,9 @@ from belated.operators.features import encode_clicks
 from belated.operators.metrics import calibrate_fake_negative
 from belated.operators.scoring import helper_columns
 from belated.operators.symbols import DAY, HOUR, Symbols, as_int
-from belated.operators.training import TrainConfig, check_heads, path_exists, prepare_rows, walk_forward
+from belated.operators.training import TrainConfig, check_heads, prepare_rows, walk_forward
 from belated.plans import tables
-from belated.session import run_dir, table_path
+from belated.session import path_exists, run_dir, table_path
 from belated.sources.click_log import clean_clicks, read_click_log
 from belated.sources.model_store import load_model
 

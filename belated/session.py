@@ -71,6 +71,29 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def _located(spark: SparkSession, path: str):
+    """The file system of a path, whatever kind it is, and the path in it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _located(spark, path)
+    return fs.exists(p)
+
+
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders in a folder; none if it does not exist."""
+    fs, p = _located(spark, path)
+    return sorted(f.getPath().getName() for f in fs.listStatus(p) if f.isDirectory()) if fs.exists(p) else []
+
+
+def mark_done(spark: SparkSession, path: str) -> None:
+    """An empty file _DONE that says that all of a folder is written; Spark's readers skip it."""
+    fs, mark = _located(spark, f"{path}/_DONE")
+    fs.create(mark, True).close()
+
+
 _SHIPPED: set = set()
 _SHIP_LOCK = threading.Lock()
 
