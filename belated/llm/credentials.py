@@ -95,7 +95,8 @@ def fit_secret_model(labelled: DataFrame, text: str = "text", label: str = "labe
 
     The dictionary holds the DICTIONARY_WORDS most frequent words of these
     texts; NEIGHBOUR_WORDS are those words around candidates whose counts
-    differ most between the labels.  Both labels must occur.
+    differ most between the labels.  If only one label has candidates, all
+    candidates get it; without any, none is a secret.
     """
     labelled = labelled.where(F.col(label).isNotNull())
     words = labelled.select(F.explode(F.split(F.lower(text), r"[^\p{L}]+")).alias("word")).where("length(word) > 2") \
@@ -107,7 +108,7 @@ def fit_secret_model(labelled: DataFrame, text: str = "text", label: str = "labe
     model = SecretModel(frozenset(r.word for r in words), [r.word for r in near])
     rows = model.prepare(findings, path).withColumn("_label", F.col(label).cast("double"))
     forest = RandomForestClassifier(featuresCol="_inputs", labelCol="_label", numTrees=TREES, maxDepth=DEPTH, seed=seed)
-    return SecretModel(model.dictionary, model.neighbours, forest.fit(rows))
+    return SecretModel(model.dictionary, model.neighbours, None if rows.isEmpty() else forest.fit(rows))
 
 
 def find_secrets(docs: DataFrame, model: SecretModel, text: str = "text", path: str | None = None,
@@ -115,5 +116,7 @@ def find_secrets(docs: DataFrame, model: SecretModel, text: str = "text", path:
     """All candidates in docs, with score, the probability of a secret, and is_secret."""
     findings = find_candidates(docs, text, keep if keep is None or path is None or path in keep else [*keep, path])
     rows = SecretModel(model.dictionary, model.neighbours).prepare(findings, path)
-    scored = model.forest.transform(rows).withColumn("score", vector_to_array("probability")[1])
+    # A forest that has only seen label 0 gives no probability of label 1.
+    secret = F.coalesce(F.get(vector_to_array("probability"), F.lit(1)), F.lit(0.0)) if model.forest else F.lit(0.0)
+    scored = (model.forest.transform(rows) if model.forest else rows).withColumn("score", secret)
     return scored.select(*findings.columns, "score", (F.col("score") > 0.5).alias("is_secret"))

@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from belated.llm.credentials import find_candidates, find_secrets, fit_secret_model
 
 
@@ -24,3 +26,13 @@ def test_held_out_findings(spark):
     assert sum(r.is_secret == bool(r.label) for r in rows if r.doc_id < 900) >= 76
     assert all(r.text[r.start:r.start + len(r.candidate)] == r.candidate for r in rows)
     assert find_candidates(docs.limit(0)).count() == 0
+
+
+def test_a_label_without_candidates(spark):
+    names = "doc_id long, text string, label int, path string"
+    rows = list(made_up(20, 3))
+    docs = spark.createDataFrame(rows, names)
+    for labels, score in (({0}, 0.0), ({1}, 1.0), (set(), 0.0)):
+        model = fit_secret_model(docs.where(F.col("label").isin(*labels)), path="path")
+        found = find_secrets(docs, model, path="path").collect()
+        assert len(found) == 20 and {r.score for r in found} == {score}
