@@ -149,6 +149,11 @@ def _scores(pdf: pd.DataFrame, logits: np.ndarray) -> pd.DataFrame:
                   s1=logits[:, 1] if logits.shape[1] > 1 else np.full(len(pdf), np.nan))
 
 
+def _models(after: dict[int, np.ndarray]) -> pd.DataFrame:
+    """The model as it was after each of some steps."""
+    return _frame("model", len(after), step=list(after), model=list(after.values()))
+
+
 class _Walk:
     """One task's walk over the sorted rows of some steps, which arrive piece by piece."""
 
@@ -168,10 +173,10 @@ class _Walk:
         step, role = pdf["step"].to_numpy(dtype=np.int64), pdf["role"].to_numpy(dtype=np.int64)
         slots, cats, inputs = _inputs(pdf, self.config)
         starts = np.concatenate([[0], np.flatnonzero(np.diff(step) | np.diff(role)) + 1, [len(step)]]).tolist()
-        scored, logits = [], []
+        scored, logits, after = [], [], {}
         for a, b in zip(starts[:-1], starts[1:]):
             if self.step is not None and step[a] != self.step:
-                yield self.saved()
+                after[self.step] = self.flat.astype(np.float32)
             self.step = int(step[a])
             if role[a] == 0:
                 scored.append(np.arange(a, b))
@@ -184,8 +189,11 @@ class _Walk:
                     self._train(slots[lo:hi], cats[lo:hi], {c: x[lo:hi] for c, x in inputs.items()})
                 if end < b:
                     self.rest = pdf.iloc[end:]
+        # One frame for all steps of the piece: each costs more to pass on than to compute.
         if scored:
             yield _scores(pdf.iloc[np.concatenate(scored)], np.concatenate(logits))
+        if after:
+            yield _models(after)
 
     def _train(self, slots: np.ndarray, cats: np.ndarray, inputs: dict) -> None:
         logits, cache = self.model.forward(self.flat, slots, cats)
@@ -195,13 +203,9 @@ class _Walk:
         self.loss_sum += value * len(slots)
         self.n += len(slots)
 
-    def saved(self) -> pd.DataFrame:
-        """The model as it is after the current step."""
-        return _frame("model", 1, step=[self.step], model=[self.flat.astype(np.float32)])
-
     def finish(self, rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
         yield from self.take(rows.iloc[:0], last=True)
-        yield self.saved()
+        yield _models({self.step: self.flat.astype(np.float32)})
         yield _frame("state", 1, n=[self.n], flat=[self.flat], m=[self.m], v=[self.v], t=[self.t],
                      loss=[self.loss_sum / self.n if self.n else np.nan])
 
