@@ -53,7 +53,7 @@ def text_statistics(column: pa.Array) -> np.ndarray:
         np.maximum.at(most, owner, times)
         repeats = np.flatnonzero((w.hashes[1:] == w.hashes[:-1]) & (text_of[1:] == text_of[:-1]))
         capitals = _KINDS[w.data[w.start]] == UPPER
-        count = lambda at, weights=None: np.bincount(at, weights, texts)
+        count = lambda at, weights=None: np.bincount(at, weights, texts)
         n, chars = np.maximum(words, 1), np.maximum(kinds.sum(1), 1)
         mean = count(text_of, size) / n
         out.append(np.column_stack([
