@@ -30,7 +30,7 @@ def expected(text, items, window):
 @pytest.mark.parametrize("block_bytes", [16 << 20, 150])
 def test_matches_brute_force(spark, block_bytes):
     r = random.Random(3)
-    some = lambda n: " ".join(r.choice(["a", "B", "b", "c", "é", "7"]) for _ in range(n))
+    some = lambda n: " ".join(r.choice(["a", "B", "b", "c", "é", "7"]) for _ in range(n))
     items = [(i, some(r.randrange(0, 9))) for i in range(25)] + [(25, None), (26, "..."), (3, "a")]
     docs = [(i, some(r.randrange(0, 40)), "x") for i in range(60)]
     docs += [(60, None, None), (61, "", ""), (5, docs[5][1], "x"), (None, items[4][1], "y"), (62, some(3000), "long")]
