@@ -24,6 +24,8 @@ TAG_WEIGHT = 12.0
 # An element whose tag scores less than this is no part of the text.  The scan passes it at the price of
 # PASSING words, so that an advert does not part an article, while the edge of an article or main element costs EDGE.
 OUTSIDE, PASSING, EDGE = -24.0, 8, 60
+# What is in a marked article or main element counts this many times, so that only a much longer text beside it wins.
+MARKED = 10
 PRIOR = 100
 
 # Elements that hold no main text by their meaning, and names that mark such elements in class, id and role.
@@ -38,6 +40,8 @@ OUTSIDE_NAMES = {
     "sponsor", "sponsored", "subscribe", "widget"}
 # With one of these, as in has-sidebar or comment-open, a name tells of the page and not of the element.
 STATES = {"has", "with", "no", "without", "open", "closed"}
+# A name that ends in one of these is that of a whole page or its layout, whatever kind of page it is.
+LAYOUTS = {"app", "layout", "page", "site", "view"}
 MAIN_ELEMENTS = {"article", "main"}
 # An article in one of these is the main text only of a page that marks nothing else.
 SIDE_ELEMENTS = {"aside", "footer", "nav"}
@@ -65,7 +69,7 @@ def _key(name: str, rest: str) -> str:
                 # An article is often named after what belongs to it.
                 words = [whole] if name in MAIN_ELEMENTS else re.split("[_-]+", whole)
                 telling = next((word for word in words if word in OUTSIDE_NAMES), None)
-                if telling and not STATES & set(words):
+                if telling and not STATES & set(words) and words[-1] not in LAYOUTS:
                     return f"{name}.{telling}"
     return name
 
@@ -169,7 +173,8 @@ def main_text(page: str, scores: dict[str, float]) -> str:
 
     An element that encloses the marked main text is never left out.  One that
     only the counts of its tag put outside stays, too, if it stands in the main
-    text or the page marks none.
+    text or the page marks none.  The header of an article, with its headline,
+    belongs to the article.  No stretch mixes marked text with text beside it.
     """
     tokens = list(_tokens(page))
     holders = _holders(tokens)
@@ -178,27 +183,28 @@ def main_text(page: str, scores: dict[str, float]) -> str:
     inside, hidden, passed = 0, 0, False  # passed: an element without main text came after the last word
     total = best = 0.0
     begin = best_begin = best_end = 0
+    worth, marked = 1, (0.0, 0)  # marked: sum and begin of the stretch at the end of the last marked element
     for k, (text, name, kind, closes) in enumerate(tokens):
         if text and not hidden:
             parts.append(text)
             if not text.isspace():
                 passed = False
-                total += len(text.split())
+                total += worth * len(text.split())
                 if total > best:
                     best, best_begin, best_end = total, begin, len(parts)
         if not name:
             continue
         if name not in INLINE_ELEMENTS:
             parts.append(" ")
-        meant = _outside_by_meaning(kind)
+        meant = _outside_by_meaning(kind) and not (kind == "header" and any(x[0] == "article" and x[1] for x in open_))
         score = scores.get(kind, 2 * OUTSIDE if meant else -0.1)
         if k in holders or inside and not meant:
             score = -0.1
         outside = score < OUTSIDE and (meant or bool(holders))
         if name in MAIN_ELEMENTS:
-            total -= EDGE
+            total -= 0 if hidden else worth * EDGE
         elif not closes and not hidden and not (outside and passed):
-            total -= min(PASSING, -score) if outside or not meant else -score
+            total -= worth * (min(PASSING, -score) if outside or not meant else -score)
             passed = outside
         if closes:
             closed = _close(open_, name)
@@ -208,6 +214,10 @@ def main_text(page: str, scores: dict[str, float]) -> str:
             open_.append((name, k in holders and name in MAIN_ELEMENTS, outside))
             inside += open_[-1][1]
             hidden += outside
+        if inside and worth == 1:
+            worth, total, begin = MARKED, marked[0] - MARKED * EDGE, marked[1]
+        elif not inside and worth > 1:
+            worth, marked, total = 1, (total, begin), 0.0
         if total <= 0:
             total, begin = 0.0, len(parts)
     return " ".join(html.unescape("".join(parts[best_begin:best_end])).split())

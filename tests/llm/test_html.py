@@ -31,7 +31,7 @@ def test_layout_around_the_text_stays():
     text = "One twothree & four five six seven eight nine ten eleven twelve."
     scores = tag_scores(count_tags([page.format(STORY * 9) for page in pages[:2]] * 500))
     for page in pages:
-        assert main_text(page.format(STORY * 9), scores).removesuffix(" Other") == " ".join([text] * 9)
+        assert main_text(page.format(STORY * 9), scores) == " ".join([text] * 9)
     # Comments and teasers can be articles, too.
     more = (f"<section id=comments><article class=comment-body>{STORY * 20}</article></section>"
             f"<aside><article>{STORY}</article></aside>")
@@ -40,6 +40,26 @@ def test_layout_around_the_text_stays():
         assert main_text(page.format(STORY * 9), scores) == " ".join([text] * 9)
 
 
+def test_marked_article_wins_over_longer_text_beside_it():
+    scores = tag_scores(count_tags([f"<body><nav><a>x</a></nav><article>{STORY}</article></body>"] * 500))
+    story, other = "word " * 60, f"<div>{'other ' * 70}</div>"
+    for page in (f"<body>{other}<article>{story}</article></body>", f"<body><article>{story}</article>{other}</body>",
+                 f"<body>{other}<main><p>{story}</p></main>{other}</body>"):
+        assert main_text(page, scores) == story.strip()
+    # A small teaser beside a long text without a mark is not the main text.
+    assert main_text(f"<div>{story * 9}</div><div><article>Read more here</article></div>", scores) == (story * 9).strip()
+    assert main_text(f"<body><article>{story * 3}</article><p>x</p><article>{story * 3}</article></body>", scores) \
+        == f"{story * 3}x {story * 3}".strip()
+
+
+def test_names_of_whole_pages_and_headlines():
+    scores = tag_scores(count_tags([f"<body><nav><a>x</a></nav><article>{STORY}</article></body>"] * 500))
+    story = ("word " * 60).strip()
+    assert main_text(f"<body><div class='form-page'><p>{story}</p></div></body>", scores) == story
+    assert main_text(f"<body><header>Site</header><article><header><h1>Head</h1></header><p>{story}</p></article></body>",
+                     scores) == f"Head {story}"
+
+
 def test_sample_pages(spark, data):
     pages = spark.read.parquet(os.path.join(data, "pages.parquet"))
     rows = extract_text(pages).collect()
