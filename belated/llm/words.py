@@ -1,19 +1,23 @@
 """Words of Arrow text columns as 64-bit hashes, found without a Python loop over words.
 
 A word is hashed from its bytes with A-Z read as a-z, as a polynomial modulo
-2^64 whose prefix sums give the hash of every word at once.
+2^64 whose prefix sums give the hash of every word at once.  Long words could
+be built to share such a hash, so they get a cryptographic one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 
 # Texts are taken in groups of about SLICE bytes, and hashed CHUNK bytes at a time.
 SLICE, CHUNK = 2 << 20, 1 << 18
+# Words of more bytes are long.
+LONG = 255
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -82,7 +86,11 @@ def hash_parts(data: np.ndarray, start: np.ndarray, end: np.ndarray, codes: np.n
         np.cumsum(piece * up[:len(piece)], out=total[1:])
         out[a:b] = (total[end[a:b] - base] - total[start[a:b] - base]) * down[start[a:b] - base]
         a = b
-    return mix(out)
+    out = mix(out)
+    for k in np.flatnonzero(end - start > LONG):
+        word = data[start[k]:end[k]].tobytes()
+        out[k] = int.from_bytes(blake2b(word.lower() if codes is FOLDED else word, digest_size=8).digest(), "little")
+    return out
 
 
 def words_of(column: pa.Array, in_word: np.ndarray) -> Iterator[tuple[int, int, Words]]:

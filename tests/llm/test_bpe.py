@@ -4,9 +4,10 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 
-from belated.llm.bpe import decode_tokens, encode_texts, read_ranks
+from belated.llm.bpe import Tokenizer, decode_tokens, encode_texts, read_ranks
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -24,3 +25,11 @@ def test_same_tokens_and_round_trip(spark):
         assert ids == known.encode_ordinary(text or "") and rows[i].n_tokens == len(ids)
         assert bytes(rows[i].decoded) == (text or "").encode()
     assert decode_tokens(encode_texts(docs.limit(0))).count() == 0
+
+
+def test_long_words_made_to_share_a_hash():
+    tokens = Tokenizer({bytes([b]): b for b in range(256)})
+    one = "".join("ab"[k.bit_count() % 2] for k in range(2048))  # made up for the test: sums of powers cancel out
+    two = one.translate({97: "b", 98: "a"})
+    for text, ids in zip((one, two), tokens.encode(pa.array([one, two]))):
+        assert tokens.decode(ids) == text.encode()
