@@ -43,16 +43,16 @@ class Suffixes:
 
     @staticmethod
     def _windows(size: int, items: list) -> tuple:
-        """Sorted distinct windows, which items each is in, and which windows follow one another."""
+        """Sorted distinct windows, which items each is in, and where in the items it stands."""
         every = np.concatenate([np.lib.stride_tricks.sliding_window_view(words, size) for _, words in items])
         owner = np.concatenate([np.full(len(words) - size + 1, item) for item, words in items])
         windows, number = np.unique(every, axis=0, return_inverse=True)
         number = number.reshape(-1)
         pairs = np.unique(np.stack([number, owner], axis=1), axis=0)
         bounds = np.searchsorted(pairs[:, 0], np.arange(len(windows) + 1))
-        same = owner[1:] == owner[:-1]
-        follows = np.unique(number[:-1][same] * len(windows) + number[1:][same])
-        return windows, bounds, pairs[:, 1], follows
+        order = np.argsort(number, kind="stable")
+        places = (np.arange(len(number)) + owner)[order]  # the last window of an item and the next one's first do not touch
+        return windows, bounds, pairs[:, 1], places, np.searchsorted(number[order], np.arange(len(windows) + 1))
 
 
 def _before(rows: np.ndarray, others: np.ndarray, ties: bool) -> np.ndarray:
@@ -87,7 +87,7 @@ def _matches(words: Words, block: Suffixes) -> tuple[np.ndarray, np.ndarray, lis
     text_of = words.text_of()
     last = words.first[1:][text_of]
     unknown = np.concatenate([[0], np.cumsum(~known)])
-    for size, (windows, bounds, owners, follows) in block.by_size.items():
+    for size, (windows, bounds, owners, places, starts) in block.by_size.items():
         # A suffix with a word that no item has cannot match, so the array leaves it out.
         place = np.arange(n - size + 1) if n >= size else np.zeros(0, np.int64)
         place = place[(place + size <= last[:len(place)]) & (unknown[size:][:len(place)] == unknown[:len(place)])]
@@ -100,9 +100,13 @@ def _matches(words: Words, block: Suffixes) -> tuple[np.ndarray, np.ndarray, lis
         np.add.at(hit, at + size, -1)
         for text, number in np.unique(np.stack([text_of[at], window], axis=1), axis=0):
             found[text].extend(owners[bounds[number]:bounds[number + 1]])
-        order = np.argsort(at)
-        at, window = at[order], window[order]
-        joined = (np.diff(at) == 1) & np.isin(window[:-1] * len(windows) + window[1:], follows)
+        # A match goes on where the next word begins the next window of the same item.
+        counts = (starts[1:] - starts[:-1])[window]
+        at = np.repeat(at, counts)
+        place = places[np.repeat(starts[window] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())]
+        order = np.lexsort([at, place - at])
+        at, shift = at[order], (place - at)[order]
+        joined = (np.diff(at) == 1) & (np.diff(shift) == 0) & (np.diff(text_of[at]) == 0)
         begins = np.flatnonzero(np.concatenate([[True], ~joined])) if len(at) else at
         runs = np.diff(np.append(begins, len(at)))
         np.maximum.at(longest, text_of[at[begins]], runs + size - 1)

@@ -44,6 +44,14 @@ def test_matches_brute_force(spark, block_bytes):
         assert sum(s.words for s in row.hit_spans) == hit and row.longest_match <= hit
 
 
+def test_longest_match_stays_within_one_item(spark):
+    text = [f"w{k}" for k in range(30)]
+    items = spark.createDataFrame([(1, " ".join(text[5:16])), (2, " ".join(text[6:17])), (3, "w29"), (4, "w28")],
+                                  "item_id int, text string")
+    row = find_contamination(spark.createDataFrame([(1, " ".join(text))], "doc_id int, text string"), items).first()
+    assert (row.longest_match, row.n_hit, row.item_ids) == (11, 14, ["1", "2", "3", "4"])
+
+
 def test_longest_match_and_removal(spark):
     items = spark.createDataFrame([(1, "one two three four five six seven")], "item_id int, text string")
     docs = spark.createDataFrame(
