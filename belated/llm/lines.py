@@ -98,15 +98,21 @@ def _near_lines(firsts: DataFrame, docs: DataFrame) -> DataFrame:
     return rows.join(earlier, near, "left_semi").select("place").distinct()
 
 
-def drop_repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """doc_id, text, n_lines and n_dropped of every document, without repeated lines.
+def drop_repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
+                        keep: list[str] | None = None) -> DataFrame:
+    """doc_id, text, n_lines and n_dropped of every document, without repeated lines; before them the columns in keep.
 
     A line of at least MIN_CHARS characters goes if the same line, or one
     within EDITS edits of it, stands earlier, in order of document id and
     position.  Shorter lines stay, as they repeat by chance.  A null text stays
     null with 0 lines; a text whose lines all go becomes empty.  Ids must be
-    whole numbers; rows without one are left out.
+    whole numbers.  A row without one keeps its text, and others keep theirs
+    whatever it says.  Rows with the same id count as one document and lose
+    lines at the same positions.
     """
+    kept = [c for c in keep or [] if c.lower() not in (doc_id.lower(), text.lower(), "n_lines", "n_dropped")]
+    rows = docs.select(F.col(doc_id).cast("bigint").alias("_id"), F.col(text).alias("_text"),
+                       F.struct(F.lit(0), *[F.col(f"`{c}`") for c in kept]).alias("_kept"))
     docs = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text")).where("doc_id IS NOT NULL")
     lines = stored(_lines(docs), "lines")
     repeated = lines.groupBy("digest", "second_digest").agg(F.min("place").alias("stays"), F.count("*").alias("n")) \
@@ -118,10 +124,10 @@ def drop_repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_
     near = stored(near, "lines")
     dropped = lines.where("place <> stays").select("place").union(lines.join(near, "stays").select("place")).distinct() \
         .select(*_at("place")).groupBy("doc_id").agg(F.collect_list("position").alias("dropped"))
-    lines = F.split("text", "\n", -1)
-    kept = F.filter(lines, lambda _, i: ~F.array_contains("dropped", i))
-    return docs.join(dropped, "doc_id", "left").select(
-        F.col("doc_id").alias(doc_id),
-        F.when(F.col("dropped").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias(text),
-        F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).alias("n_lines"),
+    lines = F.split("_text", "\n", -1)
+    left = F.filter(lines, lambda _, i: ~F.array_contains("dropped", i))
+    return rows.join(dropped, F.col("_id") == F.col("doc_id"), "left").select(
+        *[F.col(f"_kept.`{c}`") for c in kept], F.col("_id").alias(doc_id),
+        F.when(F.col("dropped").isNull(), F.col("_text")).otherwise(F.array_join(left, "\n")).alias(text),
+        F.when(F.col("_text").isNull(), 0).otherwise(F.size(lines)).alias("n_lines"),
         F.when(F.col("dropped").isNull(), 0).otherwise(F.size("dropped")).alias("n_dropped"))
