@@ -1,7 +1,9 @@
 """From raw documents to training tokens, stage by stage.
 
 Each stage works on all that the one before it kept, and is written before the
-next begins, so that a lost executor costs no finished stage.
+next begins, so that a lost executor costs no finished stage.  Rows without an
+id stay unless a stage rejects their own text; they are compared with no others
+for repeated lines and similarity.  Rows with the same id count as one document.
 """
 
 from __future__ import annotations
@@ -26,14 +28,14 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def drop_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without repeated lines; those of which nothing is left go."""
-    lines = drop_repeated_lines(docs).where("n_dropped = 0 OR length(trim(text)) > 0") \
-        .select("doc_id", "text", F.char_length("text").cast("long").alias("n_chars"))
-    return docs.drop("text", "n_chars").join(lines, "doc_id").select(*docs.columns)
+    return drop_repeated_lines(docs, keep=docs.columns).where("n_dropped = 0 OR length(trim(text)) > 0") \
+        .withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the smallest id of each similarity group."""
-    return docs.join(similar_documents(docs).where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    return docs.join(similar_documents(docs).where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti") \
+        .select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
