@@ -72,20 +72,6 @@ def md5_bucket(s: Column, n: int) -> Column:
         (h % F.lit(n)).cast("int"))
 
 
-def count_at_or_below(df, bounds: str, value: Column, out: str, depth: int = 24):
-    """Add ``out`` = number of elements of the sorted array column ``bounds``
-    that are <= ``value``, by a binary search of ``depth`` halving steps
-    (arrays up to 2^depth - 1 long), written as one ``aggregate`` over the
-    step sizes, so each row costs ``depth`` array lookups."""
-    steps = F.array(*[F.lit(1 << k) for k in reversed(range(depth))])
-
-    def step(pos, size):
-        probe = F.try_element_at(F.col(bounds), pos + size)
-        return F.when(probe.isNotNull() & (probe <= value), pos + size).otherwise(pos)
-
-    return df.withColumn(out, F.aggregate(steps, F.lit(0), step))
-
-
 def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join a table of one row per group to ``rows``; a NULL key is a group like any other."""
     renamed = groups.select(*[F.col(k).alias(f"_of_{k}") for k in keys], *[c for c in groups.columns if c not in keys])

@@ -6,20 +6,15 @@ group (for example every model) in a fixed number of distributed passes:
 1. rows collapse to one row per distinct (group, score) with positive and
    negative counts - a map-side combined aggregate, so ties merge and a
    group holding a third of all rows costs one row per distinct score;
-2. each group's distinct scores are cut into ranges at boundaries sampled
-   by a hash of the score (deterministic, so a re-run or a lost task
-   recomputes the same ranges), about one per ``rows_per_bucket`` distinct
-   scores; a row finds its range by binary search;
+2. these rows are sorted by group and score into even ranges, one for each
+   task, and written once;
 3. running counts are taken inside each (group, range) only, and the counts
    of all higher ranges are added from a small per-range table.
 
-No window spans more than about ``rows_per_bucket`` distinct scores.  The
-boundary and range-offset tables hold about one row per ``rows_per_bucket``
-distinct scores; they carry no broadcast hint, so adaptive execution
-broadcasts them only after measuring them and otherwise uses a sort-merge
-join (with skew splitting for a hot group).  The PR curve's previous point
-follows from (TP - pos, FP - neg) of the same row, so no cross-range lag is
-needed.
+No window spans more than a range, and the table of range totals has a few
+rows for each task.  It carries no broadcast hint, so adaptive execution
+broadcasts it only after measuring it.  The PR curve's previous point follows
+from (TP - pos, FP - neg) of the same row, so no cross-range lag is needed.
 """
 
 from __future__ import annotations
@@ -27,10 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from belated.functions.expr import (clip_prob, count_at_or_below, join_groups, neg_log_one_minus_sigmoid, neg_log_sigmoid,
-                                   sigmoid)
-
-HASH_SCALE = 1 << 30
+from belated.functions.expr import clip_prob, join_groups, neg_log_one_minus_sigmoid, neg_log_sigmoid, sigmoid
+from belated.operators.slicing import in_ranges
 
 
 def _score_counts(df: DataFrame, keys: list[str], score: str, label: str,
@@ -48,23 +41,17 @@ def _score_counts(df: DataFrame, keys: list[str], score: str, label: str,
 
 
 def curve_metrics(df: DataFrame, keys: list[str], score: str, label: str = "label",
-                  log_loss_of_logit: bool = False, rows_per_bucket: int = 1 << 18) -> DataFrame:
+                  log_loss_of_logit: bool = False, ranges: int | None = None) -> DataFrame:
     """Per group: n, positives, auc (ROC), pr_auc and optionally log_loss.
 
     ``score`` is any ordered score; only its order matters and equal scores
     tie.  ``log_loss_of_logit`` adds the mean cross-entropy treating the score
     as a logit.  Areas are NULL for a group with one class only.
-
-    Range boundaries are the distinct scores whose hash falls below
-    1 / ``rows_per_bucket``, so a group with m distinct scores gets about
-    m / rows_per_bucket ranges and no range grows with the data.
+    ``ranges`` sets the number of ranges.
     """
     g = _score_counts(df, keys, score, label, "_s" if log_loss_of_logit else None)
     part = keys + ["_bucket"]
-    pick = F.pmod(F.xxhash64(F.col("_s")), F.lit(HASH_SCALE)) < F.lit(max(1, HASH_SCALE // rows_per_bucket))
-    bounds = g.where(pick).groupBy(*keys).agg(F.array_sort(F.collect_list("_s")).alias("_bounds"))
-    gb = count_at_or_below(join_groups(g, bounds, keys, "left"), "_bounds", F.col("_s"), "_bucket") \
-        .drop("_bounds")
+    gb = in_ranges(g, [*keys, "_s"], ranges)
     run = Window.partitionBy(*part).orderBy(F.col("_s").desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     local = (gb.withColumn("_tp", F.sum("pos").over(run))

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from belated.functions.expr import count_at_or_below, join_groups
+from belated.functions.expr import join_groups
 from belated.operators.symbols import HOUR
+from belated.session import run_dir
 
-HASH_SCALE = 1 << 30
 # Bits of a shuffle key that number its range: 65,536 ranges at every size.
 RANGE_BITS = 16
 
@@ -19,27 +20,30 @@ def tumbling_slices(samples: DataFrame, width: int = HOUR, ts: str = "sample_ts"
     return samples.withColumn("slice_id", F.floor((F.col(ts) - F.lit(origin)) / F.lit(width)).cast("bigint"))
 
 
+def in_ranges(rows: DataFrame, order: list[str], ranges: int | None = None) -> DataFrame:
+    """rows in even ranges of ``order``, numbered upwards by ``_bucket``.
+
+    The ranges are the partitions of a distributed sort (``ranges`` of them; by
+    default as many as shuffles have, fewer for little data), so even one group
+    with most of the rows is spread over all tasks.  They are written once,
+    since another sort might draw other boundaries.
+    """
+    spread = rows.repartitionByRange(*[ranges] * bool(ranges), *[F.col(c) for c in order])
+    path = f"{run_dir(rows.sparkSession, 'ranges')}/rows"
+    spread.withColumn("_bucket", F.spark_partition_id()).write.parquet(path)
+    return rows.sparkSession.read.schema(T.StructType([*rows.schema, T.StructField("_bucket", T.IntegerType())])).parquet(path)
+
+
 def distributed_rank(df: DataFrame, partition: list[str], order: list[str], name: str = "rank",
-                     rows_per_bucket: int = 1 << 18) -> DataFrame:
+                     ranges: int | None = None) -> DataFrame:
     """Exact 1-based rank of each row by ``order`` within ``partition``.
 
     ``order`` must make rows unique within a partition.  Instead of one
     window over a whole partition (one task per partition, however large),
-    rows are cut into key ranges at boundaries picked by a hash of the key
-    (deterministic; about one per ``rows_per_bucket`` rows), ranked inside
-    their range by binary-searched range, and shifted by the row counts of
-    the lower ranges, taken from a small per-range table.
+    rows are ranked inside their range and shifted by the row counts of the
+    lower ranges, taken from a small per-range table.
     """
-    key = F.struct(*[F.col(c) for c in order])
-    keyed = df.withColumn("_key", key)
-    pick = F.pmod(F.xxhash64(*[F.col(c) for c in order]), F.lit(HASH_SCALE)) < \
-        F.lit(max(1, HASH_SCALE // rows_per_bucket))
-    sampled = keyed.where(pick)
-    bounds = (sampled.groupBy(*partition) if partition else sampled.groupBy()) \
-        .agg(F.array_sort(F.collect_list("_key")).alias("_bounds"))
-    with_b = join_groups(keyed, bounds, partition, "left")
-    bucketed = count_at_or_below(with_b, "_bounds", F.col("_key"), "_bucket").drop("_bounds", "_key")
-    return rank_in_ranges(bucketed, partition, order, name)
+    return rank_in_ranges(in_ranges(df, [*partition, *order], ranges), partition, order, name)
 
 
 def rank_in_ranges(bucketed: DataFrame, partition: list[str], order: list[str], name: str = "rank") -> DataFrame:

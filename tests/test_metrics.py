@@ -15,9 +15,9 @@ def _df(spark, rows, key="m"):
     return spark.createDataFrame([(key, p, y) for p, y in rows], "model string, prob double, label int")
 
 
-@pytest.mark.parametrize("rows_per_bucket", [1, 2, 1 << 18])
-def test_fixture_areas(spark, rows_per_bucket):
-    r = metrics.curve_metrics(_df(spark, ROWS), ["model"], "prob", rows_per_bucket=rows_per_bucket).first()
+@pytest.mark.parametrize("ranges", [None, 2, 6])
+def test_fixture_areas(spark, ranges):
+    r = metrics.curve_metrics(_df(spark, ROWS), ["model"], "prob", ranges=ranges).first()
     assert r["auc"] == pytest.approx(0.666667, abs=1e-6)
     assert r["pr_auc"] == pytest.approx(0.655556, abs=1e-6)
     assert (r["n"], r["positives"]) == (6, 3)
@@ -72,7 +72,7 @@ def test_bucketed_areas_equal_brute_force(spark):
     rnd = random.Random(11)
     data = [("a" if i % 3 else "b", round(rnd.random(), 2), int(rnd.random() < 0.35)) for i in range(1500)]
     df = spark.createDataFrame(data, "model string, prob double, label int")
-    got = {r["model"]: r for r in metrics.curve_metrics(df, ["model"], "prob", rows_per_bucket=40).collect()}
+    got = {r["model"]: r for r in metrics.curve_metrics(df, ["model"], "prob", ranges=7).collect()}
     for key in ("a", "b"):
         rows = [(p, y) for k, p, y in data if k == key]
         assert got[key]["auc"] == pytest.approx(_brute_auc(rows), abs=1e-12)
@@ -91,7 +91,7 @@ def test_distributed_rank_equals_row_number(spark):
     rnd = random.Random(5)
     data = [(i, rnd.randrange(4), rnd.randrange(50)) for i in range(700)]
     df = spark.createDataFrame(data, "id bigint, part int, ts int")
-    ranked = slicing.distributed_rank(df, ["part"], ["ts", "id"], rows_per_bucket=20)
+    ranked = slicing.distributed_rank(df, ["part"], ["ts", "id"], ranges=7)
     got = {r["id"]: r["rank"] for r in ranked.collect()}
     for part in range(4):
         rows = sorted((ts, i) for i, p, ts in data if p == part)
@@ -115,12 +115,12 @@ def test_many_small_ranges_stay_exact(spark):
     rnd = random.Random(21)
     data = [("a", round(rnd.random(), 3), int(rnd.random() < 0.3)) for _ in range(900)]
     df = spark.createDataFrame(data, "model string, prob double, label int")
-    r = metrics.curve_metrics(df, ["model"], "prob", rows_per_bucket=10).first()
+    r = metrics.curve_metrics(df, ["model"], "prob", ranges=7).first()
     rows = [(p, y) for _, p, y in data]
     assert r["auc"] == pytest.approx(_brute_auc(rows), abs=1e-12)
     assert r["pr_auc"] == pytest.approx(_brute_pr(rows), abs=1e-12)
     ids = spark.createDataFrame([(i, (i * 7919) % 1000) for i in range(1000)], "id bigint, ts int")
-    ranked = slicing.distributed_rank(ids, [], ["ts", "id"], rows_per_bucket=10)
+    ranked = slicing.distributed_rank(ids, [], ["ts", "id"], ranges=7)
     got = {row["id"]: row["rank"] for row in ranked.collect()}
     want = {i: k for k, (_, i) in enumerate(sorted(((i * 7919) % 1000, i) for i in range(1000)), start=1)}
     assert got == want
@@ -136,10 +136,32 @@ def test_seeded_shuffle_within_groups(spark):
 def test_null_is_a_group_like_any_other(spark):
     data = [(None if i % 2 else "a", float(i % 7), int(i % 3 == 0), i) for i in range(60)]
     df = spark.createDataFrame(data, "model string, prob double, label int, click_id long")
-    got = {r["model"]: r["auc"] for r in metrics.curve_metrics(df, ["model"], "prob", rows_per_bucket=2).collect()}
+    got = {r["model"]: r["auc"] for r in metrics.curve_metrics(df, ["model"], "prob", ranges=7).collect()}
     assert got == {k: pytest.approx(_brute_auc([(p, y) for m, p, y, _ in data if m == k])) for k in (None, "a")}
-    ranked = slicing.distributed_rank(df, ["model"], ["prob", "click_id"], rows_per_bucket=5)
+    ranked = slicing.distributed_rank(df, ["model"], ["prob", "click_id"], ranges=7)
     assert sorted(r["rank"] for r in ranked.where("model IS NULL").collect()) == list(range(1, 31))
     shuffled = slicing.seeded_shuffle(df, ["click_id"], within=["model"])
     assert sorted(r["position"] for r in shuffled.where("model IS NULL").collect()) == list(range(30))
     assert "collect_list" not in shuffled._jdf.queryExecution().toString()
+
+
+def test_next_conversion_of_a_user_with_most_events(spark):
+    """Events made up for the test: one user has nearly all of them, within one minute."""
+    from datetime import datetime, timedelta
+
+    from belated.operators.attribution import asof_next_conversion
+
+    r = random.Random(9)
+    at = lambda: datetime(2024, 1, 1) + timedelta(seconds=r.randrange(60))
+    clicks = [(i, 1 if i % 10 else i, at()) for i in range(400)]
+    convs = [(1 if i % 4 else 10 * i, at()) for i in range(60)]
+    found = asof_next_conversion(spark.createDataFrame(clicks, "click_id long, user_id long, click_time timestamp"),
+                                 spark.createDataFrame(convs, "user_id long, conv_time timestamp"), ranges=8)
+    got = {x["click_id"]: x["matched_conv_time"] for x in found.collect()}
+    assert got == {i: min((v for w, v in convs if w == u and v >= t), default=None) for i, u, t in clicks}
+
+
+def test_ranges_spread_one_large_group(spark):
+    rows = spark.range(4000).selectExpr("1 AS key", "id % 500 AS time", "id")
+    sizes = [x["count"] for x in slicing.in_ranges(rows, ["key", "time", "id"], 8).groupBy("_bucket").count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 1000
