@@ -16,7 +16,7 @@ from belated.functions.expr import sigmoid, softplus
 from belated.operators import datasets, labels, losses, metrics, reports, samples, slicing
 from belated.operators.features import bucketize, hash_bucket, impute_features, minmax_scale
 from belated.operators.scoring import attach_importance_weights, score, score_two_head
-from belated.operators.symbols import HOUR, Symbols, as_int, emit
+from belated.operators.symbols import DAY, HOUR, Symbols, as_int, emit
 from belated.plans import tables
 from belated.session import run_dir, table_path
 from belated.sources.click_log import clean_clicks, read_click_log
@@ -439,6 +439,9 @@ def delay_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.delay_quantiles(tables.clicks(spark, data_dir))
 
 
+def conversion_nowcast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversions to expect per advertiser and click day, from those known on day 30."""
+    return reports.conversion_nowcast(tables.clicks(spark, data_dir, 0, 30 * DAY))
 
 
 def delay_survival_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:

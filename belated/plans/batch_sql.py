@@ -495,7 +495,18 @@ SELECT model, CAST(floor((rk - 1) * 10 / n_all) AS INT) AS bin, count(*) AS n, a
 FROM r GROUP BY 1, 2"""
 
 # Oracle SQL by job name.
+CONVERSION_NOWCAST_SQL = _with(CLEAN_CLICKS) + """
+, x AS (SELECT cat_0 AS advertiser, click_ts // 86400 AS i, conv_ts // 86400 - click_ts // 86400 AS lag, conv_ts < 2592000 AS known
+        FROM clean WHERE click_ts >= 0 AND click_ts < 2592000),
+g AS (SELECT k, coalesce(count_if(known AND lag <= k) / nullif(count_if(known AND lag < k), 0), 1.0) AS growth
+      FROM range(1, 30) r(k) JOIN x ON i <= 29 - k GROUP BY k)
+SELECT advertiser, i AS day, count(*) AS clicks, count_if(coalesce(known, false)) AS known,
+  count_if(coalesce(known, false)) * coalesce((SELECT product(growth) FROM g WHERE k >= 30 - i), 1.0) AS expected,
+  count_if(coalesce(lag <= 29, false)) AS actual
+FROM x GROUP BY advertiser, i"""
+
 ORACLE_SQL = {
+    "conversion_nowcast": CONVERSION_NOWCAST_SQL,
     "read_click_log": READ_CLICK_LOG_SQL,
     "read_prediction_log": READ_PREDICTION_LOG_SQL,
     "impute_features": IMPUTE_FEATURES_SQL,
