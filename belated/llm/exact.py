@@ -52,7 +52,8 @@ def deduplicate(docs: DataFrame, index_path: str, text: str = "text", doc_id: st
         .repartition(buckets, "digest").sortWithinPartitions("digest") \
         .write.format("parquet").mode("append").option("path", index_path) \
         .bucketBy(buckets, "digest").sortBy("digest").saveAsTable(index)
-    answers = groups.drop("keep_id").join(spark.table(index), "digest")
+    # Written first, as Spark splits the rows of a frequent text only in a join of tables that it has not grouped by digest.
+    answers = stored(groups.drop("keep_id").join(spark.table(index), "digest"), "answers")
     return rows.join(answers, "digest").select(
         doc_id, "keep_id", "group_size", F.col(doc_id).eqNullSafe(F.col("keep_id")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"))
