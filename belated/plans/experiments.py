@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from belated.operators import datasets
 from belated.operators.symbols import HOUR
-from belated.operators.training import TrainConfig
+from belated.operators.training import TrainConfig, laid_out
 from belated.plans import tables
 from belated.plans.backtest import (final_metrics, hourly_report, run_backtest, scorer_probability, shared_clicks,
                                     side_by_side, valid_presets)
@@ -44,7 +44,7 @@ def _saved(spark: SparkSession, report: DataFrame, path: str) -> DataFrame:
 
 def _trained_on(spark: SparkSession, work: str) -> DataFrame:
     """The training rows that a backtest laid out under ``work``."""
-    return spark.read.parquet(f"{work}/layout").where("role = 1")
+    return laid_out(spark, work).where("role = 1")
 
 
 def lookahead_backtest_job(spark: SparkSession, data_dir: str, work: str | None = None,

@@ -216,6 +216,19 @@ def test_large_steps_take_larger_batches(spark, tmp_path):
     assert one.loss == pytest.approx(many.loss) and _mean_loss(one.state.tensors(), df) < _mean_loss(_start(), df)
 
 
+def test_tasks_that_take_turns_equal_the_sequential_pass(spark, tmp_path, monkeypatch):
+    """A step with more rows than a task may walk needs a job for each task, not for each mini-batch."""
+    jobs = []
+    monkeypatch.setattr(training, "_update", lambda *args: jobs.append(args))
+    df = _tiny_rows(spark, n=500, seed=5).repartition(6)
+    config = TrainConfig(loss="loss_cross_entropy", batch_size=16, lr=0.01)
+    rows = prepare_rows(df, "train", F.lit(0), ["sample_ts", "emission", "click_id"], config)
+    one = run_block(spark, rows, TrainState.fresh(_start()), config, str(tmp_path / "one"))
+    turns = run_block(spark, rows, TrainState.fresh(_start()), replace(config, rows_per_task=150), str(tmp_path / "turns"))
+    assert not jobs and one.rows == turns.rows == 500 and one.state.t == turns.state.t == 32
+    assert np.array_equal(one.state.flat, turns.state.flat) and one.loss == pytest.approx(turns.loss)
+
+
 def test_the_same_model_on_any_partitions(spark, tmp_path):
     df = _tiny_rows(spark, n=400, seed=9)
     config = TrainConfig(loss="loss_cross_entropy", batch_size=16, lr=0.01)
