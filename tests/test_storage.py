@@ -6,10 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from belated.operators.features import fit_minmax, impute_features
+from belated.operators.features import encode_clicks, fit_minmax, impute_features
 from belated.operators.samples import samples_fake_negative
 from belated.plans import tables
-from belated.sources.click_log import clean_clicks, read_click_log_tsv
+from belated.sources.click_log import CLICK_LOG_SCHEMA, clean_clicks, read_click_log_tsv
 from belated.sources.model_store import copy_model, load_model, read_store
 from belated.sources.sample_store import read_samples, write_samples
 
@@ -128,3 +128,32 @@ def test_load_versions_equals_loading_each_version(spark, sf0001):
         assert set(one) == set(got[v]) and all(np.array_equal(one[k], got[v][k]) for k in one)
     with pytest.raises(KeyError):
         load_versions(params, "pretrain", [max(versions) + 1])
+
+
+def _log(spark, folder):
+    """A small log with copies, missing values, early and missing conversions."""
+    rows = []
+    for i in range(40):
+        conv = [None, -1, 0, 1000 * i + 50, 5][i % 5]
+        nums = [None if (i + k) % 7 == 0 else float("nan") if (i + k) % 11 == 0 else float(i * k % 13) for k in range(8)]
+        cats = [None if (i + k) % 6 == 0 else "" if (i + k) % 9 == 0 else f"{i * k % 17:08x}" for k in range(9)]
+        rows += [(i, 1000 * i, conv, *nums, *cats)] * (1 + (i % 4 == 0))
+    spark.createDataFrame(rows, CLICK_LOG_SCHEMA).write.parquet(f"{folder}/click_log.parquet")
+    return str(folder)
+
+
+def test_repeats_are_dropped_after_encoding_without_a_sort(spark, tmp_path):
+    """The encoded log equals the encoded clean clicks, and its texts need not be sorted to drop repeats."""
+    log = _log(spark, tmp_path)
+    found = tables.encoded_clicks(spark, log)
+    plain = encode_clicks(tables.clicks(spark, log), tables.scaling(spark, log), keep=["click_id", "click_ts", "conv_ts"])
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, plain.collect())) and found.count() > 30
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_encoding_can_be_limited_to_some_log_rows(spark, tmp_path):
+    log = _log(spark, tmp_path)
+    whole = tables.encoded_clicks(spark, log).where("conv_ts IS NOT NULL AND click_ts < 30000")
+    part = tables.encoded_clicks(spark, log, where="conv_ts > 0 AND click_ts < 30000")
+    assert sorted(map(repr, part.collect())) == sorted(map(repr, whole.collect())) and whole.count()
