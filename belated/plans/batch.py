@@ -162,8 +162,11 @@ AVAILABILITY_POLICIES = ["window_only", "fake_negative", "elapsed", "elapsed_tru
 def sample_availability_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per policy, when each sample could first have been used: once its time has come and its label is known.
 
-    A backtest that trains on samples before that time looks ahead."""
-    clicks = tables.clicks(spark, data_dir)
+    A backtest that trains on samples before that time looks ahead.  The clean
+    clicks are written once, so that no task drops repeats for every policy."""
+    path = run_dir(spark, "availability") + "/clicks"
+    tables.clicks(spark, data_dir).select("click_id", "click_ts", "conv_ts").write.parquet(path)
+    clicks = spark.read.parquet(path)
     out = None
     for policy in AVAILABILITY_POLICIES:
         rows = samples.POLICIES[f"samples_{policy}"](clicks, available=True).select(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from belated.operators.features import encode_clicks, fit_minmax, impute_features
 from belated.operators.samples import samples_fake_negative
 from belated.plans import tables
+from belated.plans.batch import sample_availability_job
 from belated.sources.click_log import CLICK_LOG_SCHEMA, clean_clicks, read_click_log_tsv
 from belated.sources.model_store import copy_model, load_model, read_store
 from belated.sources.sample_store import read_samples, write_samples
@@ -157,3 +158,9 @@ def test_encoding_can_be_limited_to_some_log_rows(spark, tmp_path):
     whole = tables.encoded_clicks(spark, log).where("conv_ts IS NOT NULL AND click_ts < 30000")
     part = tables.encoded_clicks(spark, log, where="conv_ts > 0 AND click_ts < 30000")
     assert sorted(map(repr, part.collect())) == sorted(map(repr, whole.collect())) and whole.count()
+
+
+def test_availability_drops_repeats_once(spark, tmp_path):
+    found = sample_availability_job(spark, _log(spark, tmp_path))
+    assert found.count() > 8 * 30
+    assert "Aggregate" not in found._jdf.queryExecution().executedPlan().toString()
