@@ -1,16 +1,17 @@
 """Round trips of the model and sample tables and of the raw TSV log."""
 
 import os
+import re
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from belated.operators.features import encode_clicks, fit_minmax, impute_features
+from belated.operators.features import NUM_BUCKETS, SCALED_COLS, bucketize, encode_clicks, fit_minmax, impute_features
 from belated.operators.samples import samples_fake_negative
 from belated.plans import tables
 from belated.plans.batch import sample_availability_job
-from belated.sources.click_log import CLICK_LOG_SCHEMA, clean_clicks, read_click_log_tsv
+from belated.sources.click_log import CLICK_LOG_SCHEMA, clean_clicks, read_click_log, read_click_log_tsv
 from belated.sources.model_store import copy_model, load_model, read_store
 from belated.sources.sample_store import read_samples, write_samples
 
@@ -160,6 +161,30 @@ def test_encoding_can_be_limited_to_some_log_rows(spark, tmp_path):
     assert sorted(map(repr, part.collect())) == sorted(map(repr, whole.collect())) and whole.count()
 
 
+def test_generated_encoding_is_short_enough_to_be_compiled(spark, tmp_path):
+    """The JVM leaves methods of over 8,000 bytes uncompiled, which makes them many times slower."""
+    log = read_click_log(spark, f"{_log(spark, tmp_path)}/click_log.parquet")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # the code of adaptive plans is not known before they run
+    try:
+        plan = encode_clicks(log)._jdf.queryExecution()
+        code = plan.explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("codegen"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+    assert sizes and max(sizes) < 8000
+
+
+def test_values_on_a_cut_open_its_bucket(spark):
+    """Every cut point and the doubles next to it, against a plain count of the cuts up to each value."""
+    n = max(NUM_BUCKETS)
+    cuts = np.arange(n - 1) / (n - 1)
+    values = np.concatenate([cuts, np.nextafter(cuts, -1), np.nextafter(cuts, 2), [-3.0, 1.0, 7.0, 1e300, -1e300]]).tolist()
+    rows = spark.createDataFrame([(i, *[x] * 8) for i, x in enumerate(values)], ["click_id", *SCALED_COLS])
+    for r in bucketize(rows).collect():
+        x = values[r["click_id"]]
+        assert [r[f"b_{k}"] for k in range(8)] == [sum(x >= j / (m - 1) for j in range(m - 1)) for m in NUM_BUCKETS]
+
+
 def test_availability_drops_repeats_once(spark, tmp_path):
     found = sample_availability_job(spark, _log(spark, tmp_path))
     assert found.count() > 8 * 30
