@@ -55,11 +55,14 @@ def test_lookahead_changes_nothing_where_labels_are_known_at_once(spark, sf0001,
     assert r["cum_auc"] == r["known_cum_auc"] and r["cum_log_loss"] == r["known_cum_log_loss"]
 
 
-def test_full_experiment_compares_with_the_start_and_the_true_labels(spark, sf0001, tmp_path):
-    work = str(tmp_path / "w")
+def test_full_experiment_compares_with_the_start_and_the_true_labels(spark, sf0001, tmp_path, monkeypatch):
+    work, encoded, encode = str(tmp_path / "w"), [], tables.encoded_log
+    monkeypatch.setattr(tables, "encoded_log", lambda *args: encoded.append(args) or encode(*args))
     rows = experiments.full_experiment_job(spark, sf0001, work, ["pretrain", "oracle", "vanilla"]).collect()
     gaps = {r["method"]: r["gap_closed"] for r in rows}
     assert len(rows) == 3 and (gaps["oracle"] is None or (gaps["pretrain"], gaps["oracle"]) == (0, 1))
     fitted = load_model(spark.read.parquet(f"{work}/fits/pretrain/models"), "pretrain", experiments.EPOCHS)
     stored = load_model(tables.model_params(spark, sf0001), "pretrain")
     assert any(not np.array_equal(fitted[k], stored[k]) for k in stored)
+    # Fits and backtests read the same encoded clicks.
+    assert len(encoded) == 1
