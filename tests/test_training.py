@@ -1,5 +1,6 @@
 """Gradients, fixed points and the distributed trainer."""
 
+import threading
 from dataclasses import replace
 
 import numpy as np
@@ -10,6 +11,7 @@ from belated.functions.gradients import LOSS_INPUTS, heads_for, loss_and_grad, s
 from belated.functions.linear import CAT_BUCKETS, Adam, Layout, LinearModel
 from belated.operators import samples, training
 from belated.operators.training import TrainConfig, TrainState, model_after, prepare_rows, run_block, walk_forward
+from belated.plans import training as fits
 
 ALL_LOSSES = sorted(LOSS_INPUTS)
 
@@ -290,3 +292,23 @@ def test_walk_forward_trains_on_each_step_before_the_next(spark, tmp_path, monke
     logit, _ = LinearModel(Layout(1)).forward(Layout(1).flatten(tensors), np.array([row["slots"]]),
                                               np.array([[-1 if c is None else c for c in row["cat_buckets"]]]))
     assert logit[0, 0] == pytest.approx(whole[row["click_id"]], abs=1e-5)
+
+
+def test_next_epoch_is_shuffled_while_one_is_walked(spark, tmp_path, monkeypatch):
+    begun, epochs = [threading.Event() for _ in range(3)], iter(range(3))
+    write, walk = fits.written_packs, fits.run_block
+
+    def writing(*args):
+        begun[next(epochs)].set()
+        return write(*args)
+
+    def walking(spark, packs, state, config, out_path, sizes):
+        following = int(out_path[-1])
+        assert following == 3 or begun[following].wait(60)
+        return walk(spark, packs, state, config, out_path, sizes)
+
+    monkeypatch.setattr(fits, "written_packs", writing)
+    monkeypatch.setattr(fits, "run_block", walking)
+    config = TrainConfig(loss="loss_cross_entropy", batch_size=64)
+    state = fits.fit_epochs(spark, _tiny_rows(spark, n=200, seed=5), _start(), config, str(tmp_path / "fit"), "m", epochs=3)
+    assert state.t == 3 * 4
