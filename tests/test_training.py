@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from belated.functions.gradients import LOSS_INPUTS, heads_for, loss_and_grad, sigmoid
 from belated.functions.linear import CAT_BUCKETS, Adam, Layout, LinearModel
 from belated.operators import samples, training
+from belated.operators.features import FEATURES, unpacked_arrays
 from belated.operators.training import TrainConfig, TrainState, model_after, prepare_rows, run_block, walk_forward
 from belated.plans import training as fits
 
@@ -312,3 +313,15 @@ def test_next_epoch_is_shuffled_while_one_is_walked(spark, tmp_path, monkeypatch
     config = TrainConfig(loss="loss_cross_entropy", batch_size=64)
     state = fits.fit_epochs(spark, _tiny_rows(spark, n=200, seed=5), _start(), config, str(tmp_path / "fit"), "m", epochs=3)
     assert state.t == 3 * 4
+
+
+def test_features_move_as_whole_numbers(spark):
+    """Rows are sorted without lists, and the tasks get back the slots and buckets that went in, missing ones too."""
+    df = _tiny_rows(spark, n=50, seed=4)
+    rows = prepare_rows(df, "train", F.lit(0), ["sample_ts"], TrainConfig(loss="loss_cross_entropy"))
+    assert not [f.name for f in rows.schema if f.dataType.typeName() == "array"]
+    found = rows.orderBy("click_id").toPandas()
+    slots, cats = unpacked_arrays({c: found[c].to_numpy() for c in FEATURES})
+    expected = df.orderBy("click_id").collect()
+    assert slots.tolist() == [r["slots"] for r in expected]
+    assert cats.tolist() == [[-1 if c is None else c for c in r["cat_buckets"]] for r in expected]
