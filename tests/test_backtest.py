@@ -3,6 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from belated.operators import training
 from belated.operators.scoring import score
 from belated.plans import backtest, tables
 from belated.sources.model_store import load_model
@@ -95,3 +96,17 @@ def test_compare_calibration_equals_each_preset_alone(spark, sf0001):
         # float sums may be added in another order by another plan
         assert r["n"] == a["n"]
         assert all(abs(r[c] - a[c]) < 1e-12 for c in ("mean_prob", "observed_rate", "gap"))
+
+
+def test_methods_share_the_layout_of_test_clicks(spark, sf0001, tmp_path, monkeypatch):
+    """Test clicks are sorted and packed once for all methods, and each method scores as it does alone."""
+    laid, pack = [], training.packed
+    monkeypatch.setattr(training, "packed", lambda rows: laid.append(rows.where("role = 0").count()) or pack(rows))
+    work = str(tmp_path / "shared")
+    presets = backtest.valid_presets(spark, sf0001, ["vanilla", "oracle"])
+    backtest.shared_clicks(spark, sf0001, presets, work)
+    together = {p["method"]: backtest.run_backtest(spark, sf0001, p["method"], f"{work}/{p['method']}", shared=work) for p in presets}
+    assert len(laid) == 3 and sum(n > 0 for n in laid) == 1
+    alone = backtest.run_backtest(spark, sf0001, "vanilla", str(tmp_path / "alone"))
+    found, expected = ({r["click_id"]: r["s0"] for r in scores.collect()} for scores in (together["vanilla"], alone))
+    assert found.keys() == expected.keys() and all(abs(found[c] - expected[c]) < 1e-9 for c in found)
