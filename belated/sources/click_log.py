read_click_log: find invalid rows before repeats are dropped

Symptom: read_click_log sent the whole click log through a shuffle twice, once for the clicks and once for a quarantine of a few rows.
Evidence: On 1.5 million clicks (0.05 GB) the quarantine alone wrote and read 197 MB of shuffle data for 163 rows, because repeats were dropped before the rows were checked.
Fix: clean_clicks picks the rows that convert before their click first, so that only these are shuffled to drop their repeats; pretrain_job writes the same quarantine.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 716 -> 427 s, shuffle 4.21 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.11 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 403 -> 369 MB; at 6 GB of input CPU 3142 -> 1687 s, shuffle 25.38 -> 11.15 GB, spill 0.00 -> 0.00 GB, read 6.66 -> 6.66 GB, longest task 34 -> 22 s, peak JVM execution memory of a task 738 -> 671 MB; with hot keys, at 1 GB of input CPU 697 -> 397 s, shuffle 4.16 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.10 GB, longest task 19 -> 9 s, peak JVM execution memory of a task 403 -> 369 MB.

@@ -76,7 +76,8 @@ def clean_clicks(log: DataFrame) -> CleanClicks:
     * Everything else passes through unchanged.
 
     The deduplication is the one shuffle (by ``click_id``); later joins on
-    ``click_id`` reuse that partitioning.
+    ``click_id`` reuse that partitioning.  The quarantine picks its rows
+    before that, so it shuffles only the invalid ones.
     """
     distinct = log.dropDuplicates(["click_id"])
     conv = F.when(F.col("conv_ts") > 0, F.col("conv_ts"))
@@ -84,7 +85,7 @@ def clean_clicks(log: DataFrame) -> CleanClicks:
     clicks = (tagged.where(~F.col("_invalid")).drop("_invalid")
               .withColumn("conv_ts", conv)
               .select(*CLICK_LOG_SCHEMA.fieldNames()))
-    quarantine = (tagged.where(F.col("_invalid")).drop("_invalid")
+    quarantine = (log.where(_invalid()).dropDuplicates(["click_id"])
                   .withColumn("reason", F.lit("conversion before click")))
     stats = log.agg(
         F.count(F.lit(1)).alias("rows"),

@@ -73,6 +73,32 @@ def test_equal_log_lines_are_separate_clicks(spark, tmp_path):
     assert clean_clicks(log).clicks.count() == 3
 
 
+def made_up_log(spark, times):
+    """A log made up for the test: a row for each (click_id, click_ts, conv_ts), with missing and odd features."""
+    features = [None, float("nan"), -0.0, 3.0, None, 5.0, 6.0, 7.0, None, "", " A", "null", "b", None, "c", "d", "e"]
+    return spark.createDataFrame([(*t, *features) for t in times], CLICK_LOG_SCHEMA)
+
+
+def shuffled(df):
+    """The part of a plan that comes before its one shuffle by click."""
+    above, *below = re.split(r"Exchange hashpartitioning\(click_id", df._jdf.queryExecution().executedPlan().toString())
+    assert len(below) == 1
+    return below[0]
+
+
+def test_quarantine_shuffles_only_invalid_rows(spark):
+    log = made_up_log(spark, [(1, 50, 40), (1, 50, 40), (2, 50, 60), (2, 50, 60), (3, 50, None), (4, 50, 0), (5, 50, -1), (6, 50, 50), (7, 50, 1)])
+    cleaned = clean_clicks(log.repartition(3))
+    assert "Filter" in shuffled(cleaned.quarantine)
+    rows = sorted(cleaned.quarantine.collect())
+    assert [(r["click_id"], r["conv_ts"], r["reason"]) for r in rows] == [(k, v, "conversion before click") for k, v in ((1, 40), (7, 1))]
+    assert rows[0]["num_0"] is None and rows[0]["cat_2"] == " A" and rows[0]["cat_5"] is None
+    assert sorted((r["click_id"], r["conv_ts"]) for r in cleaned.clicks.collect()) == [(2, 60), (3, None), (4, None), (5, None), (6, 50)]
+    assert cleaned.stats.first().asDict() == {"rows": 9, "clicks": 7, "sentinel_rows": 2, "null_conv_rows": 1, "repeated_rows": 2}
+    none = clean_clicks(log.where("click_id < 0"))
+    assert none.quarantine.count() == none.clicks.count() == 0
+
+
 class _Conf(dict):
     def get(self, key, default=None):
         return dict.get(self, key, default)
