@@ -99,6 +99,14 @@ def test_quarantine_shuffles_only_invalid_rows(spark):
     assert none.quarantine.count() == none.clicks.count() == 0
 
 
+def test_clicks_shuffle_only_the_columns_that_are_read(spark):
+    clicks = clean_clicks(made_up_log(spark, [(1, 50, 40), (2, 50, 60), (2, 50, 60), (3, 50, None)]).repartition(3)).clicks
+    imputed = impute_features(clicks).drop("click_ts", "conv_ts")
+    assert "first(cat_0" in shuffled(imputed) and "first(click_ts" not in shuffled(imputed)
+    values = [-1.0, -1.0, -0.0, 3.0, -1.0, 5.0, 6.0, 7.0, "", "", " A", "null", "b", "", "c", "d", "e"]
+    assert [list(r) for r in sorted(imputed.collect())] == [[2, *values], [3, *values]]
+
+
 class _Conf(dict):
     def get(self, key, default=None):
         return dict.get(self, key, default)
