@@ -1,5 +1,6 @@
 """Round trips of the model and sample tables and of the raw TSV log."""
 
+import hashlib
 import os
 import re
 
@@ -7,7 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from belated.operators.features import NUM_BUCKETS, SCALED_COLS, bucketize, encode_clicks, fit_minmax, impute_features
+from belated.operators.features import (CAT_BUCKETS, NUM_BUCKETS, SCALED_COLS, bucketize, encode_clicks, fit_minmax, hash_bucket,
+                                        impute_features)
 from belated.operators.samples import samples_fake_negative
 from belated.plans import tables
 from belated.plans.batch import sample_availability_job
@@ -105,6 +107,10 @@ def test_clicks_shuffle_only_the_columns_that_are_read(spark):
     assert "first(cat_0" in shuffled(imputed) and "first(click_ts" not in shuffled(imputed)
     values = [-1.0, -1.0, -0.0, 3.0, -1.0, 5.0, 6.0, 7.0, "", "", " A", "null", "b", "", "c", "d", "e"]
     assert [list(r) for r in sorted(imputed.collect())] == [[2, *values], [3, *values]]
+    hashed = hash_bucket(clicks)
+    assert "first(cat_0" in shuffled(hashed) and not re.search(r"first\((click_ts|conv_ts|num_)", shuffled(hashed))
+    buckets = [None if not text else int(hashlib.md5(text.encode()).hexdigest()[:8], 16) % n for text, n in zip(values[8:], CAT_BUCKETS)]
+    assert [list(r) for r in sorted(hashed.collect())] == [[2, *buckets], [3, *buckets]]
 
 
 class _Conf(dict):
