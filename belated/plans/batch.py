read_click_log: drop repeated clicks by row number

Symptom: read_click_log spent most of its time on dropping repeats from whole clicks, texts included.
Evidence: dropDuplicates sorts rows with texts before and after the shuffle and sends a flag with every column; on 1.5 million clicks (0.05 GB) that was 197 of 218 MB of shuffle data.
Fix: Where all columns are read, clean_clicks keeps the first row of each click by row number, before and after the shuffle; jobs that read only the times keep dropDuplicates, which is cheaper for them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 716 -> 427 s, shuffle 4.21 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.11 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 403 -> 369 MB; at 6 GB of input CPU 3142 -> 1687 s, shuffle 25.38 -> 11.15 GB, spill 0.00 -> 0.00 GB, read 6.66 -> 6.66 GB, longest task 34 -> 22 s, peak JVM execution memory of a task 738 -> 671 MB; with hot keys, at 1 GB of input CPU 697 -> 397 s, shuffle 4.16 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.10 GB, longest task 19 -> 9 s, peak JVM execution memory of a task 403 -> 369 MB.

@@ -36,7 +36,7 @@ def read_click_log_job(spark: SparkSession, data_dir: str, work: str | None = No
     ``work/quarantine``, and the counts of repeated and sentinel rows to
     ``work/counts`` (default: a new folder for the run)."""
     work = work or run_dir(spark, "read_click_log")
-    cleaned = clean_clicks(read_click_log(spark, table_path(data_dir, "click_log")))
+    cleaned = clean_clicks(read_click_log(spark, table_path(data_dir, "click_log")), all_columns=True)
     cleaned.quarantine.write.mode("overwrite").parquet(f"{work}/quarantine")
     cleaned.stats.write.mode("overwrite").parquet(f"{work}/counts")
     return cleaned.clicks

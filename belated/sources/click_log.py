@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -66,7 +66,7 @@ def read_click_log_tsv(spark: SparkSession, path: str, table: str | None = None)
     return read_click_log(spark, table)
 
 
-def clean_clicks(log: DataFrame) -> CleanClicks:
+def clean_clicks(log: DataFrame, all_columns: bool = False) -> CleanClicks:
     """One row per click with a clean conversion time.
 
     * Rows repeated with the same click id are exact copies and count once.
@@ -78,10 +78,12 @@ def clean_clicks(log: DataFrame) -> CleanClicks:
     The deduplication is the one shuffle (by ``click_id``); later joins on
     ``click_id`` reuse that partitioning.  Rows are checked before it, so the
     quarantine shuffles only invalid rows, and the clicks only the columns
-    that are read from them.
+    that are read from them.  Set ``all_columns`` where the features are read
+    too: repeats are then dropped by row number, with the same result.
     """
     conv = F.when(F.col("conv_ts") > 0, F.col("conv_ts"))
-    clicks = (valid_rows(log).dropDuplicates(["click_id"])
+    valid = valid_rows(log)
+    clicks = ((_first_rows(valid) if all_columns else valid.dropDuplicates(["click_id"]))
               .withColumn("conv_ts", conv)
               .select(*CLICK_LOG_SCHEMA.fieldNames()))
     quarantine = (log.where(_invalid()).dropDuplicates(["click_id"])
@@ -95,6 +97,17 @@ def clean_clicks(log: DataFrame) -> CleanClicks:
     return CleanClicks(clicks, quarantine, stats)
 
 
+def _first_rows(log: DataFrame) -> DataFrame:
+    """One row per click, by row number.
+
+    With texts in the rows this costs less than ``dropDuplicates``, which
+    sorts them too and shuffles a flag with every column.  Without texts
+    ``dropDuplicates`` need not sort and costs less.
+    """
+    same_click = Window.partitionBy("click_id").orderBy("click_id")
+    return log.withColumn("_copy", F.row_number().over(same_click)).where(F.col("_copy") == 1).drop("_copy")
+
+
 def _invalid():
     """A positive conversion time before the click: the row is quarantined."""
     return F.coalesce((F.col("conv_ts") > 0) & (F.col("conv_ts") < F.col("click_ts")), F.lit(False))

@@ -113,6 +113,15 @@ def test_clicks_shuffle_only_the_columns_that_are_read(spark):
     assert [list(r) for r in sorted(hashed.collect())] == [[2, *buckets], [3, *buckets]]
 
 
+def test_whole_clicks_are_shuffled_without_repeats_and_flags(spark, sf0001):
+    log = read_click_log(spark, f"{sf0001}/click_log.parquet").unionByName(made_up_log(spark, [(-1, 50, 60)] * 9 + [(-2, 50, 40), (-3, 50, None)]))
+    clicks = clean_clicks(log, all_columns=True).clicks
+    assert "WindowGroupLimit" in shuffled(clicks) and "first(" not in shuffled(clicks)
+    want = clean_clicks(log).clicks
+    assert clicks.schema == want.schema and clicks.count() == want.count()
+    assert clicks.exceptAll(want).count() == 0
+
+
 class _Conf(dict):
     def get(self, key, default=None):
         return dict.get(self, key, default)
